@@ -130,3 +130,10 @@ def hot_slot(vector: str) -> Column:
     """The index of the slot set in a one-hot vector, null when none is set."""
     pos = F.array_position(vector_to_array(vector), 1.0)
     return F.when(pos > 0, (pos - 1).cast("int"))
+
+
+def check_vocabulary_sizes_from(sizes: dict[str, int], limit: int = MAX_CATEGORIES) -> None:
+    """Fail for a fitted vocabulary too large to treat as a category."""
+    too_big = {f: k for f, k in sizes.items() if k > limit}
+    if too_big:
+        raise ValueError(f"columns with more than {limit} categories: {too_big}")

@@ -59,9 +59,10 @@ def _key(row):
     for v in row:
         if v is None:
             out.append((0, 0.0, ""))
-        elif isinstance(v, (bool, int, float)):
-            f = float(v)
-            out.append((1, float("inf") if math.isnan(f) else float(f"{f:.9g}"), ""))
+        elif isinstance(v, (bool, int)):
+            out.append((1, v, ""))
+        elif isinstance(v, float):
+            out.append((1, float("inf") if math.isnan(v) else float(f"{v:.9g}"), ""))
         elif hasattr(v, "isoformat"):
             out.append((2, 0.0, v.replace(tzinfo=None).isoformat()))
         else:
