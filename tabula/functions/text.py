@@ -17,7 +17,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_cr(line: Column | str) -> Column:
     """Remove one trailing carriage return, as left by files with CRLF line ends."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), "\r\\z", "")
 
 
 def fold_upper(value: Column | str) -> Column:
