@@ -95,21 +95,21 @@ def missing_report(df: DataFrame, text_cols: list[str], numeric_cols: list[str],
 def approx_distinct(df: DataFrame, columns: list[str], rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Estimated distinct non-null values per column, exact for small counts.
 
-    One pass of HyperLogLog++ sketches gives every column's estimate. Columns
-    whose estimate is under ``exact_below`` are then counted exactly in a second
-    pass over (column, value) pairs, which stays small because those columns
-    have few values.
+    The columns are unpivoted into (column, value) pairs and one HyperLogLog++
+    sketch is kept per column: a grouped aggregate with one sketch per group
+    rather than one row holding every column's sketch. Columns whose estimate
+    is under ``exact_below`` are then counted exactly in a second pass, which
+    stays small because those columns have few values.
     """
-    estimates = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns]).first()
-    small = [c for c in columns if estimates[c] < exact_below]
+    long = long_form(df, columns, name="column", value="value")
+    estimates = {r["column"]: int(r["n"]) for r in long.groupBy("column").agg(F.approx_count_distinct("value", rsd).alias("n")).collect()}
+    small = [c for c in columns if estimates.get(c, 0) < exact_below]
     exact: dict[str, int] = {}
     if small:
-        long = long_form(df, small, name="column", value="value").where(F.col("value").isNotNull())
-        counted = long.groupBy("column").agg(F.countDistinct("value").alias("n")).collect()
-        exact = {r["column"]: r["n"] for r in counted}
-    rows = [(c, int(exact.get(c, 0) if c in small else estimates[c])) for c in columns]
-    spark = df.sparkSession
-    return spark.createDataFrame(rows, "column string, approx_distinct bigint")
+        counted = long_form(df, small, name="column", value="value").where(F.col("value").isNotNull()).groupBy("column").agg(F.countDistinct("value").alias("n"))
+        exact = {r["column"]: int(r["n"]) for r in counted.collect()}
+    rows = [(c, exact.get(c, 0) if c in small else estimates[c]) for c in columns]
+    return df.sparkSession.createDataFrame(rows, "column string, approx_distinct bigint")
 
 
 def numeric_quantiles(df: DataFrame, columns: list[str], probs: list[float], names: list[str], accuracy: int = 10000) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabula.functions.text import DECIMAL_PATTERN, integer_field_ok, parse_integer, strip_cr
@@ -112,16 +112,16 @@ def line_counts(classified: DataFrame) -> DataFrame:
 
 
 def write_load(plan: LinePlan, out_dir: str) -> dict[str, int]:
-    """Write the loaded rows to ``out_dir``/loaded and the quarantine to ``out_dir``/quarantine.
+    """Write the loaded rows to ``out_dir``/loaded and the quarantine to ``out_dir``/quarantine, and count the lines.
 
-    The line counts are observed while the loaded rows are written, so they
-    cost no extra pass; the quarantine write is the second and last pass.
+    The counts come from one aggregation over the classified lines. (Spark's
+    ``Observation`` could collect them during the write, but it leaves a
+    session object behind that later MLlib jobs in the same session fail to
+    serialise.)
     """
-    observation = Observation("line_counts")
-    observed = plan.classified.observe(observation, *_count_aggs())
-    plan.project(observed.where(F.col("status") == "loaded")).write.mode("errorifexists").parquet(f"{out_dir}/loaded")
+    plan.loaded.write.mode("errorifexists").parquet(f"{out_dir}/loaded")
     plan.quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    return {k: int(v) for k, v in observation.get.items()}
+    return {k: int(v) for k, v in line_counts(plan.classified).first().asDict().items()}
 
 
 def scan_report(lines: DataFrame, width: int | None, header: bool, sep: str = ",") -> DataFrame:

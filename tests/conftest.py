@@ -64,7 +64,7 @@ def _key(row):
         elif isinstance(v, float):
             out.append((1, float("inf") if math.isnan(v) else float(f"{v:.9g}"), ""))
         elif hasattr(v, "isoformat"):
-            out.append((2, 0.0, v.replace(tzinfo=None).isoformat()))
+            out.append((2, 0.0, (v.replace(tzinfo=None) if hasattr(v, "tzinfo") else v).isoformat()))
         else:
             out.append((2, 0.0, str(v)))
     return tuple(out)
@@ -85,7 +85,7 @@ def assert_same_rows(left, right, rel=1e-9, abs_tol=1e-12):
                     assert math.isnan(u) and math.isnan(v), (x, y)
                 else:
                     assert math.isclose(u, v, rel_tol=rel, abs_tol=abs_tol), (x, y)
-            elif hasattr(u, "isoformat") and hasattr(v, "isoformat"):
+            elif hasattr(u, "tzinfo") and hasattr(v, "tzinfo"):
                 assert u.replace(tzinfo=None) == v.replace(tzinfo=None), (x, y)
             else:
                 assert u == v, (x, y)
