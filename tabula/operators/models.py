@@ -8,6 +8,11 @@ inside generated code.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
@@ -179,3 +184,79 @@ def probability_of(probability: str, index: int) -> Column:
 
     return vector_to_array(probability)[index]
 
+
+
+def compress_rows(rows: DataFrame, columns: list[str], weight: str = "weight") -> DataFrame:
+    """One row per distinct combination of ``columns`` with its row count as a double weight.
+
+    Coded features and a 0/1 label take few distinct combinations, so a fit
+    over the compressed rows touches thousands of rows per iteration however
+    large the table is; the grouping itself is one pass with map-side combining.
+    """
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias(weight))
+
+
+def weighted_sample_sd(compressed: DataFrame, columns: list[str], weight: str = "weight") -> list[float]:
+    """Sample standard deviation of each column over the rows that ``compressed`` stands for."""
+    means = compressed.agg(F.sum(weight).alias("_w"), *[(F.sum(F.col(c) * F.col(weight)) / F.sum(weight)).alias(c) for c in columns]).first()
+    total = float(means["_w"] or 0.0)
+    if total <= 1.0:
+        return [0.0] * len(columns)
+    squares = compressed.agg(*[F.sum(F.col(weight) * (F.col(c) - F.lit(float(means[c]))) ** 2).alias(c) for c in columns]).first()
+    return [math.sqrt(float(squares[c]) / (total - 1.0)) for c in columns]
+
+
+def scaled_logistic_pipeline(
+    features: list[str],
+    label: str,
+    reg_param: float,
+    scales: list[float],
+    weight: str = "weight",
+    max_iter: int = 100,
+    tol: float = 1e-6,
+) -> Pipeline:
+    """Logistic regression over features divided by their sample standard deviations, with row weights.
+
+    With the features pre-scaled and standardisation off, the penalty
+    reg_param/2 * sum_j b'_j^2 on the scaled coefficients equals
+    reg_param/2 * sum_j (sd_j * b_j)^2 on the original ones, with sd_j the
+    plain sample deviation over the rows the weights count.
+    """
+    inverse = [1.0 / s if s > 0 else 1.0 for s in scales]
+    return Pipeline(
+        stages=[
+            VectorAssembler(inputCols=features, outputCol="raw_features"),
+            ElementwiseProduct(scalingVec=Vectors.dense(inverse), inputCol="raw_features", outputCol="features"),
+            LogisticRegression(
+                featuresCol="features",
+                labelCol=label,
+                weightCol=weight,
+                regParam=reg_param,
+                elasticNetParam=0.0,
+                standardization=False,
+                maxIter=max_iter,
+                tol=tol,
+                family="binomial",
+            ),
+        ]
+    )
+
+
+def linear_terms(model: PipelineModel) -> tuple[list[str], float, list[float]]:
+    """Input columns, intercept and coefficients on the inputs' own scale of an assembler (+ scaling) + logistic pipeline."""
+    features: list[str] = []
+    scale: list[float] | None = None
+    lr = None
+    for stage in model.stages:
+        if isinstance(stage, VectorAssembler):
+            features = list(stage.getInputCols())
+        elif isinstance(stage, ElementwiseProduct):
+            scale = stage.getScalingVec().toArray().tolist()
+        elif isinstance(stage, LogisticRegressionModel):
+            lr = stage
+    if lr is None or not features:
+        raise ValueError("not an assembler + logistic regression pipeline")
+    coefficients = lr.coefficients.toArray().tolist()
+    if scale is not None:
+        coefficients = [c * s for c, s in zip(coefficients, scale)]
+    return features, float(lr.intercept), coefficients

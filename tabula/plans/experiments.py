@@ -88,11 +88,42 @@ def logistic_pipeline(features: list[str], target: str, reg_param: float, catego
     return Pipeline(stages=[*stages, lr])
 
 
-def holdout_rmse(model: PipelineModel, rows: DataFrame, target: str) -> float:
-    row = metrics.rmse(model.transform(rows), "prediction", target).first()
+def fit_raw_logistic(rows: DataFrame, features: list[str], target: str, reg_param: float) -> PipelineModel:
+    """L2 logistic regression on raw numeric features, fitted over compressed rows.
+
+    Rows are first reduced to distinct (features, label) combinations with
+    counts as weights; the features are scaled by their sample deviations so
+    the penalty is the standardised one. The optimum is that of the
+    uncompressed rows, at the cost of one aggregation instead of one pass over
+    every row per solver iteration.
+    """
+    compressed = models.compress_rows(rows, [*features, target]).persist()
+    try:
+        scales = models.weighted_sample_sd(compressed, features)
+        pipeline = models.scaled_logistic_pipeline(features, target, reg_param, scales, tol=LOGISTIC_TOL, max_iter=LOGISTIC_MAX_ITER)
+        return pipeline.fit(compressed)
+    finally:
+        compressed.unpersist()
+
+
+def _weighted_scores(model: PipelineModel, rows: DataFrame, features: list[str], target: str) -> DataFrame:
+    return model.transform(models.compress_rows(rows, [*features, target]))
+
+
+def holdout_rmse(model: PipelineModel, rows: DataFrame, features: list[str], target: str) -> float:
+    """RMSE of 0/1 predictions on ``rows``, computed over their compressed form."""
+    diff = F.col("prediction") - F.col(target).cast("double")
+    row = _weighted_scores(model, rows, features, target).agg(F.sqrt(F.sum(F.col("weight") * diff * diff) / F.sum("weight")).alias("rmse")).first()
     return float(row["rmse"]) if row["rmse"] is not None else float("inf")
 
 
+def weighted_accuracy(model: PipelineModel, rows: DataFrame, features: list[str], target: str) -> float:
+    """Share of ``rows`` predicted right, computed over their compressed form."""
+    hit = (F.col("prediction") == F.col(target).cast("double")).cast("double")
+    row = _weighted_scores(model, rows, features, target).agg((F.sum(F.col("weight") * hit) / F.sum("weight")).alias("a")).first()
+    return float(row["a"]) if row["a"] is not None else float("nan")
+
+
 def tune_logistic(split: Split, grid=LOGISTIC_GRID, parallelism: int = 4) -> SearchResult:
     """Try each penalty on the keyed hold-out; the lowest hold-out RMSE wins, then is refitted on all training rows."""
     return holdout_search(
@@ -101,8 +132,8 @@ def tune_logistic(split: Split, grid=LOGISTIC_GRID, parallelism: int = 4) -> Sea
         HOLDOUT_SEED,
         LOGISTIC_HOLDOUT,
         list(grid),
-        fit=lambda rows, reg: logistic_pipeline(split.features, split.target, reg).fit(rows),
-        evaluate=lambda model, rows: holdout_rmse(model, rows, split.target),
+        fit=lambda rows, reg: fit_raw_logistic(rows, split.features, split.target, reg),
+        evaluate=lambda model, rows: holdout_rmse(model, rows, split.features, split.target),
         higher_is_better=False,
         parallelism=parallelism,
     )
@@ -125,9 +156,8 @@ def _counts(split: Split) -> tuple[int, int]:
 def run_logistic(split: Split, parallelism: int = 4) -> ExperimentResult:
     """Tune the penalty, refit, and measure accuracy on the test part."""
     search = tune_logistic(split, parallelism=parallelism)
-    acc = metrics.accuracy(search.model.transform(split.test), "prediction", split.target).first()
+    test_accuracy = weighted_accuracy(search.model, split.test, split.features, split.target)
     n_train, n_test = _counts(split)
-    test_accuracy = float(acc["accuracy"]) if acc["accuracy"] is not None else float("nan")
     return ExperimentResult(
         {
             "reg_param": float(search.params[search.best]),
@@ -167,9 +197,9 @@ def delivery_tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the L2 logistic regression (penalty 0.01) fitted to the delivery training rows."""
     split = delivery_split(spark, data_dir)
-    model = logistic_pipeline(split.features, split.target, 0.01).fit(split.train)
-    lr_model = model.stages[-1]
-    return models.coefficients_table(spark, lr_model, split.features)
+    features, intercept, coefficients = models.linear_terms(fit_raw_logistic(split.train, split.features, split.target, 0.01))
+    rows = [("intercept", intercept)] + list(zip(features, coefficients))
+    return spark.createDataFrame(rows, "term string, coefficient double")
 
 
 def delivery_logistic_onehot_experiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,17 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula import schemas as S
-from tabula.operators.models import linear_margin, sigmoid
+from tabula.operators.models import linear_margin, linear_terms, sigmoid
 from tabula.plans import experiments
 from tabula.session import new_work_dir, read_table
 
 
 def scoring_columns(model: PipelineModel) -> tuple[list[str], Column, Column]:
     """Feature names, probability and prediction expressions of a saved assembler + logistic pipeline."""
-    assembler, lr = model.stages[0], model.stages[-1]
-    features = list(assembler.getInputCols())
-    coefficients = lr.coefficients.toArray().tolist()
-    margin = linear_margin(float(lr.intercept), coefficients, [F.col(c) for c in features])
+    features, intercept, coefficients = linear_terms(model)
+    margin = linear_margin(intercept, coefficients, [F.col(c) for c in features])
     probability = sigmoid(margin)
     prediction = F.when(probability.isNull(), F.lit(None).cast("int")).when(probability > 0.5, 1).otherwise(0)
     return features, probability, prediction
