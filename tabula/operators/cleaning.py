@@ -29,8 +29,15 @@ def any_marker(columns: list[str], marker: str) -> Column:
 
 
 def drop_missing(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Drop rows with a null or NaN in any column of ``subset`` (all columns by default)."""
-    return df.na.drop(how="any", subset=subset)
+    """Drop rows with a null, or a NaN in a floating column, in any column of ``subset`` (all by default).
+
+    The same rows as ``df.na.drop(how="any")``, written as plain IS NOT NULL
+    tests so that they reach the Parquet scan as pushed filters.
+    """
+    cols = subset or df.columns
+    floating = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    checks = [F.col(c).isNotNull() & ~F.isnan(F.col(c)) if c in floating else F.col(c).isNotNull() for c in cols]
+    return df.where(reduce(lambda a, b: a & b, checks)) if checks else df
 
 
 def drop_missing_marked(df: DataFrame, marker: str = "?", subset: list[str] | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula import schemas as S
-from tabula.operators import encoding, metrics, models
+from tabula.operators import cleaning, encoding, metrics, models
 from tabula.operators.split import keyed_split
 from tabula.operators.tuning import SearchResult, holdout_search
 from tabula.session import new_work_dir, read_table
@@ -68,7 +68,7 @@ class Split:
 def prepare(df: DataFrame, features: list[str], target: str, key: str, seed: int = SPLIT_SEED, weights=SPLIT_WEIGHTS) -> Split:
     """Validate columns, drop rows with a missing feature or label, and split by key."""
     check_columns(df, [key, *features, target])
-    complete = df.select(key, *features, target).na.drop(how="any", subset=[*features, target])
+    complete = cleaning.drop_missing(df.select(key, *features, target), [*features, target])
     train, test = keyed_split(complete, key, seed, weights)
     return Split(train, test, key, list(features), target)
 
