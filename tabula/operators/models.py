@@ -260,3 +260,21 @@ def linear_terms(model: PipelineModel) -> tuple[list[str], float, list[float]]:
     if scale is not None:
         coefficients = [c * s for c, s in zip(coefficients, scale)]
     return features, float(lr.intercept), coefficients
+
+
+def fit_on_prepared(pipeline: Pipeline, train: DataFrame, keep: list[str]) -> PipelineModel:
+    """Fit a pipeline whose last stage is an iterative estimator on persisted, already prepared rows.
+
+    The feature stages are fitted and applied once; their output columns
+    ``keep`` are persisted, so each solver iteration reads prepared vectors
+    instead of re-running the scan, filters and feature stages. The result is
+    one ``PipelineModel`` of the fitted feature stages and the fitted model.
+    """
+    stages = pipeline.getStages()
+    features = Pipeline(stages=stages[:-1]).fit(train)
+    prepared = features.transform(train).select(*keep).persist()
+    try:
+        model = stages[-1].fit(prepared)
+    finally:
+        prepared.unpersist()
+    return PipelineModel(stages=[*features.stages, model])

@@ -50,9 +50,9 @@ def batch_labels(df: DataFrame, batch: Column) -> list:
 
 
 def delivery_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest version of each delivery record, built by merging quarterly batches of recorded_at, then replaying one."""
+    """Newest version of each delivery record, built by merging yearly batches of recorded_at, then replaying one."""
     table = read_table(spark, data_dir, "deliveries")
-    batch = F.date_trunc("quarter", F.col("recorded_at"))
+    batch = F.year(F.col("recorded_at"))
     curated = LatestTable(spark, new_work_dir(spark, "delivery-latest"), S.DELIVERY_KEY, "recorded_at")
     labels = batch_labels(table, batch)
     for label in labels:

@@ -274,3 +274,22 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (label, prediction) of the fixed rule."""
     return metrics.confusion_counts(standin_scored(spark, data_dir))
 
+
+
+def intake_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clinic and event month, intake messages by how many calendar days after the event they arrived.
+
+    Copies of a message are counted once. The buckets (same day, 1, 2-3, 4-7,
+    more than 7 days) show how long scoring and profiles must keep waiting for
+    late rows.
+    """
+    messages = read_table(spark, data_dir, "delivery_intake").select(S.INTAKE_KEY, "clinic_id", "event_at", "arrived_at").dropDuplicates([S.INTAKE_KEY])
+    delay = F.datediff(F.to_date("arrived_at"), F.to_date("event_at"))
+    return messages.groupBy("clinic_id", F.trunc(F.to_date("event_at"), "month").alias("event_month")).agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_if(delay <= 0).alias("n_same_day"),
+        F.count_if(delay == 1).alias("n_one_day"),
+        F.count_if(delay.between(2, 3)).alias("n_two_to_three_days"),
+        F.count_if(delay.between(4, 7)).alias("n_four_to_seven_days"),
+        F.count_if(delay > 7).alias("n_over_seven_days"),
+    )

@@ -246,7 +246,8 @@ def holdout_auc(model: PipelineModel, rows: DataFrame) -> float:
 def tune_mlp(split: Split, layers=MLP_LAYERS, normalize: bool = True, categorical: list[str] | None = None, grid=MLP_STEP_GRID, parallelism: int = 3) -> SearchResult:
     """Try each step size on the keyed hold-out; the highest hold-out AUC wins, then is refitted."""
     def fit(rows: DataFrame, step: float) -> PipelineModel:
-        return mlp_pipeline(split.features, split.target, step, layers, normalize, categorical).fit(rows)
+        pipeline = mlp_pipeline(split.features, split.target, step, layers, normalize, categorical)
+        return models.fit_on_prepared(pipeline, rows, ["features", "label_index"])
 
     if MLP_SOLVER != "gd":
         # Under L-BFGS the step size is unused: every candidate is the same model,
@@ -306,7 +307,7 @@ def delivery_tune_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_mlp_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 47 weights of the 5-4-3-2 perceptron trained on L1-normalised delivery training rows."""
     split = delivery_split(spark, data_dir)
-    model = mlp_pipeline(split.features, split.target, MLP_STEP_GRID[0]).fit(split.train)
+    model = models.fit_on_prepared(mlp_pipeline(split.features, split.target, MLP_STEP_GRID[0]), split.train, ["features", "label_index"])
     return models.weights_table(spark, model.stages[-1])
 
 

@@ -270,3 +270,30 @@ def run_profile_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFra
 def run_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label counts before and after dropping incomplete runs (the profile's last table)."""
     return run_profile_reports(spark, data_dir)["labels"]
+
+
+def marker_band_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per text column, the band rate of labelled runs with a '?' marker in it and of those with a value.
+
+    Shows which missing markers carry the label, the reason dropping marked
+    rows shifts the class balance. Runs whose folded label is neither 'band'
+    nor 'noband' are left out; a null value counts on neither side.
+    """
+    label = folded_label()
+    runs = press_runs(spark, data_dir).where(label.isin(*S.PRESS_LABELS)).withColumn("is_band", label == F.lit("band"))
+    columns = [c for c in S.PRESS_TEXT_COLUMNS if c != S.PRESS_TARGET]
+    long = profiling.long_form(runs, columns, keep=["is_band"], name="column", value="value").where(F.col("value").isNotNull())
+    marked = F.col("value") == F.lit(S.MISSING_MARKER)
+    counted = long.groupBy("column").agg(
+        F.count_if(marked).alias("n_marked"),
+        F.count_if(marked & F.col("is_band")).alias("n_marked_band"),
+        F.count_if(~marked).alias("n_unmarked"),
+        F.count_if(~marked & F.col("is_band")).alias("n_unmarked_band"),
+    )
+    return counted.select(
+        "column",
+        "n_marked",
+        F.try_divide(F.col("n_marked_band").cast("double"), F.col("n_marked").cast("double")).alias("band_rate_marked"),
+        "n_unmarked",
+        F.try_divide(F.col("n_unmarked_band").cast("double"), F.col("n_unmarked").cast("double")).alias("band_rate_unmarked"),
+    )

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabula.functions.text import DECIMAL_PATTERN, integer_field_ok, parse_integer, strip_cr
+from tabula.functions.text import DECIMAL_PATTERN, parse_integer, strip_cr
 
 INTEGER_TYPES = ("int", "bigint")
 
@@ -83,15 +83,20 @@ def load_typed(lines: DataFrame, fields: list[tuple[str, str]], header: str | No
     A field, trimmed of spaces, must be empty (null) or an optional minus sign
     and digits that fit its type. Any other line, or a line with the wrong
     number of fields, is quarantined whole with its file, number and text.
+    Each field is parsed once; the check and the loaded value share it.
     """
     for name, type_name in fields:
         if type_name not in INTEGER_TYPES:
             raise ValueError(f"field {name}: only {INTEGER_TYPES} are supported, not {type_name}")
-    checks = [integer_field_ok(F.col("fields")[i], t) for i, (_, t) in enumerate(fields)]
-    classified = classify_lines(lines, len(fields), header, sep, checks)
+    raw = [F.get(F.col("fields"), i) for i in range(len(fields))]
+    parsed = lines.withColumn("fields", _fields(strip_cr("line"), sep)).select(
+        "*", *[parse_integer(r, t).alias(f"_v{i}") for i, (r, (_, t)) in enumerate(zip(raw, fields))]
+    )
+    checks = [(F.trim(r) == F.lit("")) | F.col(f"_v{i}").isNotNull() for i, r in enumerate(raw)]
+    classified = classify_lines(parsed.drop("fields"), len(fields), header, sep, checks)
 
     def project(rows: DataFrame) -> DataFrame:
-        return rows.select("file_name", "line_no", *[parse_integer(F.col("fields")[i], t).alias(n) for i, (n, t) in enumerate(fields)])
+        return rows.select("file_name", "line_no", *[F.col(f"_v{i}").alias(n) for i, (n, _) in enumerate(fields)])
 
     return LinePlan(classified, project)
 
@@ -101,7 +106,7 @@ def load_text(lines: DataFrame, names: list[str], header: str | None = None, sep
     classified = classify_lines(lines, len(names), header, sep)
 
     def project(rows: DataFrame) -> DataFrame:
-        return rows.select("file_name", "line_no", *[F.col("fields")[i].alias(n) for i, n in enumerate(names)])
+        return rows.select("file_name", "line_no", *[F.get(F.col("fields"), i).alias(n) for i, n in enumerate(names)])
 
     return LinePlan(classified, project)
 
@@ -152,37 +157,38 @@ def scan_report(lines: DataFrame, width: int | None, header: bool, sep: str = ",
             width = 0 if first is None else len(first["text"].split(sep))
         names = [f"_c{i}" for i in range(width)]
         records = staged.where(F.col("text") != "")
-    fields = _fields(F.col("text"), sep)
-    values = [F.when(F.size(fields) > i, F.nullif(fields[i], F.lit(""))) for i in range(len(names))]
-    typed = records.select(*[v.alias(f"c{i}") for i, v in enumerate(values)])
-    aggs = []
-    for i in range(len(names)):
-        v = F.col(f"c{i}")
-        is_int = v.rlike(r"^[+-]?[0-9]+$")
-        aggs += [
-            F.count_if(v.isNull()).alias(f"null_{i}"),
-            F.count(v).alias(f"nn_{i}"),
-            F.bool_and(v.isNull() | (is_int & v.try_cast("int").isNotNull())).alias(f"int_{i}"),
-            F.bool_and(v.isNull() | (is_int & v.try_cast("bigint").isNotNull())).alias(f"bigint_{i}"),
-            F.bool_and(v.isNull() | v.rlike(DECIMAL_PATTERN)).alias(f"double_{i}"),
-        ]
-    row = typed.agg(*aggs)
-    kind = [
-        F.when(F.coalesce(F.col(f"int_{i}"), F.lit(True)), "int")
-        .when(F.col(f"bigint_{i}"), "bigint")
-        .when(F.col(f"double_{i}"), "double")
+    width = len(names)
+    cells = records.select(F.posexplode(_fields(F.col("text"), sep)).alias("position", "value")).where(F.col("position") < width)
+    v = F.nullif(F.col("value"), F.lit(""))
+    is_int = v.rlike(r"^[+-]?[0-9]+$")
+    flags = cells.select(
+        "position",
+        v.alias("v"),
+        (is_int & v.try_cast("int").isNotNull()).alias("is_int"),
+        (is_int & v.try_cast("bigint").isNotNull()).alias("is_bigint"),
+        v.rlike(DECIMAL_PATTERN).alias("is_double"),
+    )
+    per_position = flags.groupBy("position").agg(
+        F.count("v").alias("n_non_null"),
+        F.bool_and(F.col("v").isNull() | F.col("is_int")).alias("all_int"),
+        F.bool_and(F.col("v").isNull() | F.col("is_bigint")).alias("all_bigint"),
+        F.bool_and(F.col("v").isNull() | F.col("is_double")).alias("all_double"),
+    )
+    n_records = records.count()
+    spark = lines.sparkSession
+    positions = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "position int, name string")
+    kind = (
+        F.when(F.coalesce(F.col("all_int"), F.lit(True)), "int")
+        .when(F.col("all_bigint"), "bigint")
+        .when(F.col("all_double"), "double")
         .otherwise("string")
-        for i in range(len(names))
-    ]
-    per_column = [
-        F.struct(
-            F.lit(i).alias("position"),
-            F.lit(name).alias("name"),
-            kind[i].alias("data_type"),
-            F.col(f"null_{i}").cast("bigint").alias("n_null"),
-            F.col(f"nn_{i}").cast("bigint").alias("n_non_null"),
-        )
-        for i, name in enumerate(names)
-    ]
-    return row.select(F.explode(F.array(*per_column)).alias("s")).select("s.*")
-
+    )
+    non_null = F.coalesce(F.col("n_non_null"), F.lit(0)).cast("bigint")
+    # Short records have no cell at a position: those count as nulls.
+    return positions.join(per_position, "position", "left").select(
+        F.col("position").cast("int").alias("position"),
+        "name",
+        kind.alias("data_type"),
+        (F.lit(n_records) - non_null).cast("bigint").alias("n_null"),
+        non_null.alias("n_non_null"),
+    ).orderBy("position")

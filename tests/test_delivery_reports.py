@@ -29,6 +29,7 @@ JOBS = {
     "delivery_test_error": delivery.test_error,
     "delivery_confusion_matrix": delivery.confusion_matrix,
     "delivery_roc_auc": delivery.roc_auc,
+    "intake_arrival_delay": delivery.intake_arrival_delay,
 }
 
 

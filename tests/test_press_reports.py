@@ -27,6 +27,7 @@ JOBS = {
     "press_run_profile": press.run_profile,
     "press_missing_marker_report": press.missing_marker_report,
     "press_run_encode": press.run_encode,
+    "press_marker_band_rates": press.marker_band_rates,
 }
 
 
