@@ -10,6 +10,7 @@ models are saved under the shared working folder for the scoring jobs.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from tabula import schemas as S
 from tabula.operators import cleaning, encoding, metrics, models
 from tabula.operators.split import keyed_split
-from tabula.operators.tuning import SearchResult, holdout_search
+from tabula.functions.keyed import keyed_uniform
+from tabula.operators.tuning import SearchResult, holdout_search, pick_best
 from tabula.session import new_work_dir, read_table
 
 # Outer split: seed and weights of the keyed train/test split.
@@ -63,6 +65,7 @@ class Split:
     key: str
     features: list[str]
     target: str
+    complete: DataFrame | None = None
 
 
 def prepare(df: DataFrame, features: list[str], target: str, key: str, seed: int = SPLIT_SEED, weights=SPLIT_WEIGHTS) -> Split:
@@ -70,7 +73,7 @@ def prepare(df: DataFrame, features: list[str], target: str, key: str, seed: int
     check_columns(df, [key, *features, target])
     complete = cleaning.drop_missing(df.select(key, *features, target), [*features, target])
     train, test = keyed_split(complete, key, seed, weights)
-    return Split(train, test, key, list(features), target)
+    return Split(train, test, key, list(features), target, complete)
 
 
 def delivery_split(spark: SparkSession, data_dir: str) -> Split:
@@ -88,55 +91,100 @@ def logistic_pipeline(features: list[str], target: str, reg_param: float, catego
     return Pipeline(stages=[*stages, lr])
 
 
-def fit_raw_logistic(rows: DataFrame, features: list[str], target: str, reg_param: float) -> PipelineModel:
-    """L2 logistic regression on raw numeric features, fitted over compressed rows.
+def fit_weighted_logistic(rows: DataFrame, features: list[str], target: str, reg_param: float) -> PipelineModel:
+    """L2 logistic regression on raw numeric features over weighted rows (one row per distinct combination).
 
-    Rows are first reduced to distinct (features, label) combinations with
-    counts as weights; the features are scaled by their sample deviations so
-    the penalty is the standardised one. The optimum is that of the
-    uncompressed rows, at the cost of one aggregation instead of one pass over
-    every row per solver iteration.
+    The features are scaled by their sample deviations over the rows the
+    weights stand for, so the penalty is the standardised one and the optimum
+    is that of the uncompressed rows.
     """
-    compressed = models.compress_rows(rows, [*features, target]).persist()
-    try:
-        scales = models.weighted_sample_sd(compressed, features)
-        pipeline = models.scaled_logistic_pipeline(features, target, reg_param, scales, tol=LOGISTIC_TOL, max_iter=LOGISTIC_MAX_ITER)
-        return pipeline.fit(compressed)
-    finally:
-        compressed.unpersist()
+    scales = models.weighted_sample_sd(rows, features)
+    pipeline = models.scaled_logistic_pipeline(features, target, reg_param, scales, tol=LOGISTIC_TOL, max_iter=LOGISTIC_MAX_ITER)
+    return pipeline.fit(rows)
 
 
-def _weighted_scores(model: PipelineModel, rows: DataFrame, features: list[str], target: str) -> DataFrame:
-    return model.transform(models.compress_rows(rows, [*features, target]))
+def fit_raw_logistic(rows: DataFrame, features: list[str], target: str, reg_param: float) -> PipelineModel:
+    """L2 logistic regression on raw numeric features: compress the rows to weighted combinations, then fit."""
+    cached, compressed = persist_compact(models.compress_rows(rows, [*features, target]))
+    try:
+        return fit_weighted_logistic(compressed, features, target, reg_param)
+    finally:
+        cached.unpersist()
 
 
-def holdout_rmse(model: PipelineModel, rows: DataFrame, features: list[str], target: str) -> float:
-    """RMSE of 0/1 predictions on ``rows``, computed over their compressed form."""
+def weighted_rmse(model: PipelineModel, rows: DataFrame, target: str) -> float:
+    """RMSE of 0/1 predictions over weighted rows."""
     diff = F.col("prediction") - F.col(target).cast("double")
-    row = _weighted_scores(model, rows, features, target).agg(F.sqrt(F.sum(F.col("weight") * diff * diff) / F.sum("weight")).alias("rmse")).first()
+    row = model.transform(rows).agg(F.sqrt(F.sum(F.col("weight") * diff * diff) / F.sum("weight")).alias("rmse")).first()
     return float(row["rmse"]) if row["rmse"] is not None else float("inf")
 
 
-def weighted_accuracy(model: PipelineModel, rows: DataFrame, features: list[str], target: str) -> float:
-    """Share of ``rows`` predicted right, computed over their compressed form."""
+def weighted_accuracy(model: PipelineModel, rows: DataFrame, target: str) -> float:
+    """Share of the rows the weighted rows stand for that are predicted right."""
     hit = (F.col("prediction") == F.col(target).cast("double")).cast("double")
-    row = _weighted_scores(model, rows, features, target).agg((F.sum(F.col("weight") * hit) / F.sum("weight")).alias("a")).first()
+    row = model.transform(rows).agg((F.sum(F.col("weight") * hit) / F.sum("weight")).alias("a")).first()
     return float(row["a"]) if row["a"] is not None else float("nan")
 
 
-def tune_logistic(split: Split, grid=LOGISTIC_GRID, parallelism: int = 4) -> SearchResult:
-    """Try each penalty on the keyed hold-out; the lowest hold-out RMSE wins, then is refitted on all training rows."""
-    return holdout_search(
-        split.train,
-        split.key,
-        HOLDOUT_SEED,
-        LOGISTIC_HOLDOUT,
-        list(grid),
-        fit=lambda rows, reg: fit_raw_logistic(rows, split.features, split.target, reg),
-        evaluate=lambda model, rows: holdout_rmse(model, rows, split.features, split.target),
-        higher_is_better=False,
-        parallelism=parallelism,
+def compressed_parts(split: Split) -> DataFrame:
+    """One pass over the complete rows: row counts per (part, features, label).
+
+    The part is 'test' for the outer test keys, and inside the training keys
+    'holdout' or 'fit' by the hold-out hash. Every later step of the tuning
+    (candidate fits, hold-out scores, the refit, the test score) reads this
+    small table instead of the rows.
+    """
+    if split.complete is None:
+        raise ValueError("the split does not carry its complete rows")
+    train_share = SPLIT_WEIGHTS[0] / sum(SPLIT_WEIGHTS)
+    part = (
+        F.when(keyed_uniform(split.key, SPLIT_SEED) >= F.lit(train_share), F.lit("test"))
+        .when(keyed_uniform(split.key, HOLDOUT_SEED) >= F.lit(1.0 - LOGISTIC_HOLDOUT), F.lit("holdout"))
+        .otherwise(F.lit("fit"))
     )
+    return models.compress_rows(split.complete.withColumn("part", part), ["part", *split.features, split.target])
+
+
+def persist_compact(df: DataFrame, rows_per_partition: int = 250_000) -> tuple[DataFrame, DataFrame]:
+    """Persist a small table and view it packed into as few partitions as its size needs.
+
+    Returns (persisted, packed); release the persisted one when done.
+    Iterative fits run one job per iteration; over a table of a few thousand
+    rows, a single task per job beats one task per shuffle partition.
+    """
+    cached = df.persist()
+    n = cached.count()
+    return cached, cached.coalesce(max(1, -(-n // rows_per_partition)))
+
+
+def tune_logistic(split: Split, grid=LOGISTIC_GRID, parallelism: int = 4, parts: DataFrame | None = None) -> SearchResult:
+    """Try each penalty on the keyed hold-out; the lowest hold-out RMSE wins (earliest on ties) and is refitted on all training rows.
+
+    All fits read the compressed parts, so the whole search makes one pass
+    over the rows however many candidates it tries.
+    """
+    own = parts is None
+    cached = None
+    if own:
+        cached, parts = persist_compact(compressed_parts(split))
+    try:
+        fit_rows = parts.where(F.col("part") == "fit")
+        holdout_rows = parts.where(F.col("part") == "holdout")
+
+        def run(reg: float) -> float:
+            return weighted_rmse(fit_weighted_logistic(fit_rows, split.features, split.target, reg), holdout_rows, split.target)
+
+        if parallelism > 1:
+            with ThreadPoolExecutor(max_workers=min(parallelism, len(grid))) as pool:
+                scores = list(pool.map(run, grid))
+        else:
+            scores = [run(reg) for reg in grid]
+        best = pick_best(scores, higher_is_better=False)
+        model = fit_weighted_logistic(parts.where(F.col("part") != "test"), split.features, split.target, grid[best])
+        return SearchResult(list(grid), scores, best, model)
+    finally:
+        if cached is not None:
+            cached.unpersist()
 
 
 @dataclass
@@ -154,10 +202,17 @@ def _counts(split: Split) -> tuple[int, int]:
 
 
 def run_logistic(split: Split, parallelism: int = 4) -> ExperimentResult:
-    """Tune the penalty, refit, and measure accuracy on the test part."""
-    search = tune_logistic(split, parallelism=parallelism)
-    test_accuracy = weighted_accuracy(search.model, split.test, split.features, split.target)
-    n_train, n_test = _counts(split)
+    """Tune the penalty, refit, and measure accuracy on the test part, all from one pass over the rows."""
+    cached, parts = persist_compact(compressed_parts(split))
+    try:
+        search = tune_logistic(split, parallelism=parallelism, parts=parts)
+        test_rows = parts.where(F.col("part") == "test")
+        test_accuracy = weighted_accuracy(search.model, test_rows, split.target)
+        sizes = {r["part"]: int(r["n"]) for r in parts.groupBy("part").agg(F.sum("weight").alias("n")).collect()}
+    finally:
+        cached.unpersist()
+    n_test = sizes.get("test", 0)
+    n_train = sizes.get("fit", 0) + sizes.get("holdout", 0)
     return ExperimentResult(
         {
             "reg_param": float(search.params[search.best]),
@@ -328,13 +383,8 @@ def run_delivery_experiments(
     per (experiment, metric).
     """
     split = prepare(table, features, target, key)
-    split = Split(split.train.persist(), split.test.persist(), split.key, split.features, split.target)
-    try:
-        logistic = run_logistic(split)
-        perceptron = run_mlp(split)
-    finally:
-        split.train.unpersist()
-        split.test.unpersist()
+    logistic = run_logistic(split)
+    perceptron = run_mlp(split)
     save_model(logistic.model, os.path.join(out_dir, "logistic_model"))
     save_model(perceptron.model, os.path.join(out_dir, "perceptron_model"))
     rows = [
