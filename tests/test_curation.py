@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 from tabula.plans.curation import LatestTable, merge_latest
-from tabula.plans import reference_sql
+from tabula.plans import result_sql
 from tabula.plans.curation import delivery_latest_upsert
 from tests.conftest import assert_matches_sql, data_dir
 
@@ -41,4 +41,4 @@ def test_merge_order_and_replay_do_not_matter(spark, tmp_path):
 
 def test_delivery_latest_upsert_matches_sql(spark):
     directory = data_dir("odd")
-    assert_matches_sql(delivery_latest_upsert(spark, directory), reference_sql("delivery_latest_upsert"), directory)
+    assert_matches_sql(delivery_latest_upsert(spark, directory), result_sql("delivery_latest_upsert"), directory)

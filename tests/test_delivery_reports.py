@@ -1,10 +1,10 @@
-"""Delivery reports against their reference SQL, run in DuckDB over the same tables."""
+"""Delivery reports against the SQL that states their results, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from tabula.plans import delivery, reference_sql
+from tabula.plans import delivery, result_sql
 from tests.conftest import assert_matches_sql, data_dir
 
 JOBS = {
@@ -35,6 +35,6 @@ JOBS = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_result_sql(spark, name, scale):
     directory = data_dir(scale)
-    assert_matches_sql(JOBS[name](spark, directory), reference_sql(name), directory)
+    assert_matches_sql(JOBS[name](spark, directory), result_sql(name), directory)

@@ -1,11 +1,11 @@
-"""Export loads and schema scans against their reference SQL, plus line-count laws and made-up edge cases."""
+"""Export loads and schema scans against the SQL that states their results, plus line-count laws and made-up edge cases."""
 
 from __future__ import annotations
 
 import pytest
 
 from tabula import schemas as S
-from tabula.plans import ingest, reference_sql
+from tabula.plans import ingest, result_sql
 from tabula.sources import delimited
 from tabula.sources.lines import read_text_lines
 from tests.conftest import assert_matches_sql, data_dir
@@ -20,9 +20,9 @@ JOBS = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_result_sql(spark, name, scale):
     directory = data_dir(scale)
-    assert_matches_sql(JOBS[name](spark, directory), reference_sql(name), directory)
+    assert_matches_sql(JOBS[name](spark, directory), result_sql(name), directory)
 
 
 def test_line_counts_add_up(spark):
@@ -75,3 +75,23 @@ def test_scan_pads_and_truncates(spark):
     assert report["_c0"]["data_type"] == "int" and report["_c0"]["n_non_null"] == 3
     assert report["_c2"]["data_type"] == "double" and report["_c2"]["n_null"] == 1
     assert report["_c3"]["data_type"] == "string" and report["_c3"]["n_null"] == 1
+
+
+def test_read_delimited_files(spark, tmp_path):
+    from tabula.sources.files import read_delimited
+
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    # Made-up files: a header file with CRLF ends, and a headerless file with a short line, a long line and blank lines.
+    (folder / "with_header.csv").write_bytes(b"a,b,c\r\n1,x,2.5\r\n2,y,?\r\n")
+    headed = read_delimited(spark, str(folder / "with_header.csv"), header=True)
+    assert headed.columns == ["a", "b", "c"]
+    assert [f.dataType.simpleString() for f in headed.schema.fields] == ["int", "string", "string"]
+    marked = read_delimited(spark, str(folder / "with_header.csv"), header=True, missing_marker="?")
+    assert marked.schema["c"].dataType.simpleString() == "double"
+    assert sorted(r.c for r in marked.collect() if r.c is not None) == [2.5]
+    (folder / "plain.data").write_text("1,2,3,4\n5,6\n7,8,9,10,11\n\n\n")
+    plain = read_delimited(spark, str(folder / "plain.data"), header=False)
+    rows = sorted(tuple(r) for r in plain.collect())
+    assert plain.columns == ["_c0", "_c1", "_c2", "_c3"]
+    assert rows == [(1, 2, 3, 4), (5, 6, None, None), (7, 8, 9, 10)]
