@@ -307,7 +307,7 @@ def tune_mlp(split: Split, layers=MLP_LAYERS, normalize: bool = True, categorica
     if MLP_SOLVER != "gd":
         # Under L-BFGS the step size is unused: every candidate is the same model,
         # so one fit on the hold-out split gives every candidate's metric.
-        first = holdout_search(split.train, split.key, HOLDOUT_SEED, MLP_HOLDOUT, list(grid[:1]), fit, holdout_auc, True, refit=True)
+        first = holdout_search(split.train, split.key, HOLDOUT_SEED, MLP_HOLDOUT, list(grid[:1]), fit, holdout_auc, True, persist_input=False)
         return SearchResult(list(grid), [first.metrics[0]] * len(grid), 0, first.model)
     return holdout_search(
         split.train,
@@ -319,6 +319,7 @@ def tune_mlp(split: Split, layers=MLP_LAYERS, normalize: bool = True, categorica
         evaluate=holdout_auc,
         higher_is_better=True,
         parallelism=parallelism,
+        persist_input=False,
     )
 
 

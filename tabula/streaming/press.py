@@ -11,7 +11,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tabula import schemas as S
 from tabula.plans.ingest import press_export_plan

@@ -114,3 +114,45 @@ def test_vocabularies_come_from_training_rows(spark):
     train_values = {c: {str(r[0]) for r in split.train.select(c).distinct().collect()} for c in S.DELIVERY_CODED}
     for c, labels in zip(S.DELIVERY_CODED, model.labelsArray):
         assert set(labels) == train_values[c]
+
+
+def test_unknown_columns_fail_before_any_fit(spark):
+    from tabula.plans.experiments import run_delivery_experiments
+    from tabula.plans.press import encode_runs
+
+    table = spark.read.parquet(f"{data_dir('sf0.001')}/deliveries.parquet")
+    try:
+        run_delivery_experiments(spark, table, ["age", "no_such_column"], S.DELIVERY_TARGET, S.DELIVERY_KEY, "/nonexistent")
+    except ValueError as err:
+        assert "no_such_column" in str(err)
+    else:
+        raise AssertionError("expected a ValueError")
+    runs = spark.read.parquet(f"{data_dir('sf0.001')}/press_runs.parquet")
+    try:
+        encode_runs(runs, [*S.PRESS_FEATURES[:-1], "_38"], S.PRESS_TARGET, S.PRESS_KEY)
+    except ValueError as err:
+        assert "_38" in str(err)
+    else:
+        raise AssertionError("expected a ValueError")
+
+
+def test_vocabulary_size_guard():
+    from tabula.operators.encoding import check_vocabulary_sizes_from
+
+    check_vocabulary_sizes_from({"a": 3}, limit=3)
+    try:
+        check_vocabulary_sizes_from({"a": 4}, limit=3)
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("expected a ValueError")
+
+
+def test_constant_feature_encodes_with_zero_width(spark):
+    from tabula.plans.press import encode_runs
+
+    # Made-up runs: one constant feature and one with two values.
+    df = spark.createDataFrame([(1, "KEY", "a", "band"), (2, "KEY", "b", "noband"), (3, "KEY", "a", "band")], "run_id bigint, ink string, grade string, band_type string")
+    rows = {(r.run_id, r.feature): r for r in encode_runs(df, ["ink", "grade"], "band_type", "run_id").collect()}
+    assert rows[(1, "ink")].n_categories == 1 and rows[(1, "ink")].category_index == 0
+    assert rows[(2, "grade")].category_index == 1 and rows[(2, "grade")].label_index == 1
