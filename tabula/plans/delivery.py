@@ -293,3 +293,18 @@ def intake_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(delay.between(4, 7)).alias("n_four_to_seven_days"),
         F.count_if(delay > 7).alias("n_over_seven_days"),
     )
+
+
+def record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record: rows, distinct versions (recorded_at), first and last version time, and whether corrections changed the label.
+
+    An audit of the correction stream behind the latest-version table; one
+    aggregation by record_id, partially combined in each task.
+    """
+    return deliveries(spark, data_dir).groupBy(S.DELIVERY_KEY).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("recorded_at").alias("n_versions"),
+        F.min("recorded_at").alias("first_recorded_at"),
+        F.max("recorded_at").alias("last_recorded_at"),
+        (F.countDistinct(S.DELIVERY_TARGET) > 1).alias("label_changed"),
+    )

@@ -30,6 +30,7 @@ JOBS = {
     "delivery_confusion_matrix": delivery.confusion_matrix,
     "delivery_roc_auc": delivery.roc_auc,
     "intake_arrival_delay": delivery.intake_arrival_delay,
+    "delivery_record_versions": delivery.record_versions,
 }
 
 
