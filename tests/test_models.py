@@ -156,3 +156,23 @@ def test_constant_feature_encodes_with_zero_width(spark):
     rows = {(r.run_id, r.feature): r for r in encode_runs(df, ["ink", "grade"], "band_type", "run_id").collect()}
     assert rows[(1, "ink")].n_categories == 1 and rows[(1, "ink")].category_index == 0
     assert rows[(2, "grade")].category_index == 1 and rows[(2, "grade")].label_index == 1
+
+
+def test_command_line_runs_both_experiments(spark, tmp_path, capsys):
+    from tabula import cli
+
+    out = str(tmp_path / "run")
+    code = cli.main([
+        "experiments",
+        "--input", f"{data_dir('sf0.001')}/deliveries.parquet",
+        "--features", ",".join(S.DELIVERY_FEATURES),
+        "--target", S.DELIVERY_TARGET,
+        "--key", S.DELIVERY_KEY,
+        "--out", out,
+    ])
+    assert code == 0
+    printed = capsys.readouterr().out.strip().splitlines()
+    metrics_seen = {tuple(line.split("\t")[:2]) for line in printed}
+    assert ("logistic", "test_error") in metrics_seen and ("perceptron", "test_accuracy") in metrics_seen
+    report = {(r.experiment, r.metric): r.value for r in spark.read.parquet(f"{out}/report").collect()}
+    assert math.isclose(report[("logistic", "test_error")], 1 - report[("logistic", "test_accuracy")])
