@@ -267,9 +267,19 @@ def run_profile_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFra
     }
 
 
+def write_profile(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Write each profile report under ``out_dir``/<report> and return them read back."""
+    written = {}
+    for name, report in run_profile_reports(spark, data_dir).items():
+        path = os.path.join(out_dir, name)
+        report.write.mode("errorifexists").parquet(path)
+        written[name] = spark.read.parquet(path)
+    return written
+
+
 def run_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label counts before and after dropping incomplete runs (the profile's last table)."""
-    return run_profile_reports(spark, data_dir)["labels"]
+    """Profile the run table (schema, preview, row counts, label counts before and after cleaning); returns the label counts."""
+    return write_profile(spark, data_dir, new_work_dir(spark, "press-profile"))["labels"]
 
 
 def marker_band_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,7 +117,7 @@ def line_counts(classified: DataFrame) -> DataFrame:
 
 
 def write_load(plan: LinePlan, out_dir: str) -> dict[str, int]:
-    """Write the loaded rows to ``out_dir``/loaded and the quarantine to ``out_dir``/quarantine, and count the lines.
+    """Write the loaded rows to ``out_dir``/loaded, the quarantine to ``out_dir``/quarantine and the line counts to ``out_dir``/counts.
 
     The counts come from one aggregation over the classified lines. (Spark's
     ``Observation`` could collect them during the write, but it leaves a
@@ -126,7 +126,11 @@ def write_load(plan: LinePlan, out_dir: str) -> dict[str, int]:
     """
     plan.loaded.write.mode("errorifexists").parquet(f"{out_dir}/loaded")
     plan.quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    return {k: int(v) for k, v in line_counts(plan.classified).first().asDict().items()}
+    counts = line_counts(plan.classified).first().asDict()
+    spark = plan.classified.sparkSession
+    schema = "lines_read bigint, lines_loaded bigint, lines_skipped bigint, lines_quarantined bigint"
+    spark.createDataFrame([tuple(int(counts[k]) for k in counts)], schema).write.mode("errorifexists").parquet(f"{out_dir}/counts")
+    return {k: int(v) for k, v in counts.items()}
 
 
 def scan_report(lines: DataFrame, width: int | None, header: bool, sep: str = ",") -> DataFrame:

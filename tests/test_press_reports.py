@@ -36,3 +36,14 @@ JOBS = {
 def test_matches_result_sql(spark, name, scale):
     directory = data_dir(scale)
     assert_matches_sql(JOBS[name](spark, directory), result_sql(name), directory)
+
+
+def test_profile_writes_every_report(spark, tmp_path):
+    reports = press.write_profile(spark, data_dir("sf0.001"), str(tmp_path / "profile"))
+    assert set(reports) == {"schema", "preview", "row_counts", "labels"}
+    assert reports["schema"].count() == 41
+    assert reports["preview"].count() == 10
+    counts = reports["row_counts"].first()
+    labels = reports["labels"].collect()
+    assert counts.n_rows == sum(r.n_before for r in labels)
+    assert counts.n_complete == sum(r.n_after for r in labels)
