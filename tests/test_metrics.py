@@ -51,7 +51,7 @@ def test_binned_auc_close_to_exact(spark):
     assert approx.n_pos + approx.n_neg == 5000
 
 
-def test_delivery_binned_auc_within_contract(spark):
+def test_delivery_binned_auc_within_half_a_percent(spark):
     directory = data_dir("sf0.01")
     exact = delivery.roc_auc(spark, directory).first()
     approx = delivery.roc_auc_approx(spark, directory).first()
