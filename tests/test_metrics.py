@@ -64,3 +64,15 @@ def test_rmse_matches_regression_evaluator(spark):
     ours = metrics.rmse(df).first().rmse
     theirs = RegressionEvaluator(metricName="rmse").evaluate(df)
     assert math.isclose(ours, theirs)
+
+
+def test_l1_normalised_rows_sum_to_one(spark):
+    from pyspark.sql import functions as F
+
+    rows = delivery.normalize_l1(spark, data_dir("sf0.001"))
+    per_row = rows.groupBy("record_id", "recorded_at").agg(F.sum(F.abs("value")).alias("s"), F.max(F.when(F.col("position") == 0, F.col("value"))).alias("age_share"))
+    sums = [r.s for r in per_row.collect()]
+    assert all(math.isclose(s, 1.0, rel_tol=1e-12) or s == 0.0 for s in sums)
+    # Rows are scaled, not columns, so age carries most of each row.
+    shares = [r.age_share for r in per_row.collect()]
+    assert sum(1 for a in shares if a > 0.5) / len(shares) > 0.9
