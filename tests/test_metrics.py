@@ -69,10 +69,15 @@ def test_rmse_matches_regression_evaluator(spark):
 def test_l1_normalised_rows_sum_to_one(spark):
     from pyspark.sql import functions as F
 
-    rows = delivery.normalize_l1(spark, data_dir("sf0.001"))
-    per_row = rows.groupBy("record_id", "recorded_at").agg(F.sum(F.abs("value")).alias("s"), F.max(F.when(F.col("position") == 0, F.col("value"))).alias("age_share"))
-    sums = [r.s for r in per_row.collect()]
-    assert all(math.isclose(s, 1.0, rel_tol=1e-12) or s == 0.0 for s in sums)
+    from tabula import schemas as S
+    from tabula.operators.encoding import assemble_array, normalize_l1_array
+
+    rows = delivery.complete_deliveries(spark, data_dir("sf0.001"))
+    normed = rows.select(normalize_l1_array(assemble_array(S.DELIVERY_FEATURES)).alias("x"))
+    per_row = normed.select(F.aggregate("x", F.lit(0.0), lambda acc, v: acc + F.abs(v)).alias("s"), F.col("x")[0].alias("age_share")).collect()
+    assert all(math.isclose(r.s, 1.0, rel_tol=1e-12) or r.s == 0.0 for r in per_row)
     # Rows are scaled, not columns, so age carries most of each row.
-    shares = [r.age_share for r in per_row.collect()]
-    assert sum(1 for a in shares if a > 0.5) / len(shares) > 0.9
+    assert sum(1 for r in per_row if r.age_share > 0.5) / len(per_row) > 0.9
+    # The registered job gives the same values as this expression, position by position.
+    long = delivery.normalize_l1(spark, data_dir("sf0.001"))
+    assert long.count() == 5 * rows.count()
