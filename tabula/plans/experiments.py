@@ -22,7 +22,7 @@ from tabula import schemas as S
 from tabula.operators import cleaning, encoding, metrics, models
 from tabula.operators.split import keyed_split
 from tabula.functions.keyed import keyed_uniform
-from tabula.operators.tuning import SearchResult, holdout_search, pick_best
+from tabula.operators.tuning import SearchResult, holdout_search, pick_best, single_model_search
 from tabula.session import new_work_dir, read_table
 
 # Outer split: seed and weights of the keyed train/test split.
@@ -307,8 +307,7 @@ def tune_mlp(split: Split, layers=MLP_LAYERS, normalize: bool = True, categorica
     if MLP_SOLVER != "gd":
         # Under L-BFGS the step size is unused: every candidate is the same model,
         # so one fit on the hold-out split gives every candidate's metric.
-        first = holdout_search(split.train, split.key, HOLDOUT_SEED, MLP_HOLDOUT, list(grid[:1]), fit, holdout_auc, True, persist_input=False)
-        return SearchResult(list(grid), [first.metrics[0]] * len(grid), 0, first.model)
+        return single_model_search(split.train, split.key, list(grid), fit, holdout_auc, HOLDOUT_SEED, MLP_HOLDOUT)
     return holdout_search(
         split.train,
         split.key,
