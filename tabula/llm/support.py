@@ -33,7 +33,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def number_rows(
-    df: DataFrame, keys: list[str], order: list[str], out: str, rows_per_task: int = 200_000
+    df: DataFrame, keys: list[str], order: list[str], out: str, rows_per_task: int = 20_000
 ) -> DataFrame:
     """Add ``out``: gapless numbers from 0 within each value of ``keys``, null being a value.
 
