@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tabula.llm.support import ascii_lower
 
+#: Characters of each text that the splitters compare.
+SPLITTER_CHARS = 32
+
 #: What :func:`exact_duplicates` returns for ``documents`` with keep="largest", as SQL.
 EXACT_DUPLICATES_SQL = """
 WITH texts AS (
@@ -35,9 +38,9 @@ def exact_duplicates(
     are kept only if no row of the group has one; a repeated id is kept in
     every row that carries it. Other columns are ignored.
 
-    Splitters sampled by Spark range-partition the normalised texts, an
-    external sort places equal ones next to each other, and a window compares
-    neighbours in full. Texts with so many copies that one task could not hold
+    Splitters sampled by Spark range-partition the normalised texts by their
+    beginning and hash, an external sort places equal ones next to each other,
+    and a window compares neighbours in full. Texts with so many copies that one task could not hold
     them (over ``common_rows`` rows and ``common_share`` of the table) skip the
     sort: their copies are combined within each input partition first. There
     are at most 1/``common_share`` such texts, and since each fills its share of
@@ -54,10 +57,12 @@ def exact_duplicates(
 
     normal = ascii_lower(F.col("text")).alias("norm")
     rare_rows = rows.where(~F.col("h").isin(common)) if common else rows
-    equal = Window.partitionBy("norm")
+    # Splitters hold the beginning of a text and its hash, so they stay short and split texts that begin alike.
+    equal = Window.partitionBy("start", "h", "norm")
     found = (
-        rare_rows.select("id", normal)
-        .repartitionByRange("norm")
+        rare_rows.select("id", "h", normal)
+        .withColumn("start", F.substring("norm", 1, SPLITTER_CHARS))
+        .repartitionByRange("start", "h")
         .select("id", best("id").over(equal).alias("keep_id"), F.count("*").over(equal).alias("group_size"), "norm")
     )
     if common:
