@@ -82,7 +82,7 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     sample_rows: int = 12_000,
-    most_terms: int = 600,
+    most_terms: int = 200,
     least_documents: int = 6,
     factors: int = 4,
 ) -> ToxicityModel:
@@ -128,7 +128,7 @@ def fit_toxicity(
         return Vectors.sparse(max(len(terms), 1), {terms[t]: 1.0 for t in found if t in terms})
 
     rows = sample.select("label", vector("terms").alias("features")).persist()
-    machine = FMClassifier(factorSize=factors, maxIter=150, stepSize=0.05, regParam=1e-4, initStd=0.05, seed=7).fit(rows)
+    machine = FMClassifier(factorSize=factors, maxIter=150, stepSize=0.05, regParam=1e-3, initStd=0.01, seed=7).fit(rows)
     rows.unpersist()
     return ToxicityModel(terms, machine.intercept, machine.linear.toArray(), machine.factors.toArray())
 
