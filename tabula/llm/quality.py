@@ -63,7 +63,7 @@ def bag_scores(weights: list[np.ndarray], x: np.ndarray, words: np.ndarray, star
     counts = np.diff(np.append(starts, len(x)))
     owner = np.repeat(np.arange(len(starts)), counts)
     h = np.tanh(x @ encoder)
-    t, s = np.tanh(h @ tanh_gate), 1 / (1 + np.exp(-(h @ sigmoid_gate)))
+    t, s = np.tanh(h @ tanh_gate), 0.5 + 0.5 * np.tanh(h @ sigmoid_gate / 2)
     a = words * np.exp(np.clip((t * s) @ attention, -20, 20))
     a /= np.add.reduceat(a, starts)[owner]
     pooled = np.add.reduceat(a[:, None] * h, starts)
