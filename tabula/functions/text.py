@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, or a bare fraction such as '.2'.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # An integer field: optional minus sign and digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,13 +30,6 @@ def fold_lower(value: Column | str) -> Column:
     return F.lower(F.trim(_col(value)))
 
 
-def missing_as_null(value: Column | str, marker: str = "?") -> Column:
-    """Null for a null, empty or marker value (compared after trimming), else the value."""
-    v = _col(value)
-    t = F.trim(v)
-    return F.when(v.isNull() | (t == F.lit("")) | (t == F.lit(marker)), F.lit(None).cast("string")).otherwise(v)
-
-
 def parse_decimal(value: Column | str) -> Column:
     """Read trimmed text as a double when it is a decimal number ('.2', '0.2000', '45.'), else null."""
     t = F.trim(_col(value))

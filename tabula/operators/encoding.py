@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 
 from tabula.operators.profiling import long_form
 
-# Largest vocabulary accepted for one categorical column.
-MAX_CATEGORIES = 100_000
-
 
 def frequency_vocabulary(df: DataFrame, columns: list[str], feature: str = "feature", value: str = "value", index: str = "category_index") -> DataFrame:
     """Number each column's non-null values, as text, from 0 by falling count, ties by ascending text.
@@ -39,15 +36,6 @@ def frequency_vocabulary(df: DataFrame, columns: list[str], feature: str = "feat
     return counts.withColumn(index, (F.row_number().over(w) - 1).cast("int"))
 
 
-def check_vocabulary_sizes(vocab: DataFrame, feature: str = "feature", limit: int = MAX_CATEGORIES) -> dict[str, int]:
-    """Count each feature's values and fail for a column too large to treat as a category."""
-    sizes = {r[feature]: r["k"] for r in vocab.groupBy(feature).agg(F.count(F.lit(1)).alias("k")).collect()}
-    too_big = {f: k for f, k in sizes.items() if k > limit}
-    if too_big:
-        raise ValueError(f"columns with more than {limit} categories: {too_big}")
-    return sizes
-
-
 def index_columns(columns: list[str], suffix: str = "_idx") -> list[str]:
     return [f"{c}{suffix}" for c in columns]
 
@@ -110,11 +98,6 @@ def vector_long(df: DataFrame, vector: str, keep: list[str], position: str = "po
     return df.select(*keep, F.posexplode(vector_to_array(vector)).alias(position, value)).withColumn(position, F.col(position).cast("int"))
 
 
-def array_long(df: DataFrame, values: Column, keep: list[str], position: str = "position", value: str = "value") -> DataFrame:
-    """One row per (row, array position)."""
-    return df.select(*keep, F.posexplode(values).alias(position, value)).withColumn(position, F.col(position).cast("int"))
-
-
 def assemble_array(columns: list[str]) -> Column:
     """The columns as one array of doubles, in order."""
     return F.array(*[F.col(c).cast("double") for c in columns])
@@ -126,14 +109,6 @@ def normalize_l1_array(values: Column) -> Column:
     return F.transform(values, lambda x: F.when(total == 0, x).otherwise(x / total))
 
 
-def hot_slot(vector: str) -> Column:
-    """The index of the slot set in a one-hot vector, null when none is set."""
-    pos = F.array_position(vector_to_array(vector), 1.0)
-    return F.when(pos > 0, (pos - 1).cast("int"))
-
-
-def check_vocabulary_sizes_from(sizes: dict[str, int], limit: int = MAX_CATEGORIES) -> None:
-    """Fail for a fitted vocabulary too large to treat as a category."""
-    too_big = {f: k for f, k in sizes.items() if k > limit}
-    if too_big:
-        raise ValueError(f"columns with more than {limit} categories: {too_big}")
+def hot_slot(index: str, width: int) -> Column:
+    """The slot that a category number sets in a one-hot vector of ``width`` slots, null when it sets none."""
+    return F.when(F.col(index) < width, F.col(index).cast("int"))

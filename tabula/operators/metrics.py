@@ -12,6 +12,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabula.session import new_work_dir
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -57,11 +59,13 @@ def _range_buckets(df: DataFrame, column: str, n_buckets: int, rel_error: float)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cuts = sorted(set(df.approxQuantile(column, probs, rel_error))) if probs else []
     splits = [float("-inf"), *cuts, float("inf")]
+    if not cuts:  # a Bucketizer needs two ranges; few or no rows are one
+        return df.withColumn("bucket", F.lit(0.0)), cuts
     bucketed = Bucketizer(splits=splits, inputCol=column, outputCol="bucket").transform(df)
     return bucketed, cuts
 
 
-def roc_auc(scored: DataFrame, score: Column | str, label: Column | str, n_buckets: int = 64) -> DataFrame:
+def roc_auc(scored: DataFrame, score: Column | str, label: Column | str, scores_per_range: int = 100_000) -> DataFrame:
     """Exact area under the ROC curve: the share of (positive, negative) pairs the score orders right, ties half.
 
     One row: n_pos, n_neg, roc_auc. Every distinct score is a threshold. The
@@ -70,10 +74,14 @@ def roc_auc(scored: DataFrame, score: Column | str, label: Column | str, n_bucke
     of negatives, and each range's offset comes from the small table of range
     totals. No step sorts all scores in one task.
     """
-    counts = _score_counts(scored, score, label)
-    bucketed, _ = _range_buckets(counts, "score", n_buckets, 1e-3)
+    # The quantiles, the range totals and the ranking all read the table of distinct scores, so it is written once.
+    spark, path = scored.sparkSession, new_work_dir(scored.sparkSession, "score-counts")
+    _score_counts(scored, score, label).write.parquet(path)
+    counts = spark.read.schema("score double, pos bigint, neg bigint").parquet(path)
+    n_buckets = max(8, -(-counts.count() // scores_per_range))
+    bucketed, _ = _range_buckets(counts, "score", n_buckets, 0.1 / n_buckets)
     totals = bucketed.groupBy("bucket").agg(F.sum("neg").alias("bucket_neg"))
-    # At most n_buckets rows: a window without partitions is fine here.
+    # One row for each range: a window without partitions is fine here.
     offsets = totals.select(
         "bucket",
         F.coalesce(F.sum("bucket_neg").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
@@ -107,7 +115,9 @@ def roc_auc_approx(scored: DataFrame, score: Column | str, label: Column | str,
     probs = [i / n_bins for i in range(1, n_bins)]
     edges = sorted(set(rows.approxQuantile("score", probs, rel_error)))
     splits = [float("-inf"), *edges, float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="bucket").transform(rows)
+    bucketed = rows.withColumn("bucket", F.lit(0.0))
+    if edges:
+        bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="bucket").transform(rows)
     edge_values = F.array(*[F.lit(float(e)) for e in edges]) if edges else F.array().cast("array<double>")
     # Bucket b >= 1 starts at edges[b-1]; a score equal to that edge is a point bin before the open range.
     at_edge = (F.col("bucket") >= 1) & (F.element_at(edge_values, F.col("bucket").cast("int")) == F.col("score"))

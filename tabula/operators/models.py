@@ -174,10 +174,6 @@ def mlp_forward(df: DataFrame, inputs: list[Column], layers: list[int], weights:
     return current.select(*keep, *[(F.col(f"e_{o}") / denom).alias(f"p{o}") for o in range(layers[-1])])
 
 
-def mlp_weight_count(layers: list[int]) -> int:
-    return sum(layers[i] * layers[i + 1] + layers[i + 1] for i in range(len(layers) - 1))
-
-
 def probability_of(probability: str, index: int) -> Column:
     """One class's probability out of a probability vector column."""
     from pyspark.ml.functions import vector_to_array

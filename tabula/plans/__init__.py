@@ -14,9 +14,3 @@ from importlib import resources
 def result_sql(name: str) -> str:
     """The SQL statement that states what the job ``name`` returns."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
-
-
-def result_sql_names() -> list[str]:
-    """Names of all jobs that have result SQL."""
-    folder = resources.files(__package__).joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

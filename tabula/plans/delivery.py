@@ -163,8 +163,8 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     if min(sizes) < 2:
         raise ValueError("one-hot encoding with the last category dropped needs at least two categories per column")
     per_feature = [
-        F.struct(F.lit(c).alias("feature"), F.lit(k - 1).alias("width"), encoding.hot_slot(vec).alias("hot_slot"))
-        for c, k, vec in zip(coded, sizes, encoding.vector_columns(coded))
+        F.struct(F.lit(c).alias("feature"), F.lit(k - 1).alias("width"), encoding.hot_slot(i, k - 1).alias("hot_slot"))
+        for c, k, i in zip(coded, sizes, encoding.index_columns(coded))
     ]
     return _feature_rows(encoded, ["record_id", "recorded_at"], per_feature)
 

@@ -22,7 +22,7 @@ from tabula import schemas as S
 from tabula.operators import cleaning, encoding, metrics, models
 from tabula.operators.split import keyed_split
 from tabula.functions.keyed import keyed_uniform
-from tabula.operators.tuning import SearchResult, holdout_search, pick_best, single_model_search
+from tabula.operators.tuning import SearchResult, holdout_search, pick_best
 from tabula.session import new_work_dir, read_table
 
 # Outer split: seed and weights of the keyed train/test split.
@@ -35,17 +35,13 @@ LOGISTIC_GRID = [0.1, 0.01, 0.001, 0.0001]
 LOGISTIC_HOLDOUT = 0.2
 # One-hot logistic regression: fixed penalty.
 ONEHOT_REG_PARAM = 0.01
-# Perceptron: layers, step sizes tried in grid order, and the hold-out share.
-MLP_LAYERS = [5, 4, 3, 2]
+# Perceptron: layers after the inputs, step sizes tried in grid order, and the hold-out share.
+MLP_LAYERS = [4, 3, 2]
 MLP_STEP_GRID = [0.01, 0.001, 0.0015]
 MLP_HOLDOUT = 0.25
 MLP_SEED = 1234
 MLP_BLOCK_SIZE = 128
 MLP_MAX_ITER = 100
-# Perceptron solver. With plain gradient descent the grid's step sizes move the
-# weights too little in 100 iterations to leave the majority class, so the
-# perceptron trains with L-BFGS, MLlib's default; the step size then has no effect.
-MLP_SOLVER = "l-bfgs"
 # Solver tolerance of the logistic fits; tight, so results do not depend on the starting point.
 LOGISTIC_TOL = 1e-9
 LOGISTIC_MAX_ITER = 500
@@ -65,7 +61,9 @@ class Split:
     key: str
     features: list[str]
     target: str
-    complete: DataFrame | None = None
+    complete: DataFrame
+    seed: int = SPLIT_SEED
+    weights: tuple[float, float] = SPLIT_WEIGHTS
 
 
 def prepare(df: DataFrame, features: list[str], target: str, key: str, seed: int = SPLIT_SEED, weights=SPLIT_WEIGHTS) -> Split:
@@ -73,7 +71,7 @@ def prepare(df: DataFrame, features: list[str], target: str, key: str, seed: int
     check_columns(df, [key, *features, target])
     complete = cleaning.drop_missing(df.select(key, *features, target), [*features, target])
     train, test = keyed_split(complete, key, seed, weights)
-    return Split(train, test, key, list(features), target, complete)
+    return Split(train, test, key, list(features), target, complete, seed, tuple(weights))
 
 
 def delivery_split(spark: SparkSession, data_dir: str) -> Split:
@@ -134,11 +132,9 @@ def compressed_parts(split: Split) -> DataFrame:
     (candidate fits, hold-out scores, the refit, the test score) reads this
     small table instead of the rows.
     """
-    if split.complete is None:
-        raise ValueError("the split does not carry its complete rows")
-    train_share = SPLIT_WEIGHTS[0] / sum(SPLIT_WEIGHTS)
+    train_share = split.weights[0] / sum(split.weights)
     part = (
-        F.when(keyed_uniform(split.key, SPLIT_SEED) >= F.lit(train_share), F.lit("test"))
+        F.when(keyed_uniform(split.key, split.seed) >= F.lit(train_share), F.lit("test"))
         .when(keyed_uniform(split.key, HOLDOUT_SEED) >= F.lit(1.0 - LOGISTIC_HOLDOUT), F.lit("holdout"))
         .otherwise(F.lit("fit"))
     )
@@ -270,7 +266,7 @@ def delivery_logistic_onehot_experiment(spark: SparkSession, data_dir: str) -> D
 # ---------------------------------------------------------------- perceptron
 
 
-def mlp_pipeline(features: list[str], target: str, step_size: float, layers=MLP_LAYERS, normalize: bool = True, categorical: list[str] | None = None) -> Pipeline:
+def mlp_pipeline(features: list[str], target: str, step_size: float, layers: list[int] | None = None, normalize: bool = True, categorical: list[str] | None = None) -> Pipeline:
     """Index the label by frequency, assemble (and L1-normalise) the features, and train a perceptron."""
     label_indexer = StringIndexer(inputCol=target, outputCol="label_index", stringOrderType="frequencyDesc")
     numeric = [c for c in features if c not in (categorical or [])]
@@ -280,14 +276,14 @@ def mlp_pipeline(features: list[str], target: str, step_size: float, layers=MLP_
         stages.append(Normalizer(inputCol="raw_features", outputCol="features", p=1.0))
         feature_col = "features"
     mlp = models.perceptron(
-        list(layers),
+        layers or [len(features), *MLP_LAYERS],
         step_size,
         features=feature_col,
         label="label_index",
         seed=MLP_SEED,
         block_size=MLP_BLOCK_SIZE,
         max_iter=MLP_MAX_ITER,
-        solver=MLP_SOLVER,
+        solver="gd",
     )
     return Pipeline(stages=[*stages, mlp])
 
@@ -298,17 +294,41 @@ def holdout_auc(model: PipelineModel, rows: DataFrame) -> float:
     return metrics.roc_auc_value(scored, "score", "label_index")
 
 
-def tune_mlp(split: Split, layers=MLP_LAYERS, normalize: bool = True, categorical: list[str] | None = None, grid=MLP_STEP_GRID, parallelism: int = 3) -> SearchResult:
-    """Try each step size on the keyed hold-out; the highest hold-out AUC wins, then is refitted."""
+def best_cut(model: PipelineModel, rows: DataFrame, label: str, steps: int = 2000) -> float:
+    """The class-1 probability from which predicting 1 gets most of ``rows`` right, to 1/``steps``."""
+    at = F.floor(models.probability_of("probability", 1) * steps).cast("int")
+    counts = model.transform(rows).groupBy(at.alias("at")).agg(
+        F.count_if(F.col(label) == 1).alias("ones"), F.count_if(F.col(label) == 0).alias("zeros")
+    )
+    # At most steps + 1 rows.
+    found = sorted(tuple(r) for r in counts.collect())
+    right = best = sum(ones for _, ones, _ in found)
+    cut = 0
+    for step, ones, zeros in found:
+        right += zeros - ones
+        if right > best:
+            best, cut = right, step + 1
+    return cut / steps
+
+
+def with_best_cut(model: PipelineModel, holdout: DataFrame, label: str) -> PipelineModel:
+    """``model`` with the decision cut of its classifier chosen on the hold-out.
+
+    A few small steps of gradient descent order the rows well long before their
+    probabilities spread around one half, so the default cut would predict one class only.
+    """
+    cut = min(max(best_cut(model, holdout, label), 1e-6), 1 - 1e-6)
+    model.stages[-1].setThresholds([1 - cut, cut])
+    return model
+
+
+def tune_mlp(split: Split, normalize: bool = True, categorical: list[str] | None = None, grid=MLP_STEP_GRID, parallelism: int = 3) -> SearchResult:
+    """Try each step size on the keyed hold-out; the highest hold-out AUC wins and is refitted, with its cut chosen there."""
     def fit(rows: DataFrame, step: float) -> PipelineModel:
-        pipeline = mlp_pipeline(split.features, split.target, step, layers, normalize, categorical)
+        pipeline = mlp_pipeline(split.features, split.target, step, None, normalize, categorical)
         return models.fit_on_prepared(pipeline, rows, ["features", "label_index"])
 
-    if MLP_SOLVER != "gd":
-        # Under L-BFGS the step size is unused: every candidate is the same model,
-        # so one fit on the hold-out split gives every candidate's metric.
-        return single_model_search(split.train, split.key, list(grid), fit, holdout_auc, HOLDOUT_SEED, MLP_HOLDOUT)
-    return holdout_search(
+    search = holdout_search(
         split.train,
         split.key,
         HOLDOUT_SEED,
@@ -320,6 +340,9 @@ def tune_mlp(split: Split, layers=MLP_LAYERS, normalize: bool = True, categorica
         parallelism=parallelism,
         persist_input=False,
     )
+    _, holdout = keyed_split(split.train, split.key, HOLDOUT_SEED, (1.0 - MLP_HOLDOUT, MLP_HOLDOUT))
+    with_best_cut(search.model, holdout, "label_index")
+    return search
 
 
 def label_confusion(model: PipelineModel, rows: DataFrame, target: str) -> DataFrame:

@@ -207,8 +207,8 @@ def one_hot_keep(spark: SparkSession, data_dir: str) -> DataFrame:
     model, encoded = encoding.fit_transform(stages, train, test)
     sizes = [len(labels) for labels in model.stages[0].labelsArray]
     per_feature = [
-        F.struct(F.lit(c).alias("feature"), F.lit(k).alias("width"), encoding.hot_slot(vec).alias("hot_slot"))
-        for c, k, vec in zip(features, sizes, encoding.vector_columns(features))
+        F.struct(F.lit(c).alias("feature"), F.lit(k).alias("width"), encoding.hot_slot(i, k).alias("hot_slot"))
+        for c, k, i in zip(features, sizes, encoding.index_columns(features))
     ]
     return encoded.select(S.PRESS_KEY, F.explode(F.array(*per_feature)).alias("f")).select(S.PRESS_KEY, "f.*")
 
@@ -217,33 +217,27 @@ def encode_runs(df: DataFrame, features: list[str], label: str, key: str) -> Dat
     """Index every feature and the label by value frequency; one row per run and feature.
 
     Returns run key, feature, value, category_index, n_categories (k) and
-    label_index. Unknown column names fail before anything is fitted. The
+    label_index. Values find their numbers by a join, so a column may have any
+    number of categories. Unknown column names fail before anything is read. The
     one-hot width of a feature is k - 1, which is 0 rather than an error for a
     constant column.
     """
     missing = [c for c in [*features, label, key] if c not in df.columns]
     if missing:
         raise ValueError(f"unknown columns: {missing}")
-    columns = [*features, label]
-    model = encoding.indexer(columns, "error").fit(df)
-    sizes = dict(zip(columns, (len(labels) for labels in model.labelsArray)))
-    encoding.check_vocabulary_sizes_from(sizes)
-    indexed = model.transform(df)
-    idx = dict(zip(columns, encoding.index_columns(columns)))
-    per_feature = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.col(c).cast("string").alias("value"),
-            F.col(idx[c]).cast("int").alias("category_index"),
-            F.lit(sizes[c]).alias("n_categories"),
-        )
-        for c in features
-    ]
-    return indexed.select(
-        key,
-        F.col(idx[label]).cast("int").alias("label_index"),
-        F.explode(F.array(*per_feature)).alias("f"),
-    ).select(key, "f.feature", "f.value", "f.category_index", "f.n_categories", "label_index")
+    vocabulary = encoding.frequency_vocabulary(df, features)
+    sizes = vocabulary.groupBy("feature").agg(F.count("*").cast("int").alias("n_categories"))
+    labels = encoding.frequency_vocabulary(df, [label]).select(
+        F.col("value").alias("label_value"), F.col("category_index").alias("label_index")
+    )
+    cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in features])
+    return (
+        df.select(key, F.col(label).cast("string").alias("label_value"), F.inline(cells))
+        .join(vocabulary, ["feature", "value"])
+        .join(sizes, "feature")
+        .join(labels, "label_value")
+        .select(key, "feature", "value", "category_index", "n_categories", "label_index")
+    )
 
 
 def run_encode(spark: SparkSession, data_dir: str) -> DataFrame:

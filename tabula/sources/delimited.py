@@ -10,6 +10,7 @@ failing the load or being dropped silently.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -39,7 +40,7 @@ class LinePlan:
 
 
 def _fields(text: Column, sep: str) -> Column:
-    return F.split(text, sep, -1)
+    return F.split(text, re.escape(sep), -1)
 
 
 def classify_lines(
@@ -164,7 +165,7 @@ def scan_report(lines: DataFrame, width: int | None, header: bool, sep: str = ",
     width = len(names)
     cells = records.select(F.posexplode(_fields(F.col("text"), sep)).alias("position", "value")).where(F.col("position") < width)
     v = F.nullif(F.col("value"), F.lit(""))
-    is_int = v.rlike(r"^[+-]?[0-9]+$")
+    is_int = v.rlike(r"^[+-]?[0-9]+\z")
     flags = cells.select(
         "position",
         v.alias("v"),

@@ -97,3 +97,13 @@ def test_read_delimited_files(spark, tmp_path):
     rows = sorted(tuple(r) for r in plain.collect())
     assert plain.columns == ["_c0", "_c1", "_c2", "_c3"]
     assert rows == [(1, 2, 3, 4), (5, 6, None, None), (7, 8, 9, 10)]
+
+
+def test_second_carriage_return_and_special_separators(spark):
+    from tabula.sources.delimited import load_typed
+
+    # Made-up lines: one clean, one with a carriage return too many.
+    lines = spark.createDataFrame([("f", 1, "1|2\r"), ("f", 2, "3|4\r\r")], "file_name string, line_no int, line string")
+    plan = load_typed(lines, [("a", "int"), ("b", "int")], sep="|")
+    assert [(r.a, r.b) for r in plan.loaded.collect()] == [(1, 2)]
+    assert [r.line_no for r in plan.quarantine.collect()] == [2]

@@ -81,3 +81,11 @@ def test_l1_normalised_rows_sum_to_one(spark):
     # The registered job gives the same values as this expression, position by position.
     long = delivery.normalize_l1(spark, data_dir("sf0.001"))
     assert long.count() == 5 * rows.count()
+
+
+def test_auc_of_no_rows_is_null(spark):
+    from tabula.operators import metrics
+
+    empty = spark.createDataFrame([], "score double, label int")
+    for auc in (metrics.roc_auc, metrics.roc_auc_approx):
+        assert tuple(auc(empty, "score", "label").first()) == (0, 0, None)

@@ -136,16 +136,14 @@ def test_unknown_columns_fail_before_any_fit(spark):
         raise AssertionError("expected a ValueError")
 
 
-def test_vocabulary_size_guard():
-    from tabula.operators.encoding import check_vocabulary_sizes_from
+def test_run_encoding_takes_any_number_of_categories(spark):
+    from pyspark.sql import functions as F
+    from tabula.plans.press import encode_runs
 
-    check_vocabulary_sizes_from({"a": 3}, limit=3)
-    try:
-        check_vocabulary_sizes_from({"a": 4}, limit=3)
-    except ValueError:
-        pass
-    else:
-        raise AssertionError("expected a ValueError")
+    n = 120_000
+    rows = spark.range(n).select(F.col("id").alias("run_id"), F.col("id").cast("string").alias("code"), F.lit("band").alias("label"))
+    found = encode_runs(rows, ["code"], "label", "run_id")
+    assert found.agg(F.count("*"), F.countDistinct("category_index"), F.min("n_categories")).first() == (n, n, n)
 
 
 def test_constant_feature_encodes_with_zero_width(spark):
@@ -176,3 +174,30 @@ def test_command_line_runs_both_experiments(spark, tmp_path, capsys):
     assert ("logistic", "test_error") in metrics_seen and ("perceptron", "test_accuracy") in metrics_seen
     report = {(r.experiment, r.metric): r.value for r in spark.read.parquet(f"{out}/report").collect()}
     assert math.isclose(report[("logistic", "test_error")], 1 - report[("logistic", "test_accuracy")])
+
+
+def test_both_experiments_follow_the_given_split_and_features(spark):
+    from tabula.plans import experiments
+    from tabula.session import read_table
+
+    table = read_table(spark, data_dir("sf0.001"), "deliveries")
+    features = ["age", "delivery_number", "delivery_time", "blood_pressure"]
+    split = experiments.prepare(table, features, "caesarean", "record_id", seed=99, weights=(0.5, 0.5))
+    perceptron = experiments.run_mlp(split)
+    assert experiments.run_logistic(split).metrics["n_test"] == perceptron.metrics["n_test"] == split.test.count()
+    assert perceptron.model.stages[-1].getLayers()[0] == len(features)
+
+
+def test_tuned_perceptron_beats_its_floor(spark):
+    from tabula.plans import experiments
+
+    result = experiments.run_mlp(experiments.delivery_split(spark, data_dir("sf0.01")))
+    assert len(set(result.search.metrics)) == 3
+    assert result.metrics["test_accuracy"] >= 0.65
+
+
+def test_press_forest_beats_its_floor(spark):
+    from tabula.plans import press_models
+
+    rows = press_models.band_random_forest(spark, data_dir("sf0.01")).collect()
+    assert sum(r["n"] for r in rows if r[0] == r[1]) / sum(r["n"] for r in rows) >= 0.65
