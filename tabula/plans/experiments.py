@@ -283,7 +283,7 @@ def mlp_pipeline(features: list[str], target: str, step_size: float, layers: lis
         seed=MLP_SEED,
         block_size=MLP_BLOCK_SIZE,
         max_iter=MLP_MAX_ITER,
-        solver="gd",
+        solver="l-bfgs",
     )
     return Pipeline(stages=[*stages, mlp])
 
@@ -294,41 +294,13 @@ def holdout_auc(model: PipelineModel, rows: DataFrame) -> float:
     return metrics.roc_auc_value(scored, "score", "label_index")
 
 
-def best_cut(model: PipelineModel, rows: DataFrame, label: str, steps: int = 2000) -> float:
-    """The class-1 probability from which predicting 1 gets most of ``rows`` right, to 1/``steps``."""
-    at = F.floor(models.probability_of("probability", 1) * steps).cast("int")
-    counts = model.transform(rows).groupBy(at.alias("at")).agg(
-        F.count_if(F.col(label) == 1).alias("ones"), F.count_if(F.col(label) == 0).alias("zeros")
-    )
-    # At most steps + 1 rows.
-    found = sorted(tuple(r) for r in counts.collect())
-    right = best = sum(ones for _, ones, _ in found)
-    cut = 0
-    for step, ones, zeros in found:
-        right += zeros - ones
-        if right > best:
-            best, cut = right, step + 1
-    return cut / steps
-
-
-def with_best_cut(model: PipelineModel, holdout: DataFrame, label: str) -> PipelineModel:
-    """``model`` with the decision cut of its classifier chosen on the hold-out.
-
-    A few small steps of gradient descent order the rows well long before their
-    probabilities spread around one half, so the default cut would predict one class only.
-    """
-    cut = min(max(best_cut(model, holdout, label), 1e-6), 1 - 1e-6)
-    model.stages[-1].setThresholds([1 - cut, cut])
-    return model
-
-
 def tune_mlp(split: Split, normalize: bool = True, categorical: list[str] | None = None, grid=MLP_STEP_GRID, parallelism: int = 3) -> SearchResult:
-    """Try each step size on the keyed hold-out; the highest hold-out AUC wins and is refitted, with its cut chosen there."""
+    """Try each step size on the keyed hold-out; the highest hold-out AUC wins (earliest on ties) and is refitted."""
     def fit(rows: DataFrame, step: float) -> PipelineModel:
         pipeline = mlp_pipeline(split.features, split.target, step, None, normalize, categorical)
         return models.fit_on_prepared(pipeline, rows, ["features", "label_index"])
 
-    search = holdout_search(
+    return holdout_search(
         split.train,
         split.key,
         HOLDOUT_SEED,
@@ -340,9 +312,6 @@ def tune_mlp(split: Split, normalize: bool = True, categorical: list[str] | None
         parallelism=parallelism,
         persist_input=False,
     )
-    _, holdout = keyed_split(split.train, split.key, HOLDOUT_SEED, (1.0 - MLP_HOLDOUT, MLP_HOLDOUT))
-    with_best_cut(search.model, holdout, "label_index")
-    return search
 
 
 def label_confusion(model: PipelineModel, rows: DataFrame, target: str) -> DataFrame:

@@ -27,7 +27,7 @@ def test_exact_auc_matches_pair_count_with_ties(spark):
     # Made-up scores on a coarse grid, so many ties.
     rows = [(float(rng.randint(0, 12)), rng.randint(0, 1)) for _ in range(400)]
     df = spark.createDataFrame(rows, "score double, label int")
-    got = metrics.roc_auc(df, "score", "label", n_buckets=5).first()
+    got = metrics.roc_auc(df, "score", "label", scores_per_range=3).first()
     assert got.n_pos == sum(y for _, y in rows)
     assert math.isclose(got.roc_auc, brute_auc(rows), rel_tol=1e-12)
 

@@ -192,7 +192,7 @@ def test_tuned_perceptron_beats_its_floor(spark):
     from tabula.plans import experiments
 
     result = experiments.run_mlp(experiments.delivery_split(spark, data_dir("sf0.01")))
-    assert len(set(result.search.metrics)) == 3
+    assert len(result.search.metrics) == 3 and all(m > 0.65 for m in result.search.metrics)
     assert result.metrics["test_accuracy"] >= 0.65
 
 
