@@ -17,6 +17,7 @@ TABLES = [
     "delivery_export_lines",
     "press_runs",
     "press_export_lines",
+    "documents",
 ]
 
 
