@@ -308,3 +308,22 @@ def record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("recorded_at").alias("last_recorded_at"),
         (F.countDistinct(S.DELIVERY_TARGET) > 1).alias("label_changed"),
     )
+
+
+def correction_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clinic and measured column: comparisons of consecutive record versions, how many changed the column, and the rate.
+
+    Copies of a version count once. A comparison belongs to the clinic of the
+    later version; null against a value is a change, null against null is not.
+    """
+    measured = [*S.DELIVERY_FEATURES, S.DELIVERY_TARGET]
+    in_time = Window.partitionBy(S.DELIVERY_KEY).orderBy("recorded_at")
+    versions = deliveries(spark, data_dir).dropDuplicates([S.DELIVERY_KEY, "recorded_at"])
+    before = F.lag(F.struct(*measured)).over(in_time)
+    compared = versions.withColumn("before", before).where(F.col("before").isNotNull())
+    changed = [F.count_if(~F.col(c).eqNullSafe(F.col(f"before.{c}"))).alias(c) for c in measured]
+    totals = compared.groupBy("clinic_id").agg(F.count("*").alias("n_comparisons"), *changed)
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("n_changed")) for c in measured])
+    return totals.select("clinic_id", "n_comparisons", F.inline(cells)).select(
+        "clinic_id", "column", "n_comparisons", "n_changed", (F.col("n_changed") / F.col("n_comparisons")).alias("change_rate")
+    )

@@ -31,6 +31,7 @@ JOBS = {
     "delivery_roc_auc": delivery.roc_auc,
     "intake_arrival_delay": delivery.intake_arrival_delay,
     "delivery_record_versions": delivery.record_versions,
+    "delivery_correction_columns": delivery.correction_columns,
 }
 
 
