@@ -33,8 +33,8 @@ def connected_components(links: DataFrame, purpose: str) -> DataFrame:
     ``links`` has columns a and b. Alternating large-star and small-star steps
     turn every component into a star around its smallest node, in a number of
     rounds that grows with the logarithm of the component, not its length.
-    Each round is written to the shared folder. Links with a null end are
-    ignored and so is their direction.
+    Each round is written to the shared folder. A link's direction does not
+    matter, and links with a null end are ignored.
     """
     stars = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
     stars = materialize(stars, purpose)
