@@ -16,8 +16,12 @@ def collapse_copies(df: DataFrame, columns: list[str], key: str, count_name: str
     return df.groupBy(*columns).agg(F.min(key).alias(key), F.count(F.lit(1)).alias(count_name)).select(key, count_name, *columns)
 
 
-def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
-    """For each key, the row with the greatest ``version``; rows tied on (key, version) must be copies."""
-    others = [c for c in df.columns if c != key]
-    newest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version))
-    return df.groupBy(key).agg(newest.alias("row")).select(key, *[F.col(f"row.{c}").alias(c) for c in others])
+def latest_per_key(df: DataFrame, keys: str | list[str], version: str) -> DataFrame:
+    """For each key, the row with the greatest ``version``; rows tied on (keys, version) must be copies.
+
+    Each column has an aggregate of its own: numbers and times then fit a hash
+    aggregation, where one aggregate over whole rows would have to sort them.
+    """
+    keys = [keys] if isinstance(keys, str) else keys
+    newest = [(F.max(c) if c == version else F.max_by(c, version)).alias(c) for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*newest).select(*df.columns)

@@ -1,15 +1,13 @@
 """A curated delivery table holding the newest version of each record, maintained by merging batches.
 
 Merging is "union the batch with the current table, keep the newest row per
-record_id". That operation is associative, commutative and idempotent, so
-batches may arrive in any order and replaying one changes nothing. Each merge
-is one aggregation by record_id with map-side partial aggregation, and writes
-a new version of the table, which also cuts the lineage between merges.
+key". That operation is associative, commutative and idempotent, so batches
+may arrive in any order and replaying one changes nothing.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,48 +15,83 @@ from pyspark.sql import functions as F
 from tabula import schemas as S
 from tabula.operators.dedupe import latest_per_key
 from tabula.session import new_work_dir, read_table
+from tabula.streaming.common import latest_snapshot, schema_of, write_batch
 
-
-def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, version: str) -> DataFrame:
-    """The newest row per key over the current table and a new batch."""
-    rows = batch if current is None else current.unionByName(batch)
-    return latest_per_key(rows, key, version)
+BUCKET = "key_bucket"
+CATALOGUE_SCHEMA = schema_of("bucket int, buckets int, merges int, folder string")
+#: Rows that one bucket of the delivery table is meant to hold.
+ROWS_PER_BUCKET = 2_000_000
 
 
 class LatestTable:
-    """A table keyed by ``key`` that keeps the row with the greatest ``version``; each merge writes a new version folder."""
-
-    def __init__(self, spark: SparkSession, root: str, key: str, version: str):
-        self.spark, self.root, self.key, self.version = spark, root, key, version
-        self.generation = 0
+    """A table keyed by ``key`` that keeps the row with the greatest ``version``.
+
+    Rows lie in ``buckets`` folders by a hash of their key. A merge reads and
+    rewrites only the buckets that its batch touches, each into a new folder,
+    and then writes a catalogue that names every bucket's current folder. A
+    merge that fails before that leaves the table as it was. Opening ``root``
+    again continues the table, with the number of buckets it was made with.
+    One writer at a time may merge.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, version: str, buckets: int = 64):
+        self.spark, self.root, self.key, self.version = spark, root.rstrip("/"), key, version
+        listed = latest_snapshot(spark, f"{self.root}/catalogue", CATALOGUE_SCHEMA).collect()
+        self.buckets = listed[0].buckets if listed else buckets
+        self.merges = listed[0].merges if listed else 0
+        self.folders = {r.bucket: r.folder for r in listed}
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int").alias(BUCKET)
+
+    def _read(self, buckets: set[int]) -> DataFrame | None:
+        paths = [f"{self.root}/{self.folders[b]}/{BUCKET}={b}" for b in sorted(buckets & self.folders.keys())]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def current(self) -> DataFrame | None:
-        if self.generation == 0:
-            return None
-        return self.spark.read.parquet(os.path.join(self.root, f"v{self.generation:06d}"))
-
-    def merge(self, batch: DataFrame) -> DataFrame:
-        merged = merge_latest(self.current(), batch, self.key, self.version)
-        self.generation += 1
-        merged.write.mode("errorifexists").parquet(os.path.join(self.root, f"v{self.generation:06d}"))
+        """The table after the last merge; None before the first."""
+        return self._read(set(self.folders))
+
+    def merge(self, batch: DataFrame) -> DataFrame | None:
+        """Merge a batch with the table's columns and return the table."""
+        touched = {r[0] for r in batch.select(self._bucket()).distinct().collect()}
+        if not touched:
+            return self.current()
+        # Versions of a key that fills the batch are combined inside each task before the rows move to their buckets.
+        rows = latest_per_key(batch, self.key, self.version)
+        stored = self._read(touched)
+        if stored is not None:
+            rows = rows.unionByName(stored)
+        rows = rows.select("*", self._bucket()).repartition(BUCKET)
+        if stored is not None:
+            rows = latest_per_key(rows, [BUCKET, self.key], self.version)
+        folder = f"rows-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(BUCKET).parquet(f"{self.root}/{folder}")
+
+        self.folders |= dict.fromkeys(touched, folder)
+        self.merges += 1
+        listed = [(b, self.buckets, self.merges, f) for b, f in self.folders.items()]
+        write_batch(self.spark.createDataFrame(listed, CATALOGUE_SCHEMA).coalesce(1), f"{self.root}/catalogue", self.merges)
         return self.current()
 
 
-def batch_labels(df: DataFrame, batch: Column) -> list:
-    """The distinct batch labels, in order (one per day, quarter, ... of the data; few by construction)."""
-    return [r[0] for r in df.select(batch.alias("b")).distinct().orderBy("b").collect()]
-
-
 def delivery_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest version of each delivery record, built by merging yearly batches of recorded_at, then replaying one."""
     table = read_table(spark, data_dir, "deliveries")
-    batch = F.year(F.col("recorded_at"))
-    curated = LatestTable(spark, new_work_dir(spark, "delivery-latest"), S.DELIVERY_KEY, "recorded_at")
-    labels = batch_labels(table, batch)
-    for label in labels:
-        curated.merge(table.where(batch == F.lit(label)))
-    if labels:
+    buckets = max(8, -(-table.count() // ROWS_PER_BUCKET))
+    curated = LatestTable(spark, new_work_dir(spark, "delivery-latest"), S.DELIVERY_KEY, "recorded_at", buckets)
+    first, last = table.agg(F.min(F.year("recorded_at")), F.max(F.year("recorded_at"))).first()
+    years = range(first, last + 1) if first else []
+
+    def recorded_in(year: int) -> DataFrame:
+        # Compared as times, so that the scan skips files of other years.
+        start, end = (F.lit(f"{y}-01-01").cast(table.schema["recorded_at"].dataType) for y in (year, year + 1))
+        return table.where((F.col("recorded_at") >= start) & (F.col("recorded_at") < end))
+
+    for year in years:
+        curated.merge(recorded_in(year))
+    for year in years[:1]:
         # Replaying a batch must leave the table as it is.
-        curated.merge(table.where(batch == F.lit(labels[len(labels) // 2])))
+        curated.merge(recorded_in(year))
     result = curated.current()
     return result if result is not None else spark.createDataFrame([], table.schema)

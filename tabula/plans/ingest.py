@@ -2,8 +2,8 @@
 
 The export tables hold one row per text line (file_name, line_no, line), as
 ``tabula.sources.lines.read_text_lines`` reads them from storage. A load
-writes the loaded rows and the quarantined lines under a fresh folder in the
-shared working folder and reports its line counts.
+parses every line once and writes it, loaded or quarantined, under a fresh
+folder in the shared working folder, with its line counts beside it.
 """
 
 from __future__ import annotations
@@ -26,10 +26,11 @@ def press_export_plan(lines: DataFrame) -> delimited.LinePlan:
 
 
 def load_exports(spark: SparkSession, plan: delimited.LinePlan, purpose: str) -> tuple[DataFrame, DataFrame, dict[str, int]]:
-    """Write a load and read its two tables back: (loaded, quarantine, line counts)."""
+    """Write a load and read its parts back: (loaded, quarantine, line counts)."""
     out = new_work_dir(spark, purpose)
-    counts = delimited.write_load(plan, out)
-    return spark.read.parquet(f"{out}/loaded"), spark.read.parquet(f"{out}/quarantine"), counts
+    written = delimited.write_load(plan, out)
+    counts = spark.read.parquet(f"{out}/counts").first().asDict()
+    return delimited.loaded_rows(written), delimited.quarantined_lines(written), counts
 
 
 def delivery_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

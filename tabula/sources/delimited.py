@@ -11,11 +11,10 @@ failing the load or being dropped silently.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabula.functions.text import DECIMAL_PATTERN, parse_integer, strip_cr
@@ -25,19 +24,47 @@ INTEGER_TYPES = ("int", "bigint")
 
 @dataclass
 class LinePlan:
-    """Classified lines and how to turn them into loaded rows and quarantined lines."""
+    """Classified lines and the values that a loaded line gives."""
 
     classified: DataFrame
-    project: Callable[[DataFrame], DataFrame]
+    values: list[Column]
 
     @property
     def loaded(self) -> DataFrame:
-        return self.project(self.classified.where(F.col("status") == "loaded"))
+        return self.classified.where(F.col("status") == "loaded").select("file_name", "line_no", *self.values)
 
     @property
     def quarantine(self) -> DataFrame:
         return self.classified.where(F.col("status") == "quarantined").select("file_name", "line_no", "text", "n_fields")
 
+    @property
+    def outcome(self) -> DataFrame:
+        """Every line once, with line_status, its values, and text and field count if it is quarantined.
+
+        Written partitioned by line_status, it holds a whole load after one
+        pass; ``loaded_rows`` and ``quarantined_lines`` each read their part.
+        """
+        rejected = F.col("status") == "quarantined"
+        return self.classified.select(
+            "file_name",
+            "line_no",
+            *self.values,
+            F.when(rejected, F.col("text")).alias("line_text"),
+            F.when(rejected, F.col("n_fields")).alias("line_fields"),
+            F.col("status").alias("line_status"),
+        )
+
+
+def loaded_rows(outcome: DataFrame) -> DataFrame:
+    """The loaded rows of a written ``LinePlan.outcome``."""
+    return outcome.where(F.col("line_status") == "loaded").drop("line_text", "line_fields", "line_status")
+
+
+def quarantined_lines(outcome: DataFrame) -> DataFrame:
+    """The quarantined lines of a written ``LinePlan.outcome``: file, line number, text and number of fields."""
+    rejected = outcome.where(F.col("line_status") == "quarantined")
+    return rejected.select("file_name", "line_no", F.col("line_text").alias("text"), F.col("line_fields").alias("n_fields"))
+
 
 def _fields(text: Column, sep: str) -> Column:
     return F.split(text, re.escape(sep), -1)
@@ -69,15 +96,6 @@ def classify_lines(
     return staged.withColumn("status", status)
 
 
-def _count_aggs() -> list[Column]:
-    return [
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(F.col("status") == "loaded").alias("lines_loaded"),
-        F.count_if(F.col("status").isin("blank", "header")).alias("lines_skipped"),
-        F.count_if(F.col("status") == "quarantined").alias("lines_quarantined"),
-    ]
-
-
 def load_typed(lines: DataFrame, fields: list[tuple[str, str]], header: str | None = None, sep: str = ",") -> LinePlan:
     """Load lines under a declared schema of integer fields; no type inference.
 
@@ -95,73 +113,62 @@ def load_typed(lines: DataFrame, fields: list[tuple[str, str]], header: str | No
     )
     checks = [(F.trim(r) == F.lit("")) | F.col(f"_v{i}").isNotNull() for i, r in enumerate(raw)]
     classified = classify_lines(parsed.drop("fields"), len(fields), header, sep, checks)
-
-    def project(rows: DataFrame) -> DataFrame:
-        return rows.select("file_name", "line_no", *[F.col(f"_v{i}").alias(n) for i, (n, _) in enumerate(fields)])
-
-    return LinePlan(classified, project)
+    return LinePlan(classified, [F.col(f"_v{i}").alias(n) for i, (n, _) in enumerate(fields)])
 
 
 def load_text(lines: DataFrame, names: list[str], header: str | None = None, sep: str = ",") -> LinePlan:
     """Load lines of exactly ``len(names)`` fields as text, exactly as written; quarantine the rest."""
-    classified = classify_lines(lines, len(names), header, sep)
-
-    def project(rows: DataFrame) -> DataFrame:
-        return rows.select("file_name", "line_no", *[F.get(F.col("fields"), i).alias(n) for i, n in enumerate(names)])
-
-    return LinePlan(classified, project)
+    return LinePlan(
+        classify_lines(lines, len(names), header, sep), [F.get(F.col("fields"), i).alias(n) for i, n in enumerate(names)]
+    )
 
 
-def line_counts(classified: DataFrame) -> DataFrame:
+def line_counts(lines: DataFrame, status: str = "status") -> DataFrame:
     """Lines read, loaded, skipped (blank or header) and quarantined, in one aggregation."""
-    return classified.agg(*_count_aggs())
+    return lines.agg(
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(F.col(status) == "loaded").alias("lines_loaded"),
+        F.count_if(F.col(status).isin("blank", "header")).alias("lines_skipped"),
+        F.count_if(F.col(status) == "quarantined").alias("lines_quarantined"),
+    )
 
 
-def write_load(plan: LinePlan, out_dir: str) -> dict[str, int]:
-    """Write the loaded rows to ``out_dir``/loaded, the quarantine to ``out_dir``/quarantine and the line counts to ``out_dir``/counts.
+def write_load(plan: LinePlan, out_dir: str) -> DataFrame:
+    """Write every line's outcome to ``out_dir``/lines in one pass and the line counts to ``out_dir``/counts.
 
-    The counts come from one aggregation over the classified lines. (Spark's
-    ``Observation`` could collect them during the write, but it leaves a
-    session object behind that later MLlib jobs in the same session fail to
-    serialise.)
+    Returns the written outcome. The counts read only its folder names and row counts.
     """
-    plan.loaded.write.mode("errorifexists").parquet(f"{out_dir}/loaded")
-    plan.quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    counts = line_counts(plan.classified).first().asDict()
-    spark = plan.classified.sparkSession
-    schema = "lines_read bigint, lines_loaded bigint, lines_skipped bigint, lines_quarantined bigint"
-    spark.createDataFrame([tuple(int(counts[k]) for k in counts)], schema).write.mode("errorifexists").parquet(f"{out_dir}/counts")
-    return {k: int(v) for k, v in counts.items()}
+    outcome = plan.outcome
+    outcome.write.partitionBy("line_status").parquet(f"{out_dir}/lines")
+    written = outcome.sparkSession.read.schema(outcome.schema).parquet(f"{out_dir}/lines")
+    line_counts(written, "line_status").write.parquet(f"{out_dir}/counts")
+    return written
 
 
 def scan_report(lines: DataFrame, width: int | None, header: bool, sep: str = ",") -> DataFrame:
     """Schema of delimited lines with inferred column types, and null counts per column.
 
-    With ``header`` the first line of each file names the columns and is not
-    data; otherwise columns are named _c0, _c1, ... Blank lines are skipped;
+    With ``header`` line 1 of each file names the columns and is not data; otherwise columns are named _c0, _c1, ... Blank lines are skipped;
     every other line is a record, padded with nulls or truncated to the width.
     An empty field is null. A column's type is the first of int, bigint,
     double and string that every non-null value parses as exactly.
     """
     text = strip_cr("line")
     staged = lines.select("file_name", "line_no", text.alias("text"))
+    records = staged.where(F.col("text") != "")
     if header:
-        firsts = staged.groupBy("file_name").agg(F.min("line_no").alias("first_line"))
-        with_first = staged.join(firsts, "file_name")
-        is_first = F.col("line_no") == F.col("first_line")
-        head = with_first.where(is_first).orderBy("file_name").select("text").first()
+        head = staged.where(F.col("line_no") == 1).orderBy("file_name").select("text").first()
         if head is None:
             raise ValueError("no header line")
         names = head["text"].split(sep)
         if width is not None:
             names = (names + [f"_c{i}" for i in range(len(names), width)])[:width]
-        records = with_first.where(~is_first & (F.col("text") != ""))
+        records = records.where(F.col("line_no") > 1)
     else:
         if width is None:
-            first = staged.where(F.col("text") != "").orderBy("file_name", "line_no").select("text").first()
+            first = records.orderBy("file_name", "line_no").select("text").first()
             width = 0 if first is None else len(first["text"].split(sep))
         names = [f"_c{i}" for i in range(width)]
-        records = staged.where(F.col("text") != "")
     width = len(names)
     cells = records.select(F.posexplode(_fields(F.col("text"), sep)).alias("position", "value")).where(F.col("position") < width)
     v = F.nullif(F.col("value"), F.lit(""))
@@ -174,12 +181,12 @@ def scan_report(lines: DataFrame, width: int | None, header: bool, sep: str = ",
         v.rlike(DECIMAL_PATTERN).alias("is_double"),
     )
     per_position = flags.groupBy("position").agg(
+        F.count(F.lit(1)).alias("n_cells"),
         F.count("v").alias("n_non_null"),
         F.bool_and(F.col("v").isNull() | F.col("is_int")).alias("all_int"),
         F.bool_and(F.col("v").isNull() | F.col("is_bigint")).alias("all_bigint"),
         F.bool_and(F.col("v").isNull() | F.col("is_double")).alias("all_double"),
     )
-    n_records = records.count()
     spark = lines.sparkSession
     positions = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "position int, name string")
     kind = (
@@ -188,12 +195,14 @@ def scan_report(lines: DataFrame, width: int | None, header: bool, sep: str = ",
         .when(F.col("all_double"), "double")
         .otherwise("string")
     )
+    # Every record has a first cell, so the fullest position counts the records.
+    n_records = F.coalesce(F.max("n_cells").over(Window.partitionBy(F.lit(1))), F.lit(0))
     non_null = F.coalesce(F.col("n_non_null"), F.lit(0)).cast("bigint")
     # Short records have no cell at a position: those count as nulls.
     return positions.join(per_position, "position", "left").select(
         F.col("position").cast("int").alias("position"),
         "name",
         kind.alias("data_type"),
-        (F.lit(n_records) - non_null).cast("bigint").alias("n_null"),
+        (n_records - non_null).cast("bigint").alias("n_null"),
         non_null.alias("n_non_null"),
     ).orderBy("position")

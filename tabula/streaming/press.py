@@ -7,31 +7,31 @@ stream and the batch load agree line for line.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula import schemas as S
 from tabula.plans.ingest import press_export_plan
+from tabula.sources.delimited import loaded_rows, quarantined_lines
 from tabula.streaming.common import schema_of, file_stream, latest_snapshot, read_batches, run_to_end, write_batch
 
 LINES_SCHEMA = schema_of("file_name string, line_no int, line string")
-RUNS_SCHEMA = schema_of("file_name string, line_no int, " + ", ".join(f"{c} string" for c in S.PRESS_TEXT_COLUMNS))
-QUARANTINE_SCHEMA = schema_of("file_name string, line_no int, text string, n_fields int")
+OUTCOME_SCHEMA = schema_of(
+    "file_name string, line_no int, "
+    + "".join(f"{c} string, " for c in S.PRESS_TEXT_COLUMNS)
+    + "line_text string, line_fields int, line_status string"
+)
 LABEL_COUNTS_SCHEMA = schema_of("band_type string, n bigint")
 
 
 def _load_batch(batch: DataFrame, batch_id: int, output: str) -> None:
-    plan = press_export_plan(batch)
-    write_batch(plan.loaded, os.path.join(output, "runs"), batch_id)
-    write_batch(plan.quarantine, os.path.join(output, "quarantine"), batch_id)
+    write_batch(press_export_plan(batch).outcome, output, batch_id, ["line_status"])
 
 
 def ingest_stream(spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Load export lines landing under ``source`` into ``output``/runs and ``output``/quarantine.
+    """Load export lines landing under ``source`` into ``output``; read them with ``read_ingested``.
 
-    Each micro-batch's two outputs are written under its batch id; a batch
+    Each micro-batch is parsed once and written under its batch id; a batch
     replayed after a failure overwrites its own earlier attempt, and the
     checkpoint ensures no committed batch runs twice.
     """
@@ -47,10 +47,8 @@ def ingest_stream(spark: SparkSession, source: str, output: str, checkpoint: str
 
 def read_ingested(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
     """(runs, quarantine) loaded so far by ``ingest_stream``."""
-    return (
-        read_batches(spark, os.path.join(output, "runs"), RUNS_SCHEMA),
-        read_batches(spark, os.path.join(output, "quarantine"), QUARANTINE_SCHEMA),
-    )
+    written = read_batches(spark, output, OUTCOME_SCHEMA)
+    return loaded_rows(written), quarantined_lines(written)
 
 
 def label_count_stream(spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:

@@ -5,9 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from tabula.plans.curation import LatestTable, merge_latest
+from tabula.operators.dedupe import latest_per_key
 from tabula.plans import result_sql
-from tabula.plans.curation import delivery_latest_upsert
+from tabula.plans.curation import LatestTable, delivery_latest_upsert
 from tests.conftest import assert_matches_sql, data_dir
 
 DDL = "record_id bigint, recorded_at timestamp_ntz, value int"
@@ -30,7 +30,7 @@ def _rows():
 def test_merge_order_and_replay_do_not_matter(spark, tmp_path):
     rows = _rows()
     batches = [rows[:3], rows[3:5], rows[5:]]
-    expected = sorted(tuple(r) for r in merge_latest(None, spark.createDataFrame(rows, DDL), "record_id", "recorded_at").collect())
+    expected = sorted(tuple(r) for r in latest_per_key(spark.createDataFrame(rows, DDL), "record_id", "recorded_at").collect())
     for order in ([0, 1, 2], [2, 0, 1], [1, 2, 0, 1]):
         table = LatestTable(spark, os.path.join(str(tmp_path), "-".join(map(str, order))), "record_id", "recorded_at")
         for i in order:
@@ -39,6 +39,23 @@ def test_merge_order_and_replay_do_not_matter(spark, tmp_path):
     assert [r[2] for r in expected] == [12, 21, None]
 
 
+def test_merge_rewrites_only_touched_buckets_and_survives_reopening(spark, tmp_path):
+    root = str(tmp_path / "table")
+    rows = [(i, dt.datetime(2025, 1, 1), i) for i in range(200)]
+    LatestTable(spark, root, "record_id", "recorded_at", buckets=16).merge(spark.createDataFrame(rows, DDL))
+    table = LatestTable(spark, root, "record_id", "recorded_at")
+    before = dict(table.folders)
+    merged = table.merge(spark.createDataFrame([(7, dt.datetime(2025, 1, 2), -7)], DDL))
+    assert len(before) == 16 and sum(before[b] != table.folders[b] for b in before) == 1
+    assert {r.record_id: r.value for r in merged.collect()} == {i: -7 if i == 7 else i for i in range(200)}
+    assert table.merge(spark.createDataFrame([], DDL)).count() == 200
+
+
+def test_newest_rows_of_numbers_and_times_need_no_sort(spark):
+    plan = latest_per_key(spark.createDataFrame(_rows(), DDL), "record_id", "recorded_at")
+    assert "SortAggregate" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
 def test_delivery_latest_upsert_matches_sql(spark):
     directory = data_dir("odd")
     assert_matches_sql(delivery_latest_upsert(spark, directory), result_sql("delivery_latest_upsert"), directory)

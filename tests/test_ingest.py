@@ -28,7 +28,7 @@ def test_matches_result_sql(spark, name, scale):
 def test_line_counts_add_up(spark):
     lines = spark.read.parquet(f"{data_dir('sf0.001')}/delivery_export_lines.parquet")
     loaded, quarantine, counts = ingest.load_exports(spark, ingest.delivery_export_plan(lines), "test-ingest")
-    written = spark.read.parquet(f"{loaded.inputFiles()[0].rsplit('/loaded/', 1)[0]}/counts").first().asDict()
+    written = spark.read.parquet(f"{loaded.inputFiles()[0].rsplit('/lines/', 1)[0]}/counts").first().asDict()
     assert written == counts
     assert counts["lines_read"] == lines.count()
     assert counts["lines_loaded"] == loaded.count()
