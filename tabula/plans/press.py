@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tabula import schemas as S
 from tabula.functions.text import fold_lower, fold_upper, parse_decimal
 from tabula.operators import cleaning, encoding, profiling
+from tabula.operators.best_splits import best_splits
 from tabula.operators.split import with_keyed_part
 from tabula.session import new_work_dir, read_table
 
@@ -301,3 +302,19 @@ def marker_band_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_unmarked",
         F.try_divide(F.col("n_unmarked_band").cast("double"), F.col("n_unmarked").cast("double")).alias("band_rate_unmarked"),
     )
+
+
+def band_best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the 35 features, the one condition on it that best separates runs with a band defect from the others."""
+    runs = press_runs(spark, data_dir).where(folded_label().isin(*S.PRESS_LABELS))
+    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
+
+    def cell(name: str, category: Column, number: Column) -> Column:
+        return F.struct(F.lit(name).alias("feature"), category.alias("category"), number.alias("number"))
+
+    cells = [cell(c, folded_category(c), no_number) for c in S.PRESS_CATEGORICAL]
+    cells += [cell(c, no_text, parse_decimal(c)) for c in S.PRESS_MEASUREMENTS]
+    values = runs.select((folded_label() == "band").alias("positive"), F.inline(F.array(*cells)))
+    return best_splits(values, S.PRESS_FEATURES).withColumnsRenamed(
+        {"n_rows": "n_runs", "rate_inside": "band_rate_inside", "rate_outside": "band_rate_outside"}
+    )

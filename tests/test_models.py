@@ -201,3 +201,34 @@ def test_press_forest_beats_its_floor(spark):
 
     rows = press_models.band_random_forest(spark, data_dir("sf0.01")).collect()
     assert sum(r["n"] for r in rows if r[0] == r[1]) / sum(r["n"] for r in rows) >= 0.65
+
+
+def test_exported_runs_are_scored_once_with_the_saved_model(spark):
+    from tabula.plans import press_models
+    from tabula.plans.ingest import press_export_plan
+    from tabula.session import read_table
+
+    directory = data_dir("sf0.01")
+    scored = press_models.export_scoring(spark, directory).collect()
+    loaded = press_export_plan(read_table(spark, directory, "press_export_lines")).loaded
+    assert len(scored) == loaded.select(*S.PRESS_TEXT_COLUMNS).distinct().count()
+    assert all(0 <= r.probability <= 1 and r.prediction == ("band" if r.probability > 0.5 else "noband") for r in scored)
+    labelled = [r for r in scored if r.label]
+    assert sum(r.label == r.prediction for r in labelled) / len(labelled) >= 0.75
+
+
+def test_spelling_does_not_change_the_score_of_an_exported_run(spark):
+    from tabula.plans import press_models
+
+    runs = spark.read.parquet(f"{data_dir('sf0.001')}/press_runs.parquet")
+    train, _ = press_models.clean_labelled_split(runs)
+    model = press_models.fit_clean_features(train)
+    run = runs.where("ink_pct rlike '^[0-9]+[.][0-9]+$' and band_type = 'band'").select(*S.PRESS_TEXT_COLUMNS).first().asDict()
+    # Made-up spellings of one run: other case, outer spaces, a longer number, an unread label; and a copy of the first line.
+    other = run | {"paper_type": f" {run['paper_type'].lower()} ", "ink_pct": run["ink_pct"] + "00", "band_type": "unknown"}
+    lines = [("b", 1, *run.values()), ("a", 9, *run.values()), ("a", 10, *other.values())]
+    schema = "file_name string, line_no int, " + ", ".join(f"{c} string" for c in run)
+    found = {(r.file_name, r.line_no): r for r in press_models.score_exported_runs(model, spark.createDataFrame(lines, schema)).collect()}
+    assert set(found) == {("a", 9), ("a", 10)}
+    assert found["a", 9].label == "band" and found["a", 10].label is None
+    assert math.isclose(found["a", 9].probability, found["a", 10].probability)

@@ -28,6 +28,7 @@ JOBS = {
     "press_missing_marker_report": press.missing_marker_report,
     "press_run_encode": press.run_encode,
     "press_marker_band_rates": press.marker_band_rates,
+    "press_band_best_splits": press.band_best_splits,
 }
 
 
