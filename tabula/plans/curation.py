@@ -40,23 +40,28 @@ class LatestTable:
         self.buckets = listed[0].buckets if listed else buckets
         self.merges = listed[0].merges if listed else 0
         self.folders = {r.bucket: r.folder for r in listed}
+        self.schema = None
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int").alias(BUCKET)
 
     def _read(self, buckets: set[int]) -> DataFrame | None:
         paths = [f"{self.root}/{self.folders[b]}/{BUCKET}={b}" for b in sorted(buckets & self.folders.keys())]
-        return self.spark.read.parquet(*paths) if paths else None
+        if not paths:
+            return None
+        if self.schema is None:
+            self.schema = self.spark.read.parquet(paths[0]).schema
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def current(self) -> DataFrame | None:
         """The table after the last merge; None before the first."""
         return self._read(set(self.folders))
 
-    def merge(self, batch: DataFrame) -> DataFrame | None:
-        """Merge a batch with the table's columns and return the table."""
+    def merge(self, batch: DataFrame) -> None:
+        """Merge a batch that has the table's columns."""
         touched = {r[0] for r in batch.select(self._bucket()).distinct().collect()}
         if not touched:
-            return self.current()
+            return
         # Versions of a key that fills the batch are combined inside each task before the rows move to their buckets.
         rows = latest_per_key(batch, self.key, self.version)
         stored = self._read(touched)
@@ -72,7 +77,6 @@ class LatestTable:
         self.merges += 1
         listed = [(b, self.buckets, self.merges, f) for b, f in self.folders.items()]
         write_batch(self.spark.createDataFrame(listed, CATALOGUE_SCHEMA).coalesce(1), f"{self.root}/catalogue", self.merges)
-        return self.current()
 
 
 def delivery_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,10 +45,11 @@ def test_merge_rewrites_only_touched_buckets_and_survives_reopening(spark, tmp_p
     LatestTable(spark, root, "record_id", "recorded_at", buckets=16).merge(spark.createDataFrame(rows, DDL))
     table = LatestTable(spark, root, "record_id", "recorded_at")
     before = dict(table.folders)
-    merged = table.merge(spark.createDataFrame([(7, dt.datetime(2025, 1, 2), -7)], DDL))
+    table.merge(spark.createDataFrame([(7, dt.datetime(2025, 1, 2), -7)], DDL))
     assert len(before) == 16 and sum(before[b] != table.folders[b] for b in before) == 1
-    assert {r.record_id: r.value for r in merged.collect()} == {i: -7 if i == 7 else i for i in range(200)}
-    assert table.merge(spark.createDataFrame([], DDL)).count() == 200
+    assert {r.record_id: r.value for r in table.current().collect()} == {i: -7 if i == 7 else i for i in range(200)}
+    table.merge(spark.createDataFrame([], DDL))
+    assert table.current().count() == 200
 
 
 def test_newest_rows_of_numbers_and_times_need_no_sort(spark):
