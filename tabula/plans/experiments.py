@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IndexToString, Normalizer, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula import schemas as S
@@ -81,14 +81,6 @@ def delivery_split(spark: SparkSession, data_dir: str) -> Split:
 # ---------------------------------------------------------------- logistic regression
 
 
-def logistic_pipeline(features: list[str], target: str, reg_param: float, categorical: list[str] | None = None) -> Pipeline:
-    """Assemble features (optionally one-hot encoding ``categorical``) and fit an L2 logistic regression."""
-    numeric = [c for c in features if c not in (categorical or [])]
-    stages = encoding.feature_stages(numeric, categorical or [], one_hot_categories=True)
-    lr = models.logistic(reg_param, label=target, tol=LOGISTIC_TOL, max_iter=LOGISTIC_MAX_ITER)
-    return Pipeline(stages=[*stages, lr])
-
-
 def fit_weighted_logistic(rows: DataFrame, features: list[str], target: str, reg_param: float) -> PipelineModel:
     """L2 logistic regression on raw numeric features over weighted rows (one row per distinct combination).
 
@@ -191,10 +183,10 @@ class ExperimentResult:
     extra: dict = field(default_factory=dict)
 
 
-def _counts(split: Split) -> tuple[int, int]:
-    both = split.train.select(F.lit("train").alias("p")).unionByName(split.test.select(F.lit("test").alias("p")))
-    got = {r["p"]: r["n"] for r in both.groupBy("p").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return int(got.get("train", 0)), int(got.get("test", 0))
+def part_sizes(parts: DataFrame) -> tuple[int, int]:
+    """Training and test rows that the compressed parts stand for."""
+    sizes = {r["part"]: int(r["n"]) for r in parts.groupBy("part").agg(F.sum("weight").alias("n")).collect()}
+    return sizes.get("fit", 0) + sizes.get("holdout", 0), sizes.get("test", 0)
 
 
 def run_logistic(split: Split, parallelism: int = 4) -> ExperimentResult:
@@ -204,11 +196,9 @@ def run_logistic(split: Split, parallelism: int = 4) -> ExperimentResult:
         search = tune_logistic(split, parallelism=parallelism, parts=parts)
         test_rows = parts.where(F.col("part") == "test")
         test_accuracy = weighted_accuracy(search.model, test_rows, split.target)
-        sizes = {r["part"]: int(r["n"]) for r in parts.groupBy("part").agg(F.sum("weight").alias("n")).collect()}
+        n_train, n_test = part_sizes(parts)
     finally:
         cached.unpersist()
-    n_test = sizes.get("test", 0)
-    n_train = sizes.get("fit", 0) + sizes.get("holdout", 0)
     return ExperimentResult(
         {
             "reg_param": float(search.params[search.best]),
@@ -253,13 +243,32 @@ def delivery_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
+def indicator_slots(train: DataFrame, categorical: list[str]) -> dict[str, Column]:
+    """A 0/1 column for each value that a coded column takes in ``train``; a value not seen there sets none.
+
+    Slots follow the vocabulary's order: falling count of rows (``weight``), ties by ascending text.
+    """
+    slots = {}
+    for c in categorical:
+        counts = train.groupBy(F.col(c).cast("string").alias("value")).agg(F.sum("weight").alias("n"))
+        for i, row in enumerate(counts.orderBy(F.desc("n"), "value").collect()):
+            slots[f"{c}_{i}"] = (F.col(c).cast("string") == F.lit(row["value"])).cast("double")
+    return slots
+
+
 def delivery_logistic_onehot_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression with the four coded columns one-hot encoded on training values; fixed penalty."""
     split = delivery_split(spark, data_dir)
-    model = logistic_pipeline(split.features, split.target, ONEHOT_REG_PARAM, categorical=S.DELIVERY_CODED).fit(split.train)
-    acc = metrics.accuracy(model.transform(split.test), "prediction", split.target).first()
-    n_train, n_test = _counts(split)
-    a = float(acc["accuracy"])
+    cached, parts = persist_compact(compressed_parts(split))
+    try:
+        slots = indicator_slots(parts.where(F.col("part") != "test"), S.DELIVERY_CODED)
+        numeric = [c for c in split.features if c not in S.DELIVERY_CODED]
+        encoded = parts.select("part", "weight", split.target, *numeric, *[s.alias(name) for name, s in slots.items()])
+        model = fit_weighted_logistic(encoded.where(F.col("part") != "test"), [*numeric, *slots], split.target, ONEHOT_REG_PARAM)
+        a = weighted_accuracy(model, encoded.where(F.col("part") == "test"), split.target)
+        n_train, n_test = part_sizes(parts)
+    finally:
+        cached.unpersist()
     return spark.createDataFrame([(n_train, n_test, a, 1.0 - a)], "n_train bigint, n_test bigint, test_accuracy double, test_error double")
 
 
