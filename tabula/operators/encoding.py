@@ -4,9 +4,9 @@ Vocabularies number each column's values by falling frequency, ties broken by
 ascending text, which is how ``StringIndexer(stringOrderType="frequencyDesc")``
 orders them. The report form here is a DataFrame (feature, value, n,
 category_index) computed by one unpivot and one aggregation over all columns at
-once; the model form is the fitted ``StringIndexerModel``. A guard rejects
-columns whose vocabulary is too large to be a category, because a vocabulary
-travels to the driver and into every task of a fitted model.
+once, for any number of values. The model form is the fitted
+``StringIndexerModel``, whose vocabulary travels to the driver and into every
+task.
 """
 
 from __future__ import annotations

@@ -84,13 +84,18 @@ def forest(
     max_bins: int = 32,
     seed: int = 1234,
 ) -> RandomForestClassifier:
-    """A random forest; nominal features (from indexers) are split as categories."""
+    """A random forest; nominal features (from indexers) are split as categories.
+
+    Statistics of a node take one slot for each category, so many-valued
+    features need more than the default 256 MB to grow all trees of a level in one pass.
+    """
     return RandomForestClassifier(
         featuresCol=features,
         labelCol=label,
         numTrees=num_trees,
         maxDepth=max_depth,
         maxBins=max_bins,
+        maxMemoryInMB=1024,
         seed=seed,
     )
 

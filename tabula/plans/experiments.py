@@ -23,7 +23,7 @@ from tabula.operators import cleaning, encoding, metrics, models
 from tabula.operators.split import keyed_split
 from tabula.functions.keyed import keyed_uniform
 from tabula.operators.tuning import SearchResult, holdout_search, pick_best
-from tabula.session import new_work_dir, read_table
+from tabula.session import new_work_dir, read_table, spread
 
 # Outer split: seed and weights of the keyed train/test split.
 SPLIT_SEED = 12345
@@ -310,7 +310,7 @@ def tune_mlp(split: Split, normalize: bool = True, categorical: list[str] | None
         return models.fit_on_prepared(pipeline, rows, ["features", "label_index"])
 
     return holdout_search(
-        split.train,
+        spread(split.train),
         split.key,
         HOLDOUT_SEED,
         MLP_HOLDOUT,
@@ -363,7 +363,7 @@ def delivery_tune_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_mlp_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 47 weights of the 5-4-3-2 perceptron trained on L1-normalised delivery training rows."""
     split = delivery_split(spark, data_dir)
-    model = models.fit_on_prepared(mlp_pipeline(split.features, split.target, MLP_STEP_GRID[0]), split.train, ["features", "label_index"])
+    model = models.fit_on_prepared(mlp_pipeline(split.features, split.target, MLP_STEP_GRID[0]), spread(split.train), ["features", "label_index"])
     return models.weights_table(spark, model.stages[-1])
 
 

@@ -1,4 +1,4 @@
-"""Session helpers: reading input tables and finding a shared working folder."""
+"""Session helpers: reading input tables, spreading small ones, and finding a shared working folder."""
 
 from __future__ import annotations
 
@@ -14,6 +14,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of ``df`` to one partition per core if it has fewer; otherwise leave it alone.
+
+    A small table is often a single Parquet row group, which one task reads.
+    Iterative fits would then run on one core. ``df`` should come straight from
+    a scan, because counting the partitions of a later plan may run part of it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the folder shared by all executors for checkpoints and written tables.
 
