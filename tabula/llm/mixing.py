@@ -7,8 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, IntegerType, StructField, StructType
 
-from tabula.llm.support import number_rows
+from tabula.llm.support import ROWS_PER_TASK, materialize, number_rows
 
 
 class Run(NamedTuple):
@@ -23,12 +24,16 @@ class Run(NamedTuple):
 
 
 def frame_quotas(weights: dict[int, float], frame: int) -> dict[int, int]:
-    """Whole blocks per source in a frame: in proportion to ``weights``, one at least, ``frame`` in total."""
-    total = sum(weights.values())
-    spare = frame - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    quotas = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(weights, key=lambda s: (int(exact[s]) - exact[s], s))[: frame - sum(quotas.values())]:
+    """Whole blocks per lane in a frame: in proportion to ``weights``, one at least, ``frame`` in total."""
+    rest, spare = dict(weights), frame
+    while light := [s for total in [sum(rest.values())] for s, w in rest.items() if w * spare < total]:
+        for s in light:
+            del rest[s]
+        spare -= len(light)
+    total = sum(rest.values())
+    exact = {s: spare * w / total for s, w in rest.items()}
+    quotas = {s: max(1, int(exact.get(s, 1))) for s in weights}
+    for s in sorted(rest, key=lambda s: (int(exact[s]) - exact[s], s))[: frame - sum(quotas.values())]:
         quotas[s] += 1
     return quotas
 
@@ -84,9 +89,65 @@ def schedule(blocks: dict[int, int], weights: dict[int, float], frame: int) -> l
     return runs
 
 
-def tempered_weights(counts: dict[str | None, int], exponent: float) -> dict[str | None, float]:
-    """Target weights in proportion to a power of each source's size; below 1 lifts small sources."""
-    return {s: n**exponent for s, n in counts.items()}
+def look_up(df: DataFrame, key: str, values: dict, out: str, kind: DataType) -> DataFrame:
+    """``df`` with the entry of ``values`` for each ``key``, null being a key like any other; null where there is none."""
+    names = StructType([StructField("__name", df.schema[key].dataType), StructField(out, kind)])
+    table = df.sparkSession.createDataFrame(list(values.items()), names)
+    # As large as the caller's dictionary.
+    return df.join(F.broadcast(table), F.col(key).eqNullSafe(F.col("__name")), "left").drop("__name")
+
+
+def weigh_sources(sizes: DataFrame, weights: dict[str | None, float] | None, exponent: float, frame: int) -> DataFrame:
+    """``sizes`` (source, rows) with each source's target weight.
+
+    Without ``weights`` it is the source's size to the power ``exponent``; below
+    1 this lifts small sources. Sources that ``weights`` leaves out or gives
+    nothing share 1/``frame`` of its total by that power.
+    """
+    power = F.pow(F.col("rows").cast("double"), F.lit(float(exponent)))
+    if not weights:
+        return sizes.withColumn("weight", power)
+    given = {s: float(w) for s, w in weights.items() if w > 0}
+    known = look_up(sizes, "source", given, "weight", DoubleType())
+    others = known.where(F.col("weight").isNull()).agg(F.sum(power)).first()[0] or 1.0
+    share = (sum(given.values()) or 1.0) / frame / others
+    return known.withColumn("weight", F.coalesce("weight", power * share))
+
+
+def group_classes(weights: dict[int, float], least: float) -> dict[int, int]:
+    """Neighbouring classes joined until each group weighs at least ``least``; the last may weigh less."""
+    groups, group, filled = {}, 0, 0.0
+    for c in sorted(weights):
+        groups[c] = group
+        filled += weights[c]
+        if filled >= least:
+            group, filled = group + 1, 0.0
+    return groups
+
+
+def deal_lanes(weighed: DataFrame, frame: int, most_lanes: int) -> DataFrame:
+    """``weighed`` (source, rows, weight) with the lane of each source.
+
+    The heaviest sources have a lane each if they fill a slot of a frame. The
+    others share lanes with sources that last about as long at their weights, so
+    a lane keeps its members, and with them its weight, until near its end.
+    """
+    classes = max(1, most_lanes // 4)
+    total = weighed.agg(F.sum("weight")).first()[0] or 0.0
+    heavy = weighed.where(F.col("weight") * frame >= total).orderBy(F.desc("weight"), "source").limit(most_lanes - classes)
+    own = {r.source: i for i, r in enumerate(heavy.collect())}
+    dealt = look_up(weighed, "source", own, "lane", IntegerType())
+    rest = F.col("lane").isNull()
+    lasts = F.log(F.col("rows") / F.col("weight"))
+    low, high = dealt.where(rest).agg(F.min(lasts), F.max(lasts)).first()
+    if low is None:
+        return dealt
+    step = (high - low) / classes or 1.0
+    dealt = dealt.withColumn("__class", F.least(F.floor((lasts - low) / step), F.lit(classes - 1)).cast("int"))
+    sums = {r[0]: r[1] for r in dealt.where(rest).groupBy("__class").agg(F.sum("weight")).collect()}
+    groups = group_classes(sums, total / frame)
+    lane = F.create_map(*[F.lit(x) for c, g in groups.items() for x in (c, len(own) + g)])[F.col("__class")]
+    return dealt.withColumn("lane", F.coalesce("lane", lane)).drop("__class")
 
 
 def mix_sources(
@@ -101,40 +162,44 @@ def mix_sources(
 ) -> DataFrame:
     """``docs`` with the columns lane, block, slot and position; ordering by position gives the mixture.
 
-    Each source's rows form blocks of ``block_rows``, and blocks take slots so
-    that at every point of the order each source is less than one block from
-    its target weight, rounded to 1/``frame``. No row is dropped or repeated: a
-    source that has run out leaves its slots to the others. Without ``weights``
-    they follow the sources' sizes to the power ``exponent``. The
-    ``most_sources`` - 1 largest sources have a lane each and all others share
-    one, so the schedule stays small however many there are; null is a source
-    like any other. Existing columns with the new names are replaced.
+    Rows form blocks of ``block_rows`` in lanes, and blocks take slots so that
+    at every point of the order each lane is less than one block from its target
+    weight, rounded to 1/``frame``. No row is dropped or repeated: a source that
+    has run out leaves its slots to the others. Without ``weights`` they follow
+    the sources' sizes to the power ``exponent``.
+
+    There are at most ``most_sources`` lanes, so the schedule stays small however
+    many sources there are. Heavy sources have a lane each. Light ones share
+    lanes that weigh the sum of their members; inside a lane, rows go by the time
+    at which each is due at its source's weight. Null is a source like any other.
+    Existing columns with the new names are replaced.
     """
-    size = docs.groupBy(source_col).count()
-    listed = {r[0]: r[1] for r in size.orderBy(F.desc("count"), source_col).limit(most_sources - 1).collect()}
-    wanted = weights or tempered_weights(listed, exponent)
-    total = docs.count()
-    names = [s for s in listed if wanted.get(s, 0) > 0]
-    shared = len(names)
-    counts = {i: listed[s] for i, s in enumerate(names)}
-    targets = {i: float(wanted[s]) for i, s in enumerate(names)}
-    if others := total - sum(counts.values()):
-        counts[shared] = others
-        targets[shared] = float(others**exponent) if weights is None else max(sum(weights.values()) / frame, 1e-9)
-
-    lane = F.lit(shared)
-    lanes = [n for n in names if n is not None]
-    if lanes:
-        number = F.create_map(*[F.lit(x) for i, s in enumerate(names) if s is not None for x in (s, i)])
-        lane = F.coalesce(number[F.col(source_col)], lane)
-    if None in names:
-        lane = F.when(F.col(source_col).isNull(), names.index(None)).otherwise(lane)
-
-    numbered = number_rows(
-        docs.drop("lane", "block", "slot", "position").withColumn("lane", lane.cast("int")), ["lane"], [id_col], "__row"
-    ).withColumn("block", F.floor(F.col("__row") / block_rows))
+    sizes = docs.groupBy(F.col(source_col).alias("source")).agg(F.count("*").alias("rows"))
+    weighed = weigh_sources(materialize(sizes, "source-sizes"), weights, exponent, frame)
+    sources = materialize(deal_lanes(weighed, frame, most_sources), "source-lanes")
+    lanes = sources.groupBy("lane").agg(F.sum("rows").alias("rows"), F.sum("weight").alias("weight"), F.count("*").alias("n"))
+    found = lanes.orderBy("lane").collect()
+
+    facts = sources.join(F.broadcast(lanes.select("lane", F.col("weight").alias("__lane_weight"))), "lane").select(
+        F.col("source").alias(source_col), "lane", F.col("weight").alias("__weight"), "__lane_weight"
+    )
+    numbered = number_rows(docs.drop("lane", "block", "slot", "position"), [source_col], [id_col], "__row", facts=facts)
+    if any(r.n > 1 for r in found):
+        # Sources start at different points of their first interval, or all would be due at once.
+        start = F.pmod(F.xxhash64(source_col), F.lit(1 << 20)) / float(1 << 20)
+        numbered = number_rows(
+            numbered.withColumn("__due", (F.col("__row") + start) / F.col("__weight")).drop("__row"),
+            ["lane"],
+            ["__due", source_col],
+            "__row",
+            ranges=F.floor(F.col("__due") * F.col("__lane_weight") / ROWS_PER_TASK),
+        ).drop("__due")
+    numbered = numbered.withColumn("block", F.floor(F.col("__row") / block_rows))
     runs = docs.sparkSession.createDataFrame(
-        [tuple(r) for r in schedule({i: -(-n // block_rows) for i, n in counts.items()}, targets, frame)],
+        [
+            tuple(r)
+            for r in schedule({r.lane: -(-r.rows // block_rows) for r in found}, {r.lane: r.weight for r in found}, frame)
+        ],
         "run_lane int, first_block long, blocks long, first_slot long, quota int, slots array<int>",
     )
     ahead = F.col("block") - F.col("first_block")
@@ -148,5 +213,5 @@ def mix_sources(
             + F.get("slots", (ahead % F.col("quota")).cast("int")),
         )
         .withColumn("position", F.col("slot") * block_rows + F.col("__row") % block_rows)
-        .drop("__row", *runs.columns)
+        .drop("__row", "__weight", "__lane_weight", *runs.columns)
     )

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tabula.session import new_work_dir
 
+#: Rows that one task numbers.
+ROWS_PER_TASK = 20_000
+
 
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character untouched; null stays null.
@@ -33,7 +36,13 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def number_rows(
-    df: DataFrame, keys: list[str], order: list[str], out: str, rows_per_task: int = 20_000
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    out: str,
+    rows_per_task: int = ROWS_PER_TASK,
+    ranges: Column | None = None,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: gapless numbers from 0 within each value of ``keys``, null being a value.
 
@@ -41,16 +50,28 @@ def number_rows(
     ``order`` columns; a bucket's first number comes from the counts of the
     buckets before it, the rest from a window inside the bucket. Rows equal in
     every ``order`` column are numbered in any order.
+
+    The numbers follow ``order`` over a whole key only with ``ranges``: a whole
+    number that never falls along ``order`` and has about ``rows_per_task`` rows
+    per value, which then is the bucket. ``facts`` has one row for each value of
+    ``keys``; its other columns are added to the rows of that value.
     """
-    buckets = max(1, -(-df.count() // rows_per_task))
     bucket = f"{out}__bucket"
-    spread = df.withColumn(bucket, F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
+    if ranges is None:
+        buckets = max(1, -(-df.count() // rows_per_task))
+        ranges = F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int")
+    spread = df.withColumn(bucket, ranges)
     names = [f"{out}__key{i}" for i in range(len(keys))]
     sizes = spread.groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.col(bucket).alias(f"{bucket}_at")).count()
     before = Window.partitionBy(*names).orderBy(f"{bucket}_at").rowsBetween(Window.unboundedPreceding, -1)
     first = sizes.select(
         *names, f"{bucket}_at", F.coalesce(F.sum("count").over(before), F.lit(0)).alias(f"{out}__first")
     )
+    if facts is not None:
+        # Joined to the counts, since a join with the rows would bring all rows of a key together.
+        told = facts.withColumnsRenamed({k: f"{out}__of{i}" for i, k in enumerate(keys)})
+        match = [F.col(n).eqNullSafe(F.col(f"{out}__of{i}")) for i, n in enumerate(names)]
+        first = first.join(told, match).drop(*[f"{out}__of{i}" for i in range(len(keys))])
     same = F.col(bucket) == F.col(f"{bucket}_at")
     for k, n in zip(keys, names):
         same = same & F.col(k).eqNullSafe(F.col(n))

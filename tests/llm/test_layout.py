@@ -34,6 +34,38 @@ def test_mixture_keeps_every_row_and_the_weights(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def stretch_errors(mixed, weights, rows):
+    """For each source, how far it gets from its share of any of the first ``rows`` places."""
+    total, placed, worst = sum(weights.values()), Counter(), Counter()
+    for n, r in enumerate(sorted(mixed, key=lambda r: r.position)[:rows], 1):
+        placed[r.source] += 1
+        for s, w in weights.items():
+            worst[s] = max(worst[s], abs(placed[s] - n * w / total))
+    return worst
+
+
+def test_mixture_lifts_each_of_many_small_sources(spark):
+    sizes = {"big": 3600, "middle": 900, None: 400} | {f"small {i}": 25 if i % 2 else 16 for i in range(120)}
+    rows = [(s,) for s, n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string")
+    mixed = mix_sources(docs, block_rows=4, frame=512, most_sources=16).collect()
+    assert sorted(r.doc_id for r in mixed) == list(range(len(rows)))
+    assert len({r.position for r in mixed}) == len(rows) and len({r.lane for r in mixed}) <= 16
+    # No source runs out before a stretch of this length ends.
+    worst = stretch_errors(mixed, {s: n**0.5 for s, n in sizes.items()}, 2400)
+    assert max(worst.values()) < 4 + 2400 / 512
+
+
+def test_weights_of_small_sources_count(spark):
+    sizes = {f"large {i}": 90 for i in range(30)} | {"small": 60, "tiny": 20}
+    rows = [(s,) for s, n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string")
+    weights = {"small": 0.6, "tiny": 0.2, "large 3": 0.2}
+    mixed = mix_sources(docs, weights, block_rows=4, frame=256, most_sources=8).collect()
+    assert Counter(r.doc_id for r in mixed) == Counter(range(len(rows)))
+    assert max(stretch_errors(mixed, weights, 90).values()) <= 5
+
+
 def test_capacity_and_cuts_are_optimal():
     rng = random.Random(2)
     for _ in range(200):
