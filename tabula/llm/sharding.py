@@ -8,7 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabula.llm.support import number_rows
+from tabula.llm.mixing import mix_sources
+from tabula.llm.support import ROWS_PER_TASK, number_rows
 
 #: What each row adds to its shard beside its text, in bytes.
 ROW_OVERHEAD = 16
@@ -90,18 +91,18 @@ def shard_of(group: Column, totals: dict[int, int], shards: int) -> Column:
     return shard.cast("int")
 
 
-def with_shards(
-    docs: DataFrame, shards: int, text_col: str = "text", id_col: str = "doc_id", groups: int = 1 << 16
+def deal_shards(
+    docs: DataFrame, shards: int, text_col: str = "text", groups: int = 1 << 16
 ) -> DataFrame:
-    """``docs`` with size, text_crc32, shard and slot: near equal bytes per shard, equal texts together.
+    """``docs`` with size, text_crc32 and shard: near equal bytes per shard, equal texts together.
 
     size is the UTF-8 length of the text plus 16; a null text counts as empty.
     Groups are ordered hash ranges of the text, at most ``groups`` of them
     whatever the table's size, so equal texts are always in one group and the
     driver sees a bounded list of totals. The smallest feasible capacity is
     found by binary search with a greedy check, and the groups are cut there.
-    slot numbers a shard's rows from 0 without gaps. Existing columns with the
-    new names are replaced. An empty table gives no rows.
+    Existing columns with the new names are replaced, and slot is dropped. An
+    empty table gives no rows.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     sized = (
@@ -112,8 +113,25 @@ def with_shards(
         .withColumnsRenamed({"__size": "size", "__crc": "text_crc32"})
     )
     totals = {r[0]: r[1] for r in sized.groupBy("__group").agg(F.sum("size")).collect()}
-    placed = sized.withColumn("shard", shard_of(F.col("__group"), totals, shards) if totals else F.lit(0))
-    return number_rows(placed, ["shard"], [id_col, "text_crc32"], "slot").drop("__group")
+    return sized.withColumn("shard", shard_of(F.col("__group"), totals, shards) if totals else F.lit(0)).drop("__group")
+
+
+def with_shards(docs: DataFrame, shards: int, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """``deal_shards`` with slot, which numbers a shard's rows from 0 without gaps."""
+    return number_rows(deal_shards(docs, shards, text_col), ["shard"], [id_col, "text_crc32"], "slot")
+
+
+def with_mixed_shards(docs: DataFrame, shards: int, text_col: str = "text", **mixture) -> DataFrame:
+    """``with_shards`` with each shard's slots in the order of the mixture that ``mix_sources`` gives with ``mixture``.
+
+    Texts fall to shards by hash, so a shard gets an even sample of every stretch
+    of the mixture, and a stretch of its slots holds the sources at their target
+    weights.
+    """
+    dealt = deal_shards(docs, shards, text_col)
+    mixed = mix_sources(dealt, **mixture)
+    ranges = F.floor(F.col("position") / ROWS_PER_TASK)
+    return number_rows(mixed.drop("slot"), ["shard"], ["position"], "slot", ranges=ranges).select(*dealt.columns, "slot")
 
 
 def shard_assignments(docs: DataFrame, shards: int, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:

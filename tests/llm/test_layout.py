@@ -6,6 +6,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import corpus_pipeline
+
 from tabula.llm.decontamination import benchmark_overlap, scan_for_items, without_benchmark_text
 from tabula.llm.mixing import frame_quotas, mix_sources, schedule_frame
 from tabula.llm.sharding import choose_cuts, shard_assignments, smallest_capacity, with_shards
@@ -98,6 +100,23 @@ def test_shards_hold_equal_texts_and_number_their_rows(spark):
     assert with_shards(docs.limit(0), 8).count() == 0
 
 
+def test_slots_of_a_shard_follow_the_mixture(spark):
+    sizes = {"hot": 9000, "middle": 1000, "small": 1000}
+    rows = [(s,) for s, n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, *r, f"text {i}") for i, r in enumerate(rows)], "doc_id long, source string, text string")
+    documents = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
+    assert sorted(r.doc_id for r in documents) == list(range(len(rows)))
+    slots = {}
+    for r in documents:
+        slots.setdefault(r.shard, []).append(r.slot)
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    # At the root of their sizes the sources fill 3/5, 1/5 and 1/5 of the slots until the small ones run out.
+    for low in (0, 50):
+        stretch = Counter(r.source for r in documents if low <= r.slot < low + 50)
+        total = sum(stretch.values())
+        assert all(abs(stretch[s] / total - w) < 0.04 for s, w in {"hot": 0.6, "middle": 0.2, "small": 0.2}.items())
+
+
 def test_benchmark_windows(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     bench = spark.createDataFrame([(1, item), (2, "Short item"), (3, None), (4, "...")], "item_id int, text string")
