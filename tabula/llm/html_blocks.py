@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b[^>]*/>"
     r"|<(script|style|noscript|template|title|textarea|select|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?=>))|[^>]*+)>"
     r"|<[!?/][^>]*>",
@@ -32,6 +33,8 @@ FURNITURE_WORDS = frozenset(
     "newsletter subscribe subscription share sharing social widget toolbar pagination pager login signup search "
     "copyright legal disclaimer contentinfo complementary".split()
 )
+#: Words that around most of a page's text only tell which parts the page has, as in "has-sidebar".
+LAYOUT_WORDS = FURNITURE_WORDS | {"nav", "navigation"}
 CONTENT_WORDS = frozenset("article articlebody content entry main post story body text".split())
 
 NEUTRAL, CONTENT, HINTED, FURNITURE, FOREIGN = range(5)
@@ -47,7 +50,15 @@ class Block(NamedTuple):
     linked: float  # share of the text that is links
 
 
-def _place(tag: str, attributes: str, outer: int) -> int:
+class Element(NamedTuple):
+    """An element that can hold blocks."""
+
+    tag: str
+    attributes: str
+    parent: int
+
+
+def _place(tag: str, attributes: str, outer: int, wraps_page: bool) -> int:
     """The place of an element inside one whose place is ``outer``."""
     if outer == FOREIGN or tag in ("html", "body"):
         return outer
@@ -57,6 +68,8 @@ def _place(tag: str, attributes: str, outer: int) -> int:
             words.update(TOKENS.findall("".join(found).lower()))
         if HIDDEN.search(attributes):
             return FOREIGN
+        if wraps_page:
+            words -= LAYOUT_WORDS
     if tag in BOILERPLATE_TAGS or words & FOREIGN_WORDS:
         return FOREIGN
     if words & FURNITURE_WORDS:
@@ -71,6 +84,14 @@ def _place(tag: str, attributes: str, outer: int) -> int:
     return outer
 
 
+def _places(elements: list[Element], sizes: list[int] | None = None) -> list[int]:
+    """The place of every element; with the ``sizes`` of their texts, one around most of the page is not judged by layout words."""
+    places = [NEUTRAL]
+    for i, (tag, attributes, parent) in enumerate(elements[1:], 1):
+        places.append(_place(tag, attributes, places[parent], sizes is not None and 2 * sizes[i] > sizes[0]))
+    return places
+
+
 def page_blocks(html: str) -> list[Block]:
     """The non-empty text blocks of a page in page order.
 
@@ -78,10 +99,11 @@ def page_blocks(html: str) -> list[Block]:
     decoded, and white space inside a block becomes one space. Elements left
     open end with the element around them; a new paragraph ends an open one.
     """
-    blocks: list[Block] = []
-    stack: list[tuple[str, int, int]] = [("", NEUTRAL, 0)]
+    found: list[tuple[str, int, float]] = []  # text, element, share of links
+    elements = [Element("", "", 0)]
+    stack = [0]
     parts: list[str] = []
-    made = linked = at = 0
+    linked = at = 0
     in_link = False
 
     def end_block() -> None:
@@ -91,9 +113,7 @@ def page_blocks(html: str) -> list[Block]:
         if text and not text.isspace():
             text = " ".join((unescape(text) if "&" in text else text).split())
             if text:
-                tag, place, _ = stack[-1]
-                parent = stack[-2][2] if len(stack) > 1 else 0
-                blocks.append(Block(text, tag, place, parent, min(1.0, linked / len(text))))
+                found.append((text, stack[-1], min(1.0, linked / len(text))))
         linked = 0
 
     for m in MARKUP.finditer(html):
@@ -115,15 +135,26 @@ def page_blocks(html: str) -> list[Block]:
         end_block()
         if m[2]:
             for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == tag:
+                if elements[stack[i]].tag == tag:
                     del stack[i:]
                     break
         else:
-            if stack[-1][0] == "p" or stack[-1][0] == tag == "li":
+            inner = elements[stack[-1]].tag
+            if inner == "p" or inner == tag == "li":
                 stack.pop()
-            made += 1
             if not m[4].endswith("/"):
-                stack.append((tag, _place(tag, m[4], stack[-1][1]), made))
+                elements.append(Element(tag, m[4], stack[-1]))
+                stack.append(len(elements) - 1)
     parts.append(html[at:])
     end_block()
-    return blocks
+
+    places = _places(elements)
+    if all(places[e] != CONTENT for _, e, _ in found):
+        # No article or main element shows where the content is.
+        sizes = [0] * len(elements)
+        for text, e, _ in found:
+            sizes[e] += len(text)
+        for e in range(len(elements) - 1, 0, -1):
+            sizes[elements[e].parent] += sizes[e]
+        places = _places(elements, sizes)
+    return [Block(text, elements[e].tag, places[e], elements[e].parent, links) for text, e, links in found]

@@ -24,6 +24,19 @@ def test_main_text_leaves_out_what_is_not_the_article(spark):
     assert sorted(r.n_chars for r in page_main_text(pages).collect()) == [0, 0, 63, 63]
 
 
+def test_self_closed_drawing_does_not_hide_the_article():
+    page = PAGE.replace("<main>", '<svg class="logo" width="9"/><main>')
+    assert extract_main_text(page) == extract_main_text(PAGE) != ""
+
+
+def test_wrapper_named_after_its_parts_keeps_the_article():
+    story = "<h1>Title</h1><p>The first paragraph tells what happened in the town.</p><p>The second tells what came of it.</p>"
+    page = '<body><div class="{}"><div>{}</div><div class="sidebar"><p>Other stories that you may like.</p></div></div></body>'
+    for name in ("has-sidebar", "with-nav", "page"):
+        text = extract_main_text(page.format(name, story))
+        assert text == "Title The first paragraph tells what happened in the town. The second tells what came of it."
+
+
 def test_cut_is_minimal():
     rng = random.Random(3)
     for _ in range(150):
