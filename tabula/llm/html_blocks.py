@@ -84,6 +84,14 @@ def _place(tag: str, attributes: str, outer: int, wraps_page: bool) -> int:
     return outer
 
 
+def page_title(html: str) -> str:
+    """The text of a page's first title element, with white space as in its blocks; empty if there is none."""
+    for m in MARKUP.finditer(html):
+        if m[1] and m[1].lower() == "title":
+            return " ".join(unescape(m[0].partition(">")[2].rpartition("</")[0]).split())
+    return ""
+
+
 def _places(elements: list[Element], sizes: list[int] | None = None) -> list[int]:
     """The place of every element; with the ``sizes`` of their texts, one around most of the page is not judged by layout words."""
     places = [NEUTRAL]

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import codecs
 import hashlib
+import re
+import zlib
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabula.llm.html_blocks import page_blocks
+from tabula.llm.html_blocks import page_blocks, page_title
 
 CRLF = "\r\n"
 #: Header fields of a derived record, in the order they are written, with the column of each.
@@ -25,13 +27,69 @@ HEADER_FIELDS = {
     "Content-Length": "content_length",
 }
 
+#: Digest fields of a response's own record, with the column of each.
+SOURCE_DIGESTS = {"WARC-Payload-Digest": "payload_digest", "WARC-Block-Digest": "block_digest"}
+CHUNK = re.compile(rb"([0-9a-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
+#: Compressed bytes decoded at a time; an error loses no more than these.
+PIECE = 1 << 14
+
+
+def join_chunks(body: bytes) -> bytes:
+    """The content of a chunked body; what is not in chunks stays as it is."""
+    parts, at = [], 0
+    while found := CHUNK.match(body, at):
+        size = int(found[1], 16)
+        if not size:
+            return b"".join(parts)
+        parts.append(body[found.end() : found.end() + size])
+        at = found.end() + size + 2
+    return b"".join(parts) + body[at:]
+
+
+def inflate(body: bytes) -> bytes:
+    """Decoded gzip or deflate data, up to the first error; a body stored already decoded stays as it is."""
+    for window in (47, -15):  # with a gzip or zlib header, without one
+        parts, rest, ended = [], body, False
+        try:
+            while rest:
+                stream, at = zlib.decompressobj(window), 0
+                while at < len(rest) and not stream.eof:
+                    parts.append(stream.decompress(rest[at : at + PIECE]))
+                    at += PIECE
+                ended = ended or stream.eof
+                rest = stream.unused_data + rest[at:]
+        except zlib.error:
+            pass
+        # Plain text can pass for the start of data without a header, but not for all of it.
+        if ended or window > 0 and any(parts):
+            return b"".join(parts)
+    return body
+
+
+def decode_body(payload: bytes, headers: list[str]) -> bytes | None:
+    """The payload without its transfer and content encodings; None if one of them is unknown here."""
+    codings: list[str] = []
+    for name in ("content-encoding:", "transfer-encoding:"):
+        for h in headers:
+            if h.lower().startswith(name):
+                codings += [c.strip().lower() for c in h.partition(":")[2].split(",")]
+    for coding in reversed(codings):
+        if coding == "chunked":
+            payload = join_chunks(payload)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            payload = inflate(payload)
+        elif coding not in ("", "identity"):
+            return None
+    return payload
+
 
 def convert(block: bytes | None) -> tuple[str, str | None]:
     """Metadata lines and plain text of one HTTP response.
 
     The metadata keep the status line, every header line in order, and the
-    payload's digest and length. The text is None unless the payload is HTML or
-    plain text. The character set is the one in Content-Type, else UTF-8;
+    digest and length of the payload as stored, and a page's title. The text is
+    that of the decoded payload, with the title first; it is None unless this is
+    HTML or plain text in a known encoding. The character set is the one in Content-Type, else UTF-8;
     bytes invalid in it become replacement characters. A block without an
     empty line is all header.
     """
@@ -40,19 +98,22 @@ def convert(block: bytes | None) -> tuple[str, str | None]:
     kind = next((h.partition(":")[2].strip().lower() for h in headers if h.lower().startswith("content-type:")), "")
     fields = [f"http-status-line: {status}", *(f"http-header: {h}" for h in headers)]
     fields += [f"payload-digest: sha1:{hashlib.sha1(payload).hexdigest()}", f"payload-length: {len(payload)}"]
-    metadata = CRLF.join(fields) + CRLF
 
     text = None
-    if kind.startswith(("text/html", "application/xhtml", "text/plain")):
+    readable = kind.startswith(("text/html", "application/xhtml", "text/plain"))
+    if readable and (body := decode_body(payload, headers)) is not None:
         charset = kind.partition("charset=")[2].partition(";")[0].strip(" \"'") or "utf-8"
         try:
             codecs.lookup(charset)
         except LookupError:
             charset = "utf-8"
-        text = payload.decode(charset, "replace")
+        text = body.decode(charset, "replace")
         if not kind.startswith("text/plain"):
-            text = "\n".join(b.text for b in page_blocks(text))
-    return metadata, text
+            title = page_title(text)
+            text = "\n".join([*filter(None, [title]), *(b.text for b in page_blocks(text))])
+            if title:
+                fields.append(f"title: {title}")
+    return CRLF.join(fields) + CRLF, text
 
 
 @F.pandas_udf(StructType().add("metadata", "string").add("text", "string"))
@@ -72,15 +133,22 @@ def derive_records(responses: DataFrame) -> DataFrame:
     """Metadata and conversion records for archived responses.
 
     ``responses`` has record_id, target_uri, warc_date and block, the stored
-    HTTP message; other columns are ignored. Every response gives a metadata
+    HTTP message; payload_digest and block_digest, the digests in its own record,
+    go into the metadata if present. Other columns are ignored. Every response gives a metadata
     record, and one with an HTML or plain-text payload also a conversion record
     with its text. Both name the response in refers_to, and the metadata name
     the conversion in their last line. Null fields stay null and are left out
     of written headers; a null block counts as empty. A response without an
     id gives records without ids. Repeated rows give repeated records.
     """
+    digests = [
+        F.when(F.col(c).isNotNull(), F.concat(F.lit(f"{name}: "), F.col(c), F.lit(CRLF)))
+        for name, c in SOURCE_DIGESTS.items()
+        if c in responses.columns
+    ]
     source = responses.select(
-        F.col("record_id").alias("refers_to"), "target_uri", "warc_date", converted("block").alias("made")
+        F.col("record_id").alias("refers_to"), "target_uri", "warc_date", F.concat_ws("", *digests).alias("digests"),
+        converted("block").alias("made"),
     )
     text_id = derived_id("conversion", F.col("refers_to"))
     link = F.when(F.col("made.text").isNull(), F.lit("")).otherwise(
@@ -94,7 +162,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
         )
 
     records = F.array(
-        record("metadata", derived_id("metadata", F.col("refers_to")), "application/warc-fields", F.concat("made.metadata", link)),
+        record("metadata", derived_id("metadata", F.col("refers_to")), "application/warc-fields", F.concat("made.metadata", "digests", link)),
         record("conversion", text_id, "text/plain; charset=utf-8", F.col("made.text")),
     )
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import itertools
 import random
+import zlib
 from pathlib import Path
 
 from tabula.llm.main_text import extract_main_text, minimum_cut, page_main_text
@@ -75,3 +76,28 @@ def test_derived_records_link_to_their_response(spark, tmp_path):
         data = rest[length + 4 :]
         read += 1
     assert read == 4
+
+
+def test_encoded_responses_give_their_title_text_and_digests(spark):
+    page = b"<head><title>The\n title</title></head><p>First</p><p>Second</p>"
+    packed = gzip.compress(page)
+    raw = zlib.compress(page, wbits=-15)
+    chunked = b"".join(b"%x\r\n%s\r\n" % (len(c), c) for c in (packed[:20], packed[20:])) + b"0\r\n\r\n"
+    bodies = {
+        "Content-Encoding: gzip\r\nTransfer-Encoding: chunked": chunked,
+        "Content-Encoding: gzip": page,  # stored already decoded
+        "Content-Encoding: deflate": raw,
+        "Transfer-Encoding: chunked": page,
+        "Content-Encoding: unheard-of": page,
+    }
+    rows = [
+        (h, None, None, f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{h}\r\n\r\n".encode() + b, "sha1:made-up", None)
+        for h, b in bodies.items()
+    ]
+    names = "record_id string, target_uri string, warc_date string, block binary, payload_digest string, block_digest string"
+    made = derive_records(spark.createDataFrame(rows, names)).collect()
+    texts = {r.refers_to: r.block for r in made if r.record_type == "conversion"}
+    assert texts == {h: "The title\nFirst\nSecond" for h in list(bodies)[:4]}
+    metadata = [r.block for r in made if r.record_type == "metadata"]
+    assert len(metadata) == 5 and all("WARC-Payload-Digest: sha1:made-up\r\n" in m for m in metadata)
+    assert sum("title: The title\r\n" in m for m in metadata) == 4
