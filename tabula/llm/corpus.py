@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabula.llm.byte_pairs import read_ranks, token_bytes, token_ids
 from tabula.llm.decontamination import benchmark_overlap
 from tabula.llm.exact_dedup import exact_duplicates
 from tabula.llm.language import fit_language, language_of
@@ -15,6 +16,7 @@ from tabula.llm.sharding import shard_assignments
 from tabula.llm.simhash import near_duplicates
 from tabula.llm.support import in_fold
 from tabula.llm.toxicity import fit_toxicity, toxicity_score
+from tabula.llm.word_runs import word_runs
 from tabula.session import read_table
 
 TOXIC_FROM = 0.3
@@ -74,3 +76,43 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"), ~held_out)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def hex_digest(data: Column) -> Column:
+    """SHA-256 in lowercase hex."""
+    return F.sha2(data.cast("binary"), 256)
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and digest of every document's tokens, and the digest of the text decoded from them."""
+    ranks = read_ranks("byte_bpe_50k.tiktoken")
+    encoded = read_table(spark, sf_dir, "documents").select("doc_id", token_ids(F.col("text"), ranks).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", token_bytes(F.col("ids"), ranks).alias("decoded"))
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        hex_digest(F.col("ids")).alias("ids_sha256"),
+        hex_digest(F.col("decoded")).alias("decoded_sha256"),
+    )
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Per document: repeated stretches of words, the one with most periods, and digests of all and of the text without them."""
+    found = docs.select("doc_id", word_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # More periods first; runs come by start, then period, so an equal one later changes nothing.
+    most = F.reduce(
+        F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))),
+        F.get("runs", F.lit(0)),
+        lambda best, run: F.when(run.length * best.period > best.length * run.period, run).otherwise(best),
+    )
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        hex_digest(F.array_join(listed, "")).alias("runs_sha256"),
+        hex_digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )
