@@ -14,6 +14,7 @@ import re
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 
 #: Splits a text into the pieces that are encoded on their own.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Pieces remembered by each Python worker, and the longest of them in characters.
-MOST_CACHED, LONGEST_CACHED = 400_000, 40
+#: New pieces remembered by each Python worker before the oldest are forgotten, and the longest of them in characters.
+MOST_CACHED, LONGEST_CACHED = 150_000, 40
 #: Neighbouring tokens whose fit is remembered.
 MOST_PAIRS = 1 << 19
 
@@ -62,14 +63,22 @@ def pieces(text: str) -> list[str]:
     return [text[m.start() : m.end()] for m in PIECES.finditer(text.translate(stand_ins()))]
 
 
+@lru_cache(maxsize=2)
+def tokens_by_id(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of every token; a line of the file holds them in base 64, and the id."""
+    lines = (line.split() for line in rank_file.splitlines() if line.strip())
+    return {int(rank): b64decode(token) for token, rank in lines}
+
+
 class BytePairs(dict):
     """Encodes pieces of text; as a dictionary, it remembers the packed ids of short ones."""
 
     def __init__(self, rank_file: bytes) -> None:
-        lines = (line.split() for line in rank_file.splitlines() if line.strip())
-        self.ids = {b64decode(token): int(rank) for token, rank in lines}
-        self.tokens = {i: t for t, i in self.ids.items()}
-        self.most_bytes = max(map(len, self.ids))
+        self.older: dict[str, bytes] = {}
+        self.tokens = tokens_by_id(rank_file)
+        self.ids = {t: i for i, t in self.tokens.items()}
+        self.sizes = {i: len(t) for i, t in self.tokens.items()}
+        self.most_bytes = max(self.sizes.values())
         self.merged: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
         self.fits = lru_cache(MOST_PAIRS)(self.stay_apart)
@@ -115,43 +124,47 @@ class BytePairs(dict):
         """Token ids of one piece."""
         if piece in self.ids:
             return [self.ids[piece]]
-        text = piece.decode("latin-1")
+        text, end_of_text = piece.decode("latin-1"), len(piece)
+        fits, sizes, shorter, matches = self.fits, self.sizes, self.shorter, self.longest.iter_long
         found: list[int] = []
-        given_up = bytearray(len(text) + 1)
-        at, token = 0, None
-        while at < len(text):
-            if token is None:
-                token = next(self.longest.iter_long(text[at : at + self.most_bytes]))[1]
-            while token is not None:
-                end = at + len(self.tokens[token])
-                if not given_up[end] and (not found or self.fits(found[-1], token)):
+        given_up = set()
+        at, last = 0, None
+        while at < end_of_text:
+            _, token = next(matches(text[at : at + self.most_bytes]))
+            while True:
+                if token is None:  # nothing suits the last token, so that is shortened
+                    given_up.add(at)
+                    token = found.pop()
+                    at -= sizes[token]
+                    last = found[-1] if found else None
+                elif at + sizes[token] not in given_up and (last is None or fits(last, token)):
                     break
-                token = self.shorter[token]
-            if token is None:
-                given_up[at] = 1
-                last = found.pop()
-                at -= len(self.tokens[last])
-                token = last
-            else:
-                found.append(token)
-                at, token = end, None
+                token = shorter[token]
+            found.append(token)
+            at, last = at + sizes[token], token
         return found
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self.encode(piece.encode()), dtype="<u4").tobytes()
+        packed = self.older.get(piece)
+        if packed is None:
+            ids = self.encode(piece.encode())
+            packed = pack(f"<{len(ids)}I", *ids)
         if len(piece) <= LONGEST_CACHED:
             if len(self) >= MOST_CACHED:
+                # Pieces in use move over from the older half again.
+                self.older = dict(self)
                 self.clear()
             self[piece] = packed
         return packed
 
-    def pack(self, text: str) -> bytes:
+    def pack_text(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.__getitem__, pieces(text)))
 
-    def unpack(self, packed: bytes) -> bytes:
-        """The bytes that packed ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
+
+def unpack_text(packed: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -177,7 +190,7 @@ def token_ids(text: Column, rank_file: bytes) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pairs = byte_pairs(rank_file)
         for texts in batches:
-            yield texts.map(pairs.pack)
+            yield texts.map(pairs.pack_text)
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -187,8 +200,24 @@ def token_bytes(packed: Column, rank_file: bytes) -> Column:
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs = byte_pairs(rank_file)
+        tokens = tokens_by_id(rank_file)
         for ids in batches:
-            yield ids.map(pairs.unpack)
+            yield ids.map(lambda packed: unpack_text(packed, tokens))
 
     return decode(packed)
+
+
+def token_round_trip(text: Column, rank_file: bytes) -> Column:
+    """A struct of ``ids``, as ``token_ids`` gives them, and ``decoded``, the bytes that they stand for.
+
+    One Python worker does both, which takes half the memory of one after the other.
+    """
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def encode_and_decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pairs = byte_pairs(rank_file)
+        for texts in batches:
+            ids = texts.map(pairs.pack_text)
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(lambda packed: unpack_text(packed, pairs.tokens))})
+
+    return encode_and_decode(F.coalesce(text, F.lit("")))

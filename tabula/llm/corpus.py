@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.llm.byte_pairs import read_ranks, token_bytes, token_ids
+from tabula.llm.byte_pairs import read_ranks, token_round_trip
 from tabula.llm.decontamination import benchmark_overlap
 from tabula.llm.exact_dedup import exact_duplicates
 from tabula.llm.language import fit_language, language_of
@@ -85,10 +85,8 @@ def hex_digest(data: Column) -> Column:
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number and digest of every document's tokens, and the digest of the text decoded from them."""
-    ranks = read_ranks("byte_bpe_50k.tiktoken")
-    encoded = read_table(spark, sf_dir, "documents").select("doc_id", token_ids(F.col("text"), ranks).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", token_bytes(F.col("ids"), ranks).alias("decoded"))
-    return decoded.select(
+    tokens = token_round_trip(F.col("text"), read_ranks("byte_bpe_50k.tiktoken"))
+    return read_table(spark, sf_dir, "documents").select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         hex_digest(F.col("ids")).alias("ids_sha256"),

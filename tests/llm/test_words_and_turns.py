@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tabula.llm.byte_pairs import PIECES, BytePairs, read_ranks, stand_ins, token_bytes, token_ids
+from tabula.llm.byte_pairs import PIECES, BytePairs, read_ranks, stand_ins, token_bytes, token_ids, token_round_trip, unpack_text
 from tabula.llm.corpus import repetition_report
 from tabula.llm.dialogue import KINDS, audit_conversations, cheapest_repair, repair_report, repaired_turns
 from tabula.llm.word_runs import search_texts, word_runs
@@ -34,9 +34,9 @@ def test_tokens_equal_the_tokenizer_library(ranks):
     texts = ["".join(rng.choices(rng.choice(alphabets), k=rng.randint(0, 40))) for _ in range(4000)]
     texts += ["a" * 50_000, "abcabd" * 5_000, " " * 3_000, "<|endoftext|>"]
     for text in texts:
-        packed = pairs.pack(text)
+        packed = pairs.pack_text(text)
         assert np.frombuffer(packed, "<u4").tolist() == known.encode_ordinary(text), text[:80]
-        assert pairs.unpack(packed) == text.encode()
+        assert unpack_text(packed, pairs.tokens) == text.encode()
 
 
 def test_small_vocabulary_with_a_token_no_merge_reaches():
@@ -54,6 +54,8 @@ def test_token_columns_take_odd_rows(spark, ranks):
     rows = spark.createDataFrame([(None,), ("",), ("word " * 60_000,)], "text string")
     found = rows.select("text", token_ids(F.col("text"), ranks).alias("ids")).select("text", "ids", token_bytes(F.col("ids"), ranks).alias("back"))
     assert [(r.text or "").encode() for r in found.collect()] == [bytes(r.back) for r in found.collect()]
+    both = rows.select(token_round_trip(F.col("text"), ranks).alias("both")).select("both.*").collect()
+    assert [tuple(r) for r in both] == [(r.ids, r.back) for r in found.collect()]
     assert rows.limit(0).select(token_ids(F.col("text"), ranks)).count() == 0
 
 
