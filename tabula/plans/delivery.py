@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabula import schemas as S
 from tabula.operators import cleaning, encoding, metrics, profiling
+from tabula.operators.history import known_before
 from tabula.operators.split import with_keyed_part
 from tabula.session import read_table
 
@@ -327,3 +328,14 @@ def correction_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("clinic_id", "n_comparisons", F.inline(cells)).select(
         "clinic_id", "column", "n_comparisons", "n_changed", (F.col("n_changed") / F.col("n_comparisons")).alias("change_rate")
     )
+
+
+def intake_clinic_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each arriving message, its clinic's records and caesarean rate as they were known when the delivery happened."""
+    messages = read_table(spark, data_dir, "delivery_intake").dropDuplicates([S.INTAKE_KEY]).select(S.INTAKE_KEY, "clinic_id", "event_at")
+    label = F.col(S.DELIVERY_TARGET)
+    facts = {"n_records": F.lit(1), "n_labelled": label.isNotNull().cast("int"), "n_positive": (label == 1).cast("int")}
+    versions = read_table(spark, data_dir, "deliveries")
+    known = known_before(messages, "event_at", versions, S.DELIVERY_KEY, "recorded_at", "clinic_id", facts)
+    rate = F.try_divide(F.col("n_positive").cast("double"), F.col("n_labelled").cast("double"))
+    return known.withColumn("positive_rate", rate)

@@ -6,12 +6,13 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula import schemas as S
 from tabula.operators.dedupe import latest_per_key
-from tabula.operators.models import compress_rows
+from tabula.operators.models import compress_rows, probability_of
 from tabula.operators.profiling import long_form
 from tabula.plans import experiments
 from tabula.plans.scoring import scoring_columns
@@ -95,6 +96,56 @@ def delivery_probability_calibration(spark: SparkSession, data_dir: str) -> Data
     return calibration(parts.where("part = 'test'"), probability, F.col(split.target) == 1, F.col("weight"))
 
 
+def recalibrated(model: PipelineModel, rows: DataFrame, target: str, weight: str = "weight") -> PipelineModel:
+    """``model`` followed by a correction of its probabilities, learned from rows that it was not fitted on.
+
+    The correction is the non-decreasing function of the probability with the
+    least squared error against the label; its result is the column ``recalibrated``.
+    """
+    correction = IsotonicRegression(
+        featuresCol="probability", featureIndex=1, labelCol=target, weightCol=weight, predictionCol="recalibrated"
+    )
+    return PipelineModel(stages=[*model.stages, correction.fit(model.transform(rows))])
+
+
+def probability_errors(rows: DataFrame, scores: dict[str, Column], positive: Column, weight: Column, bins: int = 10) -> DataFrame:
+    """Per named score: rows, mean squared error, and the gap to the label summed over equal-width bins, a share of the rows."""
+    named = F.array(*[F.struct(F.lit(name).alias("scores"), p.alias("p")) for name, p in scores.items()])
+    y = F.when(F.col("y"), 1.0).otherwise(0.0)
+    per_bin = (
+        rows.select(positive.alias("y"), weight.alias("w"), F.inline(named))
+        .groupBy("scores", F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).alias("bin"))
+        .agg(
+            F.sum("w").alias("n"),
+            F.sum(F.col("w") * (F.col("p") - y) ** 2).alias("squares"),
+            F.abs(F.sum(F.col("w") * (F.col("p") - y))).alias("gap"),
+        )
+    )
+    n = F.sum("n")
+    return per_bin.groupBy("scores").agg(
+        n.cast("long").alias("n_test"), (F.sum("squares") / n).alias("brier_score"), (F.sum("gap") / n).alias("calibration_error")
+    )
+
+
+def delivery_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the tuned delivery model's probabilities on test rows, before and after a correction learned on held-out records.
+
+    The model is fitted on the training rows outside the hold-out, with the
+    penalty that the tuning chose. Model and correction are saved as one
+    pipeline, which then scores the test rows.
+    """
+    split = experiments.delivery_split(spark, data_dir)
+    work = new_work_dir(spark, "recalibration")
+    experiments.compressed_parts(split).write.parquet(f"{work}/rows")
+    parts = spark.read.parquet(f"{work}/rows").withColumn(split.target, F.col(split.target).cast("double"))
+    search = experiments.tune_logistic(split, parts=parts)
+    model = experiments.fit_weighted_logistic(parts.where("part = 'fit'"), split.features, split.target, search.params[search.best])
+    experiments.save_model(recalibrated(model, parts.where("part = 'holdout'"), split.target), f"{work}/model")
+    scored = PipelineModel.load(f"{work}/model").transform(parts.where("part = 'test'"))
+    scores = {"model": probability_of("probability", 1), "recalibrated": F.col("recalibrated")}
+    return probability_errors(scored, scores, F.col(split.target) == 1, F.col("weight"))
+
+
 # ---------------------------------------------------------------- worth of retraining
 
 

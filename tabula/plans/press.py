@@ -194,24 +194,28 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocab.select("value", F.col("n").cast("bigint"), F.col("category_index").alias("label_index"))
 
 
-def one_hot_keep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test runs' one-hot slots of the 35 features, vocabularies from training runs.
+def feature_cells(features: list[str]) -> Column:
+    """An array with name and value, as text, of each feature."""
+    return F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in features])
+
 
-    Each feature has one slot per training value; a value never seen in
-    training sets none (the indexer's ``keep`` bucket is the dropped slot).
+def slots_of(train: DataFrame, test: DataFrame, features: list[str], key: str) -> DataFrame:
+    """The one-hot slot of every row and feature of ``test``, with one slot for each value that ``train`` has.
+
+    hot_slot is null for a value that ``train`` lacks. Values find their slots by
+    a join, so a feature may have any number of them.
     """
+    vocabulary = encoding.frequency_vocabulary(train, features).select("feature", "value", F.col("category_index").alias("hot_slot"))
+    widths = vocabulary.groupBy("feature").agg(F.count("*").cast("int").alias("width"))
+    # One row for each feature, so it is always small.
+    cells = test.select(key, F.inline(feature_cells(features))).join(F.broadcast(widths), "feature", "left")
+    return cells.join(vocabulary, ["feature", "value"], "left").select(key, "feature", F.coalesce("width", F.lit(0)).alias("width"), "hot_slot")
+
+
+def one_hot_keep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test runs' one-hot slots of the 35 features, vocabularies from training runs; a value never seen in training sets none."""
     parted = split_runs(complete_runs(press_runs(spark, data_dir)))
-    train = parted.where(F.col("part") == "train")
-    test = parted.where(F.col("part") == "test")
-    features = S.PRESS_FEATURES
-    stages = [encoding.indexer(features, "keep"), encoding.one_hot(features, drop_last=True)]
-    model, encoded = encoding.fit_transform(stages, train, test)
-    sizes = [len(labels) for labels in model.stages[0].labelsArray]
-    per_feature = [
-        F.struct(F.lit(c).alias("feature"), F.lit(k).alias("width"), encoding.hot_slot(i, k).alias("hot_slot"))
-        for c, k, i in zip(features, sizes, encoding.index_columns(features))
-    ]
-    return encoded.select(S.PRESS_KEY, F.explode(F.array(*per_feature)).alias("f")).select(S.PRESS_KEY, "f.*")
+    return slots_of(parted.where("part = 'train'"), parted.where("part = 'test'"), S.PRESS_FEATURES, S.PRESS_KEY)
 
 
 def encode_runs(df: DataFrame, features: list[str], label: str, key: str) -> DataFrame:
@@ -231,12 +235,13 @@ def encode_runs(df: DataFrame, features: list[str], label: str, key: str) -> Dat
     labels = encoding.frequency_vocabulary(df, [label]).select(
         F.col("value").alias("label_value"), F.col("category_index").alias("label_index")
     )
-    cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in features])
+    # The label joins while a run is still one row; sizes has one row for each feature.
     return (
-        df.select(key, F.col(label).cast("string").alias("label_value"), F.inline(cells))
-        .join(vocabulary, ["feature", "value"])
-        .join(sizes, "feature")
+        df.withColumn("label_value", F.col(label).cast("string"))
         .join(labels, "label_value")
+        .select(key, "label_index", F.inline(feature_cells(features)))
+        .join(F.broadcast(sizes), "feature")
+        .join(vocabulary, ["feature", "value"])
         .select(key, "feature", "value", "category_index", "n_categories", "label_index")
     )
 
