@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabula import schemas as S
+from tabula.operators.bootstrap import metric_intervals, resampled_metrics
 from tabula.operators.dedupe import latest_per_key
+from tabula.operators.metrics import roc_auc_value
 from tabula.operators.models import compress_rows, probability_of
 from tabula.operators.profiling import long_form
 from tabula.plans import experiments
@@ -214,3 +216,33 @@ def delivery_quarterly_backtest(spark: SparkSession, data_dir: str) -> DataFrame
     """The delivery model retrained every quarter, tested on that quarter's new records, next to the first model left as it was."""
     table = read_table(spark, data_dir, "deliveries")
     return backtest(spark, table, S.DELIVERY_FEATURES, S.DELIVERY_TARGET, S.DELIVERY_KEY, "recorded_at")
+
+
+# ---------------------------------------------------------------- are two models really different
+
+
+def delivery_model_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and ROC AUC of the tuned logistic model and perceptron on the same test records, with 95% intervals."""
+    split = experiments.delivery_split(spark, data_dir)
+    logistic = experiments.run_logistic(split).model
+    perceptron = experiments.tune_mlp(split).model
+    _, probability, prediction = scoring_columns(logistic)
+    # The perceptron numbers the classes by frequency.
+    positive = [float(label) for label in perceptron.stages[0].labels].index(1.0)
+    y = F.col(split.target).cast("int")
+    scored = perceptron.transform(split.test).select(
+        split.key,
+        y.alias("y"),
+        probability.alias("p_logistic"),
+        (prediction == y).alias("right_logistic"),
+        probability_of("probability", positive).alias("p_perceptron"),
+        ((F.col("prediction") == positive) == (y == 1)).alias("right_perceptron"),
+    )
+    path = new_work_dir(spark, "model-intervals")
+    scored.write.parquet(path)
+    scored = spark.read.parquet(path)
+    names = ["logistic", "perceptron"]
+    accuracy = scored.agg(*[F.avg(F.col(f"right_{m}").cast("double")).alias(m) for m in names]).first()
+    estimates = [("accuracy", m, accuracy[m]) for m in names] + [("roc_auc", m, roc_auc_value(scored, f"p_{m}", "y")) for m in names]
+    table = spark.createDataFrame(estimates, "metric string, model string, estimate double")
+    return metric_intervals(resampled_metrics(scored, split.key, names), table, *names)

@@ -232,3 +232,19 @@ def test_spelling_does_not_change_the_score_of_an_exported_run(spark):
     assert set(found) == {("a", 9), ("a", 10)}
     assert found["a", 9].label == "band" and found["a", 10].label is None
     assert math.isclose(found["a", 9].probability, found["a", 10].probability)
+
+
+def test_fitted_perceptron_weights_give_its_probabilities(spark):
+    directory = data_dir("sf0.001")
+    split = experiments.delivery_split(spark, directory)
+    rows = experiments.delivery_mlp_fit(spark, directory).orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(47))
+    pipeline = experiments.mlp_pipeline(split.features, split.target, experiments.MLP_STEP_GRID[0])
+    from tabula.operators.models import fit_on_prepared
+    from tabula.session import spread
+
+    scored = fit_on_prepared(pipeline, spread(split.train), ["features", "label_index"]).transform(split.test.distinct())
+    inputs = [vector_to_array("features")[i] for i in range(5)]
+    scored = scored.withColumn("theirs", vector_to_array("probability")[1])
+    ours = mlp_forward(scored, inputs, [5, 4, 3, 2], [r.weight for r in rows], ["theirs"]).collect()
+    assert ours and all(math.isclose(r.p1, r.theirs, rel_tol=1e-6) for r in ours)

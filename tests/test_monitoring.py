@@ -5,11 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tabula import schemas as S
-from tabula.plans import experiments, monitoring, result_sql
+from tabula.operators.bootstrap import draws, metric_intervals, resampled_metrics
+from tabula.operators.history import known_before
+from tabula.plans import delivery, experiments, monitoring, result_sql
 from tests.conftest import assert_matches_sql, data_dir
 
 
@@ -62,3 +66,67 @@ def test_backtest_of_one_label_and_of_nothing(spark):
     found = monitoring.backtest(spark, spark.createDataFrame(rows, ddl), ["x"], "y", "id", "at").collect()
     assert [tuple(r) for r in found] == [(dt.date(2025, 4, 1), 1, 1, None, None)]
     assert monitoring.backtest(spark, spark.createDataFrame([], ddl), ["x"], "y", "id", "at").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_clinic_history_matches_sql(spark, scale):
+    directory = data_dir(scale)
+    assert_matches_sql(delivery.intake_clinic_history(spark, directory), result_sql("intake_clinic_history"), directory)
+
+
+def test_history_holds_nothing_from_the_future(spark):
+    # Made-up versions: record 1 moves from group a to b at time 3; one question is asked at the very moment of a version.
+    def at(hour):
+        return dt.datetime(2024, 1, 1 + hour // 24, hour % 24)
+
+    versions = spark.createDataFrame([(1, at(1), "a", 1), (1, at(3), "b", None), (2, at(30), "a", 0), (2, at(30), "a", 0)], "id int, at timestamp, grp string, y int")
+    moments = spark.createDataFrame([(at(h), g) for h in (1, 2, 3, 4, 50) for g in "abc"], "asked timestamp, grp string")
+    facts = {"n": F.lit(1), "known": F.col("y").isNotNull().cast("int")}
+    found = known_before(moments, "asked", versions, "id", "at", "grp", facts).collect()
+    nonzero = {(r.asked, r.grp): (r.n, r.known) for r in found if r.n}
+    assert len(found) == 15
+    assert nonzero == {(at(2), "a"): (1, 1), (at(3), "a"): (1, 1), (at(4), "b"): (1, 0), (at(50), "a"): (1, 1), (at(50), "b"): (1, 0)}
+
+
+def test_recalibration_helps(spark):
+    rows = {r.scores: r for r in monitoring.delivery_recalibration(spark, data_dir("sf0.01")).collect()}
+    before, after = rows["model"], rows["recalibrated"]
+    assert before.n_test == after.n_test >= 10_000
+    assert after.calibration_error <= 0.03 and after.brier_score <= before.brier_score + 0.005
+
+
+def test_records_are_drawn_like_with_replacement():
+    found = draws(np.arange(20_000), 50)
+    assert abs(found.mean() - 1) < 0.01 and abs(found.var() - 1) < 0.02
+    assert abs(np.corrcoef(found[:, 0], found[:, 1])[0, 1]) < 0.03
+    assert (draws(np.array([5, 5]), 9)[0] == draws(np.array([5]), 9)[0]).all()
+
+
+def test_intervals_match_a_plain_bootstrap(spark):
+    # Made-up scores of two models; every third record has two rows.
+    rng = np.random.default_rng(5)
+    record = np.concatenate([np.arange(1500), np.arange(0, 1500, 3)])
+    y = rng.integers(0, 2, 1500)[record]
+    p = {"a": np.round(0.3 * y + 0.7 * rng.random(len(y)), 2), "b": np.round(0.1 * y + 0.9 * rng.random(len(y)), 2)}
+    right = {m: (p[m] > 0.5) == (y == 1) for m in p}
+
+    def metrics(rows):
+        found = {}
+        for m in p:
+            ranks = pd.Series(p[m][rows]).rank().to_numpy()
+            pos = y[rows] == 1
+            auc = (ranks[pos].sum() - pos.sum() * (pos.sum() + 1) / 2) / (pos.sum() * (~pos).sum())
+            found["accuracy", m], found["roc_auc", m] = right[m][rows].mean(), auc
+        return found | {(k, "difference"): found[k, "b"] - found[k, "a"] for k in ("accuracy", "roc_auc")}
+
+    of_record = [np.flatnonzero(record == r) for r in range(1500)]
+    plain = pd.DataFrame([metrics(np.concatenate([of_record[r] for r in rng.integers(0, 1500, 1500)])) for _ in range(600)])
+    table = pd.DataFrame({"id": record, "y": y} | {f"p_{m}": p[m] for m in p} | {f"right_{m}": right[m] for m in p})
+    whole = metrics(np.arange(len(y)))
+    estimates = spark.createDataFrame([(k, m, float(v)) for (k, m), v in whole.items() if m != "difference"], "metric string, model string, estimate double")
+    found = metric_intervals(resampled_metrics(spark.createDataFrame(table).repartition(3), "id", ["a", "b"]), estimates, "a", "b").collect()
+    assert len(found) == 6
+    for r in found:
+        low, high = plain[r.metric, r.model].quantile([0.025, 0.975])
+        assert math.isclose(r.estimate, whole[r.metric, r.model], abs_tol=1e-9)
+        assert abs(r.lower - low) < 0.2 * (high - low) and abs(r.upper - high) < 0.2 * (high - low), (r, low, high)

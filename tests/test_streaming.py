@@ -112,3 +112,21 @@ def test_press_ingest_stream_equals_batch_load(spark, tmp_path):
     counts = {r.band_type: r.n for r in press.read_label_counts(spark, os.path.join(root, "counts")).collect()}
     assert counts == {"band": 3, "NoBand": 2}
     assert runs.where(F.col(S.PRESS_TARGET).isNull()).count() == 0
+
+
+def test_alarms_survive_stops_restarts_and_late_copies(spark, tmp_path):
+    # Made-up messages of two clinics; clinic 1 sends incomplete ones from the 30th to the 37th.
+    start = dt.datetime(2024, 5, 1)
+    rows = []
+    for i in range(80):
+        missing = i % 2 == 0 and 60 <= i < 76
+        rows.append((i, 1 + i % 2, start, start + dt.timedelta(minutes=i), None if missing else 30, 1, 0, 1, 0))
+    schema = "intake_id long, clinic_id long, event_at timestamp_ntz, arrived_at timestamp_ntz, age int, delivery_number int, delivery_time int, blood_pressure int, heart_problem int"
+    landing, output, checkpoint = (str(tmp_path / p) for p in ("landing", "alarms", "checkpoint"))
+    for wave, part in enumerate((rows[:67], rows[67:70] + rows[60:66], rows[70:78], rows[78:] + rows[:5])):
+        table = spark.createDataFrame(part, schema)
+        table.coalesce(1).write.parquet(f"{landing}/wave{wave}")
+        intake.alarm_stream(spark, f"{landing}/*", table.schema, output, checkpoint)
+    found = intake.read_alarms(spark, output).collect()
+    # The 4th incomplete message opens the alarm, which lasts as long as the stream.
+    assert [tuple(r) for r in found] == [(66, 1, rows[66][3], None, 7, 5)]
