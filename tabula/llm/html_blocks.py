@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -15,7 +16,10 @@ MARKUP = re.compile(
     re.S | re.I,
 )
 NAMED = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+HIDDEN = re.compile(r"display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.I)
+QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
+TAG_START = re.compile(r"<[a-z/!?]", re.I)
 TOKENS = re.compile(r"[a-z0-9]+")
 
 INLINE = frozenset(
@@ -35,9 +39,15 @@ FURNITURE_WORDS = frozenset(
 )
 #: Words that around most of a page's text only tell which parts the page has, as in "has-sidebar".
 LAYOUT_WORDS = FURNITURE_WORDS | {"nav", "navigation"}
+#: Words that go with the others in a name and do not change what it means, as in "sidebar-left" or "comment-list".
+FILLER_WORDS = frozenset(
+    "area bar block bottom box center column container content form group inner item items left link links list main "
+    "outer page panel right row section site slot top wrap wrapper".split()
+)
 CONTENT_WORDS = frozenset("article articlebody content entry main post story body text".split())
+LAYOUT_OR_FOREIGN = FURNITURE_WORDS | FOREIGN_WORDS
 
-NEUTRAL, CONTENT, HINTED, FURNITURE, FOREIGN = range(5)
+NEUTRAL, CONTENT, HINTED, DOUBTED, FURNITURE, FOREIGN = range(6)
 
 
 class Block(NamedTuple):
@@ -45,7 +55,7 @@ class Block(NamedTuple):
 
     text: str
     tag: str
-    place: int  # NEUTRAL, CONTENT, HINTED (by name only), FURNITURE or FOREIGN
+    place: int  # NEUTRAL, CONTENT, HINTED or DOUBTED (by a name only), FURNITURE or FOREIGN
     parent: int  # number of the element that holds the block's own element
     linked: float  # share of the text that is links
 
@@ -63,10 +73,17 @@ def _place(tag: str, attributes: str, outer: int, wraps_page: bool) -> int:
     if outer == FOREIGN or tag in ("html", "body"):
         return outer
     words: set[str] = set()
+    doubted = False
     if attributes:
         for found in NAMED.findall(attributes):
-            words.update(TOKENS.findall("".join(found).lower()))
-        if HIDDEN.search(attributes):
+            for name in "".join(found).lower().split():
+                parts = set(TOKENS.findall(name))
+                if parts & LAYOUT_OR_FOREIGN and not parts <= LAYOUT_OR_FOREIGN | FILLER_WORDS:
+                    # "social-effects" may be about anything, and "article-header" holds a title.
+                    doubted = doubted or not ("header" in parts and parts & CONTENT_WORDS)
+                else:
+                    words |= parts
+        if HIDDEN.search(attributes) or HIDDEN_ATTRIBUTE.search(QUOTED.sub("", attributes)):
             return FOREIGN
         if wraps_page:
             words -= LAYOUT_WORDS
@@ -79,14 +96,22 @@ def _place(tag: str, attributes: str, outer: int, wraps_page: bool) -> int:
         return CONTENT
     if tag == "header" and outer != CONTENT:
         return FURNITURE
+    if doubted and not wraps_page and outer != FURNITURE:
+        return DOUBTED
     if outer == NEUTRAL and words & CONTENT_WORDS:
         return HINTED
     return outer
 
 
+def without_open_tag(html: str) -> str:
+    """A page up to a tag that its end cuts off; every other tag has an end, so finding it takes no second look."""
+    cut_off = TAG_START.search(html, html.rfind(">") + 1)
+    return html[: cut_off.start()] if cut_off else html
+
+
 def page_title(html: str) -> str:
     """The text of a page's first title element, with white space as in its blocks; empty if there is none."""
-    for m in MARKUP.finditer(html):
+    for m in MARKUP.finditer(without_open_tag(html)):
         if m[1] and m[1].lower() == "title":
             return " ".join(unescape(m[0].partition(">")[2].rpartition("</")[0]).split())
     return ""
@@ -107,9 +132,11 @@ def page_blocks(html: str) -> list[Block]:
     decoded, and white space inside a block becomes one space. Elements left
     open end with the element around them; a new paragraph ends an open one.
     """
+    html = without_open_tag(html)
     found: list[tuple[str, int, float]] = []  # text, element, share of links
     elements = [Element("", "", 0)]
     stack = [0]
+    still_open: Counter[str] = Counter()
     parts: list[str] = []
     linked = at = 0
     in_link = False
@@ -142,17 +169,20 @@ def page_blocks(html: str) -> list[Block]:
             continue
         end_block()
         if m[2]:
-            for i in range(len(stack) - 1, 0, -1):
-                if elements[stack[i]].tag == tag:
-                    del stack[i:]
+            while still_open[tag]:
+                closed = elements[stack.pop()].tag
+                still_open[closed] -= 1
+                if closed == tag:
                     break
         else:
             inner = elements[stack[-1]].tag
             if inner == "p" or inner == tag == "li":
                 stack.pop()
+                still_open[inner] -= 1
             if not m[4].endswith("/"):
                 elements.append(Element(tag, m[4], stack[-1]))
                 stack.append(len(elements) - 1)
+                still_open[tag] += 1
     parts.append(html[at:])
     end_block()
 

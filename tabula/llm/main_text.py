@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tabula.llm.html_blocks import CONTENT, FOREIGN, FURNITURE, HINTED, NEUTRAL, Block, page_blocks
+from tabula.llm.html_blocks import CONTENT, DOUBTED, FOREIGN, FURNITURE, HINTED, NEUTRAL, Block, page_blocks
 
 #: Log-odds that a block is content, by its place in the page.
-PLACE_ODDS = {CONTENT: 5.0, HINTED: 2.0, NEUTRAL: 0.0, FURNITURE: -5.0, FOREIGN: -8.0}
+PLACE_ODDS = {CONTENT: 5.0, HINTED: 2.0, NEUTRAL: 0.0, DOUBTED: -0.8, FURNITURE: -5.0, FOREIGN: -8.0}
 #: What it costs to label two neighbours differently: next in page order, next under the same element.
 NEXT_COST, SIBLING_COST = 0.15, 0.25
 #: Capacities at or below this count as used up.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import itertools
 import random
+import time
 import zlib
 from pathlib import Path
 
@@ -38,6 +39,34 @@ def test_wrapper_named_after_its_parts_keeps_the_article():
         assert text == "Title The first paragraph tells what happened in the town. The second tells what came of it."
 
 
+def test_names_alone_do_not_hide_an_article():
+    text = "The council met on Monday and talked about the bridge for more than three hours, but nothing was decided."
+    shown = f"<nav><a href='/'>Home</a></nav>{{}}<footer>2024</footer>"
+    for page in (
+        f'<article class="post comments-open"><p>{text}</p></article>',
+        f'<article class="post hidden wide"><p>{text}</p></article>',
+        f'<main><h1>News</h1><article class="post category-legal"><p>{text}</p></article></main>',
+        f'<article><div class="article-header"><h1>News</h1></div><p>{text}</p></article>',
+        f'<article><p>{text}</p><section id="social-effects"><p>{text}</p></section></article>',
+    ):
+        found = extract_main_text(shown.format(page))
+        assert found.count(text) == page.count(text) and ("News" in found) == ("News" in page), page
+
+
+def test_neighbours_decide_where_names_leave_it_open():
+    text = "The council met on Monday and talked about the bridge for more than three hours, but nothing was decided."
+    page = "<div><p>{0}</p><div>By Ann</div><p>{0}</p></div>"
+    assert extract_main_text(page.format(text)) == f"{text} By Ann {text}"
+    assert extract_main_text("<div><div>By Ann</div></div>") == ""
+
+
+def test_damaged_pages_take_linear_time():
+    for damage in ("<a ", "<div>", "</p><div>", "<svg ", '<a "', "<!--", "<"):
+        began = time.perf_counter()
+        extract_main_text("<p>Text.</p>" + damage * (1_000_000 // len(damage)))
+        assert time.perf_counter() - began < 10, damage
+
+
 def test_cut_is_minimal():
     rng = random.Random(3)
     for _ in range(150):
