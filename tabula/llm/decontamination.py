@@ -36,37 +36,65 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
         return total ^ (total >> np.uint64(31))
 
 
+def hashes_of(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+
+
+def slots_of(hashes: np.ndarray) -> np.ndarray:
+    """Places of window hashes in the quick filter."""
+    return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
 class WindowSet:
-    """The word windows of test items, looked up by hash and then word by word."""
+    """The word windows of test items, looked up by hash and then compared word by word.
+
+    Takes about four times the memory of the items' texts.
+    """
 
     def __init__(self, items: list[tuple[str, bytes]], length: int) -> None:
-        self.items: dict[tuple[bytes, ...], set[str]] = {}
-        for item, text in items:
+        self.names = [item for item, _ in items]
+        parts: dict[int, list[tuple[np.ndarray, np.ndarray, int]]] = {}
+        texts, at = [], 0
+        for number, (_, text) in enumerate(items):
             words = words_of(text)
-            span = min(length, len(words))
-            for i in range(len(words) - span + 1 if words else 0):
-                self.items.setdefault(tuple(words[i : i + span]), set()).add(item)
-        self.filters: dict[int, np.ndarray] = {}
-        for window in self.items:
-            seen = self.filters.setdefault(len(window), np.zeros(1 << FILTER_BITS, dtype=bool))
-            seen[self._slots(np.array([hash(w) for w in window], dtype=np.int64).view(np.uint64), len(window))] = True
-
-    @staticmethod
-    def _slots(words: np.ndarray, length: int) -> np.ndarray:
-        return (window_hashes(words, length) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+            if not words:
+                continue
+            sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+            span, starts = min(length, len(words)), np.cumsum(sizes) - sizes + at
+            parts.setdefault(span, []).append((window_hashes(hashes_of(words), span), starts[: len(words) - span + 1], number))
+            texts.append(b" ".join(words) + b" ")
+            at += len(texts[-1])
+        self.text = b"".join(texts)
+        # For each length of windows: their hashes in order, where they start in the text, their items, and a quick filter.
+        self.windows: dict[int, tuple[np.ndarray, ...]] = {}
+        for span, found in parts.items():
+            hashes = np.concatenate([h for h, _, _ in found])
+            order = np.argsort(hashes, kind="stable")
+            starts = np.concatenate([s for _, s, _ in found])[order]
+            owners = np.repeat([n for _, _, n in found], [len(h) for h, _, _ in found])[order]
+            seen = np.zeros(1 << FILTER_BITS, dtype=bool)
+            seen[slots_of(hashes)] = True
+            self.windows[span] = hashes[order], starts, owners, seen
+
+    def items_with(self, window: bytes, value: np.uint64, span: int) -> set[str]:
+        """The items that hold a window, given as its words with a space behind each."""
+        hashes, starts, owners, _ = self.windows[span]
+        first, last = np.searchsorted(hashes, value, "left"), np.searchsorted(hashes, value, "right")
+        return {self.names[owners[i]] for i in range(first, last) if self.text.startswith(window, starts[i])}
 
     def scan(self, text: bytes | None) -> tuple[int, list[int], list[str]]:
         """The number of words in a text, the words inside any window, and the items those windows come from."""
         words = words_of(text)
-        hashes = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+        hashes = hashes_of(words)
         hit: set[int] = set()
         found: set[str] = set()
-        for length, seen in self.filters.items():
-            if len(words) < length:
+        for span, (_, _, _, seen) in self.windows.items():
+            if len(words) < span:
                 continue
-            for i in np.flatnonzero(seen[self._slots(hashes, length)]).tolist():
-                if items := self.items.get(tuple(words[i : i + length])):
-                    hit.update(range(i, i + length))
+            values = window_hashes(hashes, span)
+            for i in np.flatnonzero(seen[slots_of(values)]).tolist():
+                if items := self.items_with(b" ".join(words[i : i + span]) + b" ", values[i], span):
+                    hit.update(range(i, i + span))
                     found |= items
         return len(words), sorted(hit), sorted(found)
 
@@ -102,7 +130,7 @@ def scan_for_items(
     item_col: str = "item_id",
     item_text_col: str = "text",
     window: int = 10,
-    block_bytes: int = 2 << 20,
+    block_bytes: int = 32 << 20,
     out: str = "overlap",
 ) -> DataFrame:
     """``docs`` with a struct ``out``: n_words, hit (numbers of the words inside a benchmark window), items (their ids).

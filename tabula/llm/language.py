@@ -16,7 +16,7 @@ from tabula.llm.support import bounded_sample
 
 WORD = re.compile(r"[^\W\d_]+")
 HASH_SPACE = 1 << 15
-#: Words labelled together; texts longer than this are labelled in runs of it.
+#: Words in a row that the fit treats as one text.
 CHAIN = 64
 #: Words whose scores each Python worker remembers, and characters it labels at once.
 MOST_CACHED, LETTERS_AT_ONCE = 300_000, 1_200_000
@@ -37,42 +37,43 @@ class LanguageModel(NamedTuple):
     transitions: np.ndarray
 
 
-def chain_marginals(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray):
-    """Forward-backward over words in order.
+def chain_marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray):
+    """Forward-backward over whole texts that lie one after the other, the longest first.
 
-    ``scores`` holds a row for each word, ``first`` marks words that begin a
-    text. Returns each word's probability for every language, and the expected
-    number of steps between languages.
+    ``scores`` holds a row for each word. All texts advance together, word by
+    word; as they are sorted, those still going on are the first ones. Returns
+    each word's probability for every language, and the expected number of
+    steps between languages.
     """
-    n, k = scores.shape
-    chains = -(-n // CHAIN)
-    local = np.ones((chains * CHAIN, k))
-    local[:n] = np.exp(scores - scores.max(axis=1, keepdims=True))
-    local = local.reshape(chains, CHAIN, k).swapaxes(0, 1)
-    starts = np.ones(chains * CHAIN, dtype=bool)
-    starts[:n] = first
-    starts = starts.reshape(chains, CHAIN).T
+    starts = np.cumsum(lengths) - lengths
+    going_on = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left")
+    local = np.exp(scores - scores.max(axis=1, keepdims=True))
     move = np.exp(transitions)
+
+    def step(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        # Sums in a fixed order, so that a text's result does not depend on its neighbours.
+        return sum(rows[:, i, None] * matrix[i] for i in range(len(matrix)))
+
+    def shares(rows: np.ndarray) -> np.ndarray:
+        return rows / rows.sum(axis=1, keepdims=True)
+
     ahead = np.empty_like(local)
-    ahead[0] = local[0] / local[0].sum(axis=1, keepdims=True)
-    for t in range(1, CHAIN):
-        f = ahead[t - 1] @ move
-        f[starts[t]] = 1.0
-        f *= local[t]
-        ahead[t] = f / f.sum(axis=1, keepdims=True)
+    ahead[starts] = shares(local[starts])
+    for t in range(1, len(going_on)):
+        at = starts[: going_on[t]] + t
+        ahead[at] = shares(step(ahead[at - 1], move) * local[at])
     steps = np.zeros_like(move)
-    back = np.ones((chains, k))
-    for t in range(CHAIN - 1, 0, -1):
-        onward = local[t] * back
-        back = onward @ move.T
-        total = (ahead[t - 1] * back).sum(axis=1, keepdims=True)
-        joined = ~starts[t]
-        steps += (ahead[t - 1][joined] / total[joined]).T @ onward[joined] * move
-        back[starts[t]] = 1.0
-        back /= back.sum(axis=1, keepdims=True)
-        ahead[t - 1] *= back
-    ahead /= ahead.sum(axis=2, keepdims=True)
-    return ahead.swapaxes(0, 1).reshape(-1, k)[:n], steps
+    back = np.ones((len(lengths), local.shape[1]))
+    for t in range(len(going_on) - 1, 0, -1):
+        n = going_on[t]
+        at = starts[:n] + t
+        onward = local[at] * back[:n]
+        behind = step(onward, move.T)
+        total = (ahead[at - 1] * behind).sum(axis=1, keepdims=True)
+        steps += (ahead[at - 1] / total).T @ onward * move
+        back[:n] = shares(behind)
+        ahead[at - 1] *= back[:n]
+    return shares(ahead), steps
 
 
 def fit_language(
@@ -108,14 +109,15 @@ def fit_language(
 
     k, n = len(languages), len(label)
     truth = np.eye(k)[label]
-    first = np.arange(n) % CHAIN == 0
-    moved = ~first[1:]
+    moved = np.arange(1, n) % CHAIN != 0
+    chains = np.full(-(-n // CHAIN), CHAIN)
+    chains[-1] -= len(chains) * CHAIN - n
     true_steps = truth[:-1][moved].T @ truth[1:][moved]
     weights = [np.zeros((HASH_SPACE, k)), np.zeros((k, k))]
     size = [np.full_like(w, 1e-8) for w in weights]
     for _ in range(steps):
         by_word = np.column_stack([np.bincount(feature_word, weights[0][feature_at, j], len(vocabulary)) for j in range(k)])
-        marginals, expected = chain_marginals(by_word[word_at], first, weights[1])
+        marginals, expected = chain_marginals(by_word[word_at], chains, weights[1])
         missed = truth - marginals
         by_word = np.column_stack([np.bincount(word_at, missed[:, j], len(vocabulary)) for j in range(k)])
         gradient = np.column_stack([np.bincount(feature_at, by_word[feature_word, j], HASH_SPACE) for j in range(k)])
@@ -143,18 +145,17 @@ class WordScores(dict):
 def label_texts(texts: list[str], model: LanguageModel, scores: WordScores) -> list[tuple[str, float]]:
     """The language of each text and its share of the words; ``und`` and 0 for texts without a letter."""
     found = [WORD.findall(t.lower()) for t in texts]
-    lengths = np.array([len(f) for f in found])
+    # Signs such as a half or a Roman numeral count as words but are no letters.
+    lengths = np.array([len(f) if any(c.isalpha() for w in f for c in w) else 0 for f in found])
     result = [("und", 0.0)] * len(texts)
     if not lengths.any() or not model.languages:
         return result
-    at = np.fromiter((scores[w] for f in found for w in f), np.int64, lengths.sum())
-    full = np.flatnonzero(lengths)
-    starts = (np.cumsum(lengths) - lengths)[full]
-    first = np.zeros(len(at), dtype=bool)
-    first[starts] = True
-    marginals, _ = chain_marginals(scores.rows[at], first, model.transitions)
-    shares = np.add.reduceat(marginals, starts) / lengths[full, None]
-    for i, share in zip(full, shares):
+    order = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+    lengths = lengths[order]
+    at = np.fromiter((scores[w] for i in order for w in found[i]), np.int64, lengths.sum())
+    marginals, _ = chain_marginals(scores.rows[at], lengths, model.transitions)
+    shares = np.add.reduceat(marginals, np.cumsum(lengths) - lengths) / lengths[:, None]
+    for i, share in zip(order, shares):
         best = int(share.argmax())
         result[i] = (model.languages[best], float(min(share[best], 1.0)))
     return result
@@ -167,16 +168,18 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores = WordScores(model)
         for texts in batches:
-            result: list[tuple[str, float]] = []
-            group: list[str] = []
+            result: list[tuple[str, float]] = [("und", 0.0)] * len(texts)
+            group: list[int] = []
             letters = 0
-            for text in texts:
-                group.append(text)
-                letters += len(text)
-                if letters > LETTERS_AT_ONCE:
-                    result += label_texts(group, model, scores)
+            # Texts of like length advance together best.
+            by_length = np.argsort(texts.str.len().to_numpy(), kind="stable")
+            for i in by_length:
+                group.append(i)
+                letters += len(texts.iat[i])
+                if letters > LETTERS_AT_ONCE or i == by_length[-1]:
+                    for place, label_of in zip(group, label_texts([texts.iat[j] for j in group], model, scores)):
+                        result[place] = label_of
                     group, letters = [], 0
-            result += label_texts(group, model, scores)
             if len(scores) > MOST_CACHED:
                 scores = WordScores(model)
             yield pd.DataFrame(result, columns=["lang", "score"])
