@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from heapq import nsmallest
 from typing import NamedTuple
 from zlib import crc32
 
@@ -52,10 +53,14 @@ class TermFinder:
         return [*counts, *(t + 1 for t, n in counts.items() if n > 1)]
 
 
-def passage_sketch(text: str) -> int:
-    """The smallest hash of any five words in a row: nearly always equal for copies with small changes."""
+def text_sketch(text: str) -> int:
+    """A hash of the four smallest hashes of five words in a row: mostly equal for copies with small changes.
+
+    One shared passage does not make two texts equal, since the smallest hashes come from all over a text.
+    """
     words = text.lower().split()
-    return min((crc32(" ".join(words[i : i + 5]).encode()) for i in range(max(1, len(words) - 4))), default=0)
+    runs = {crc32(" ".join(words[i : i + 5]).encode()) for i in range(max(1, len(words) - 4))}
+    return crc32(repr(nsmallest(4, runs)).encode())
 
 
 class ToxicityModel(NamedTuple):
@@ -82,15 +87,16 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     sample_rows: int = 12_000,
-    most_terms: int = 200,
+    least_score: float = 5.0,
     least_documents: int = 6,
     factors: int = 4,
 ) -> ToxicityModel:
     """Fit on about ``sample_rows`` labelled documents where ``learn`` (a condition on ``labels``) holds.
 
-    Copies count once. The terms are those whose share among toxic texts
-    differs most from that among others, by a two-proportion score, among terms
-    in at least ``least_documents`` texts. Without labels of both kinds every
+    Copies count once. The terms are all whose share among toxic texts differs
+    from that among others by ``least_score`` standard errors, among terms in at
+    least ``least_documents`` texts. At five, chance alone selects none of the
+    hundreds of thousands of terms; the sample bounds their number. Without labels of both kinds every
     text scores the share of toxic labels, or 0 without labels.
     """
 
@@ -98,7 +104,7 @@ def fit_toxicity(
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         find = TermFinder()
         for texts in batches:
-            yield pd.DataFrame({"terms": [find(t) for t in texts], "sketch": [passage_sketch(t) for t in texts]})
+            yield pd.DataFrame({"terms": [find(t) for t in texts], "sketch": [text_sketch(t) for t in texts]})
 
     sample = labelled_sample(docs, labels, label, sample_rows, id_col, text_col, learn)
     sample = sample.select("label", features("text").alias("f")).groupBy("f.sketch").agg(
@@ -111,14 +117,14 @@ def fit_toxicity(
         return ToxicityModel({}, float(np.log(base / (1 - base))), np.zeros(0), np.zeros((0, factors)))
 
     among_toxic, among_rest = F.col("t") / toxic, (F.col("n") - F.col("t")) / (n - toxic)
-    spread = F.sqrt((F.col("n") + 1) / n * (1 - F.col("n") / (n + 1)))
+    share = (F.col("n") + 1) / (n + 2)
+    error = F.sqrt(share * (1 - share) * (1 / toxic + 1 / (n - toxic)))
     chosen = (
         sample.select("label", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("n"), F.sum("label").alias("t"))
-        .where(F.col("n") >= least_documents)
-        .orderBy(F.desc(F.abs(among_toxic - among_rest) / spread), "term")
-        .limit(most_terms)
+        .where((F.col("n") >= least_documents) & (F.abs(among_toxic - among_rest) >= least_score * error))
+        .orderBy("term")
         .collect()
     )
     terms = {r.term: i for i, r in enumerate(chosen)}
