@@ -159,6 +159,7 @@ def mix_sources(
     block_rows: int = 8,
     frame: int = 2048,
     most_sources: int = 256,
+    prefix: str = "",
 ) -> DataFrame:
     """``docs`` with the columns lane, block, slot and position; ordering by position gives the mixture.
 
@@ -172,8 +173,13 @@ def mix_sources(
     many sources there are. Heavy sources have a lane each. Light ones share
     lanes that weigh the sum of their members; inside a lane, rows go by the time
     at which each is due at its source's weight. Null is a source like any other.
-    Existing columns with the new names are replaced.
+    The new names begin with ``prefix``; existing columns with the new names are replaced.
     """
+    # Under names of their own, the caller's columns never meet those used here.
+    caller, new = docs.columns, ["lane", "block", "slot", "position"]
+    own = {c: f"__own{i}" for i, c in enumerate(caller)}
+    source_col, id_col = own[source_col], own[id_col]
+    docs = docs.withColumnsRenamed(own)
     sizes = docs.groupBy(F.col(source_col).alias("source")).agg(F.count("*").alias("rows"))
     weighed = weigh_sources(materialize(sizes, "source-sizes"), weights, exponent, frame)
     sources = materialize(deal_lanes(weighed, frame, most_sources), "source-lanes")
@@ -183,7 +189,7 @@ def mix_sources(
     facts = sources.join(F.broadcast(lanes.select("lane", F.col("weight").alias("__lane_weight"))), "lane").select(
         F.col("source").alias(source_col), "lane", F.col("weight").alias("__weight"), "__lane_weight"
     )
-    numbered = number_rows(docs.drop("lane", "block", "slot", "position"), [source_col], [id_col], "__row", facts=facts)
+    numbered = number_rows(docs, [source_col], [id_col], "__row", facts=facts)
     if any(r.n > 1 for r in found):
         # Sources start at different points of their first interval, or all would be due at once.
         start = F.pmod(F.xxhash64(source_col), F.lit(1 << 20)) / float(1 << 20)
@@ -213,5 +219,7 @@ def mix_sources(
             + F.get("slots", (ahead % F.col("quota")).cast("int")),
         )
         .withColumn("position", F.col("slot") * block_rows + F.col("__row") % block_rows)
-        .drop("__row", "__weight", "__lane_weight", *runs.columns)
+        .select(
+            *[F.col(own[c]).alias(c) for c in caller if c not in {prefix + n for n in new}], *[F.col(n).alias(prefix + n) for n in new]
+        )
     )

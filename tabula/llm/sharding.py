@@ -129,9 +129,9 @@ def with_mixed_shards(docs: DataFrame, shards: int, text_col: str = "text", **mi
     weights.
     """
     dealt = deal_shards(docs, shards, text_col)
-    mixed = mix_sources(dealt, **mixture)
-    ranges = F.floor(F.col("position") / ROWS_PER_TASK)
-    return number_rows(mixed.drop("slot"), ["shard"], ["position"], "slot", ranges=ranges).select(*dealt.columns, "slot")
+    mixed = mix_sources(dealt, **mixture, prefix="__mix_")
+    ranges = F.floor(F.col("__mix_position") / ROWS_PER_TASK)
+    return number_rows(mixed, ["shard"], ["__mix_position"], "slot", ranges=ranges).select(*dealt.columns, "slot")
 
 
 def shard_assignments(docs: DataFrame, shards: int, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:

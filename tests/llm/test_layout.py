@@ -10,7 +10,7 @@ import corpus_pipeline
 
 from tabula.llm.decontamination import benchmark_overlap, scan_for_items, without_benchmark_text
 from tabula.llm.mixing import frame_quotas, mix_sources, schedule_frame
-from tabula.llm.sharding import choose_cuts, shard_assignments, smallest_capacity, with_shards
+from tabula.llm.sharding import choose_cuts, shard_assignments, smallest_capacity, with_mixed_shards, with_shards
 
 
 def test_every_source_stays_within_one_block_of_its_share():
@@ -131,3 +131,13 @@ def test_benchmark_windows(spark):
     in_blocks = scan_for_items(docs, bench, block_bytes=30).select("doc_id", "overlap.*")
     assert sorted(map(str, whole.collect())) == sorted(map(str, in_blocks.collect()))
     assert benchmark_overlap(docs, bench.limit(0)).where("contaminated").count() == 0
+
+
+def test_columns_named_like_those_of_the_mixture_pass_unchanged(spark):
+    names = ["block", "blocks", "slots", "quota", "lane", "position", "weight", "rows"]
+    rows = [(i, f"text {i}", "ab"[i % 2], *(f"{n}{i}" for n in names)) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    mixed = mix_sources(docs, prefix="mix_")
+    assert sorted(map(tuple, mixed.select(*docs.columns).collect())) == rows
+    assert sorted(r.mix_position for r in mixed.collect())[0] == 0
+    assert sorted(map(tuple, with_mixed_shards(docs, 3).select(*docs.columns).collect())) == rows
