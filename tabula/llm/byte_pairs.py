@@ -25,9 +25,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Splits a text into the pieces that are encoded on their own.
-PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+PIECES = regex.compile(r"""'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: New pieces remembered by each Python worker before the oldest are forgotten, and the longest of them in characters.
-MOST_CACHED, LONGEST_CACHED = 150_000, 40
+MOST_CACHED, LONGEST_CACHED = 200_000, 40
 #: Neighbouring tokens whose fit is remembered.
 MOST_PAIRS = 1 << 19
 

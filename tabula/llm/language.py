@@ -19,7 +19,7 @@ HASH_SPACE = 1 << 15
 #: Words in a row that the fit treats as one text.
 CHAIN = 64
 #: Words whose scores each Python worker remembers, and characters it labels at once.
-MOST_CACHED, LETTERS_AT_ONCE = 300_000, 1_200_000
+MOST_CACHED, LETTERS_AT_ONCE = 300_000, 2_400_000
 
 
 def word_features(word: str) -> list[int]:
@@ -37,23 +37,19 @@ class LanguageModel(NamedTuple):
     transitions: np.ndarray
 
 
-def chain_marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray):
+def chain_marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, count_steps: bool = True):
     """Forward-backward over whole texts that lie one after the other, the longest first.
 
     ``scores`` holds a row for each word. All texts advance together, word by
     word; as they are sorted, those still going on are the first ones. Returns
     each word's probability for every language, and the expected number of
-    steps between languages.
+    steps between languages, unless ``count_steps`` is off.
     """
     starts = np.cumsum(lengths) - lengths
     going_on = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left")
     local = np.exp(scores - scores.max(axis=1, keepdims=True))
     move = np.exp(transitions)
 
-    def step(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-        # Sums in a fixed order, so that a text's result does not depend on its neighbours.
-        return sum(rows[:, i, None] * matrix[i] for i in range(len(matrix)))
-
     def shares(rows: np.ndarray) -> np.ndarray:
         return rows / rows.sum(axis=1, keepdims=True)
 
@@ -61,16 +57,17 @@ def chain_marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.nda
     ahead[starts] = shares(local[starts])
     for t in range(1, len(going_on)):
         at = starts[: going_on[t]] + t
-        ahead[at] = shares(step(ahead[at - 1], move) * local[at])
+        ahead[at] = shares(ahead[at - 1] @ move * local[at])
     steps = np.zeros_like(move)
     back = np.ones((len(lengths), local.shape[1]))
     for t in range(len(going_on) - 1, 0, -1):
         n = going_on[t]
         at = starts[:n] + t
         onward = local[at] * back[:n]
-        behind = step(onward, move.T)
-        total = (ahead[at - 1] * behind).sum(axis=1, keepdims=True)
-        steps += (ahead[at - 1] / total).T @ onward * move
+        behind = onward @ move.T
+        if count_steps:
+            total = (ahead[at - 1] * behind).sum(axis=1, keepdims=True)
+            steps += (ahead[at - 1] / total).T @ onward * move
         back[:n] = shares(behind)
         ahead[at - 1] *= back[:n]
     return shares(ahead), steps
@@ -153,11 +150,12 @@ def label_texts(texts: list[str], model: LanguageModel, scores: WordScores) -> l
     order = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
     lengths = lengths[order]
     at = np.fromiter((scores[w] for i in order for w in found[i]), np.int64, lengths.sum())
-    marginals, _ = chain_marginals(scores.rows[at], lengths, model.transitions)
+    marginals, _ = chain_marginals(scores.rows[at], lengths, model.transitions, count_steps=False)
     shares = np.add.reduceat(marginals, np.cumsum(lengths) - lengths) / lengths[:, None]
     for i, share in zip(order, shares):
         best = int(share.argmax())
-        result[i] = (model.languages[best], float(min(share[best], 1.0)))
+        # Rounded, since the last digits of a sum may depend on the texts beside it.
+        result[i] = (model.languages[best], round(float(min(share[best], 1.0)), 6))
     return result
 
 

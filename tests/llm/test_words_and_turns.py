@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tabula.llm.byte_pairs import PIECES, BytePairs, read_ranks, stand_ins, token_bytes, token_ids, token_round_trip, unpack_text
+from tabula.llm.byte_pairs import BytePairs, read_ranks, stand_ins, token_bytes, token_ids, token_round_trip, unpack_text
 from tabula.llm.corpus import repetition_report
 from tabula.llm.dialogue import KINDS, audit_conversations, cheapest_repair, repair_report, repaired_turns
 from tabula.llm.word_runs import search_texts, word_runs
@@ -22,15 +22,19 @@ def ranks():
     return read_ranks("byte_bpe_50k.tiktoken")
 
 
+#: The split pattern as published with the vocabulary.
+PUBLISHED = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 def library(pairs):
-    return tiktoken.Encoding("test", pat_str=PIECES.pattern, mergeable_ranks=pairs.ids, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=PUBLISHED, mergeable_ranks=pairs.ids, special_tokens={})
 
 
 def test_tokens_equal_the_tokenizer_library(ranks):
     pairs, rng = BytePairs(ranks), random.Random(1)
     known = library(pairs)
     newer = [chr(c) for c in list(stand_ins())[:300]]
-    alphabets = ["abcd ", "etaoinshrdlu", "a1 .'s\n\t", "  \x1c\x85é漢字🙂", "".join(newer) + "a1 "]
+    alphabets = ["abcd ", "etaoinshrdlu", "a1 .'srvetlmd\n\t", "  \x1c\x85é漢字🙂", "".join(newer) + "a1 "]
     texts = ["".join(rng.choices(rng.choice(alphabets), k=rng.randint(0, 40))) for _ in range(4000)]
     texts += ["a" * 50_000, "abcabd" * 5_000, " " * 3_000, "<|endoftext|>"]
     for text in texts:
