@@ -7,83 +7,55 @@ may arrive in any order and replaying one changes nothing.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula import schemas as S
 from tabula.operators.dedupe import latest_per_key
 from tabula.session import new_work_dir, read_table
-from tabula.streaming.common import latest_snapshot, schema_of, write_batch
 
-BUCKET = "key_bucket"
-CATALOGUE_SCHEMA = schema_of("bucket int, buckets int, merges int, folder string")
 #: Rows that one bucket of the delivery table is meant to hold.
 ROWS_PER_BUCKET = 2_000_000
 
 
-class LatestTable:
-    """A table keyed by ``key`` that keeps the row with the greatest ``version``.
-
-    Rows lie in ``buckets`` folders by a hash of their key. A merge reads and
-    rewrites only the buckets that its batch touches, each into a new folder,
-    and then writes a catalogue that names every bucket's current folder. A
-    merge that fails before that leaves the table as it was. Opening ``root``
-    again continues the table, with the number of buckets it was made with.
-    One writer at a time may merge.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, key: str, version: str, buckets: int = 64):
-        self.spark, self.root, self.key, self.version = spark, root.rstrip("/"), key, version
-        listed = latest_snapshot(spark, f"{self.root}/catalogue", CATALOGUE_SCHEMA).collect()
-        self.buckets = listed[0].buckets if listed else buckets
-        self.merges = listed[0].merges if listed else 0
-        self.folders = {r.bucket: r.folder for r in listed}
-        self.schema = None
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that :func:`merge_latest` keeps at ``path``, with its bucket as last column; None before the first merge."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int").alias(BUCKET)
 
-    def _read(self, buckets: set[int]) -> DataFrame | None:
-        paths = [f"{self.root}/{self.folders[b]}/{BUCKET}={b}" for b in sorted(buckets & self.folders.keys())]
-        if not paths:
-            return None
-        if self.schema is None:
-            self.schema = self.spark.read.parquet(paths[0]).schema
-        return self.spark.read.schema(self.schema).parquet(*paths)
+def merge_latest(batch: DataFrame, path: str, key: str, version: str, buckets: int = 64) -> None:
+    """Merge ``batch`` into the Parquet table at ``path``, which keeps the row with the greatest ``version`` of each ``key``.
 
-    def current(self) -> DataFrame | None:
-        """The table after the last merge; None before the first."""
-        return self._read(set(self.folders))
-
-    def merge(self, batch: DataFrame) -> None:
-        """Merge a batch that has the table's columns."""
-        touched = {r[0] for r in batch.select(self._bucket()).distinct().collect()}
-        if not touched:
-            return
-        # Versions of a key that fills the batch are combined inside each task before the rows move to their buckets.
-        rows = latest_per_key(batch, self.key, self.version)
-        stored = self._read(touched)
-        if stored is not None:
-            rows = rows.unionByName(stored)
-        rows = rows.select("*", self._bucket()).repartition(BUCKET)
-        if stored is not None:
-            rows = latest_per_key(rows, [BUCKET, self.key], self.version)
-        folder = f"rows-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(BUCKET).parquet(f"{self.root}/{folder}")
-
-        self.folders |= dict.fromkeys(touched, folder)
-        self.merges += 1
-        listed = [(b, self.buckets, self.merges, f) for b, f in self.folders.items()]
-        write_batch(self.spark.createDataFrame(listed, CATALOGUE_SCHEMA).coalesce(1), f"{self.root}/catalogue", self.merges)
+    The table is partitioned by a hash of the key, and Spark replaces only the
+    partitions that the batch touches, once all of their new rows are written.
+    A merge that fails can be run again, like any other. ``buckets`` must stay
+    the same for a table; another number raises an error. One writer at a time
+    may merge.
+    """
+    bucket = f"bucket_of_{buckets}"
+    # Versions of a key that fills the batch are combined inside each task before the rows move to their buckets.
+    rows = latest_per_key(batch, key, version).withColumn(bucket, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    stored = read_latest(batch.sparkSession, path)
+    if stored is not None:
+        touched = [r[0] for r in rows.select(bucket).distinct().collect()]
+        rows = rows.unionByName(stored.where(F.col(bucket).isin(touched))).repartition(bucket)
+        rows = latest_per_key(rows, [bucket, key], version)
+    else:
+        rows = rows.repartition(bucket)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(bucket).parquet(path)
 
 
 def delivery_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest version of each delivery record, built by merging yearly batches of recorded_at, then replaying one."""
     table = read_table(spark, data_dir, "deliveries")
     buckets = max(8, -(-table.count() // ROWS_PER_BUCKET))
-    curated = LatestTable(spark, new_work_dir(spark, "delivery-latest"), S.DELIVERY_KEY, "recorded_at", buckets)
+    path = new_work_dir(spark, "delivery-latest")
     first, last = table.agg(F.min(F.year("recorded_at")), F.max(F.year("recorded_at"))).first()
     years = range(first, last + 1) if first else []
 
@@ -92,10 +64,8 @@ def delivery_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         start, end = (F.lit(f"{y}-01-01").cast(table.schema["recorded_at"].dataType) for y in (year, year + 1))
         return table.where((F.col("recorded_at") >= start) & (F.col("recorded_at") < end))
 
-    for year in years:
-        curated.merge(recorded_in(year))
-    for year in years[:1]:
-        # Replaying a batch must leave the table as it is.
-        curated.merge(recorded_in(year))
-    result = curated.current()
-    return result if result is not None else spark.createDataFrame([], table.schema)
+    # Replaying the first batch must leave the table as it is.
+    for year in [*years, *years[:1]]:
+        merge_latest(recorded_in(year), path, S.DELIVERY_KEY, "recorded_at", buckets)
+    result = read_latest(spark, path)
+    return result.select(*table.columns) if result is not None else spark.createDataFrame([], table.schema)

@@ -17,8 +17,9 @@ from tabula import schemas as S
 from tabula.functions.text import fold_lower, fold_upper, parse_decimal
 from tabula.operators import cleaning, encoding, profiling
 from tabula.operators.best_splits import best_splits
+from tabula.operators.combinations import exact_medians, telling_combinations
 from tabula.operators.split import with_keyed_part
-from tabula.session import new_work_dir, read_table
+from tabula.session import new_work_dir, read_table, spread
 
 # Seed and weights of the keyed train/test split of press runs.
 SPLIT_SEED = 1
@@ -323,3 +324,25 @@ def band_best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_splits(values, S.PRESS_FEATURES).withColumnsRenamed(
         {"n_rows": "n_runs", "rate_inside": "band_rate_inside", "rate_outside": "band_rate_outside"}
     )
+
+
+def band_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of settings, of any size, that go with band defects more than any of their parts does.
+
+    A category is a setting by its folded value, a measurement by being 'low',
+    up to the column's median, or 'high'.
+    """
+    runs = spread(press_runs(spark, data_dir)).where(folded_label().isin(*S.PRESS_LABELS))
+    measured = F.array(*[F.struct(F.lit(c).alias("feature"), parse_decimal(c).alias("number")) for c in S.PRESS_MEASUREMENTS])
+    medians = dict(exact_medians(runs.select(F.inline(measured))).collect())
+
+    def level(column: str) -> Column:
+        number = parse_decimal(column)
+        return F.when(number <= medians.get(column), "low").when(number.isNotNull(), "high")
+
+    values = {c: folded_category(c) for c in S.PRESS_CATEGORICAL} | {c: level(c) for c in S.PRESS_MEASUREMENTS}
+    settings = F.array(*[F.struct(F.lit(c).alias("feature"), v.alias("value")) for c, v in values.items()])
+    rows = runs.select((folded_label() == "band").alias("positive"), settings.alias("settings"))
+    return telling_combinations(rows, S.PRESS_FEATURES).withColumnsRenamed(
+        {"n_rows": "n_runs", "n_positive": "n_band", "rate": "band_rate"}
+    )

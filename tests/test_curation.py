@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
+
+import pytest
+from pyspark.errors import AnalysisException
 
 from tabula.operators.dedupe import latest_per_key
 from tabula.plans import result_sql
-from tabula.plans.curation import LatestTable, delivery_latest_upsert
+from tabula.plans.curation import delivery_latest_upsert, merge_latest, read_latest
 from tests.conftest import assert_matches_sql, data_dir
 
 DDL = "record_id bigint, recorded_at timestamp_ntz, value int"
@@ -27,29 +29,43 @@ def _rows():
     ]
 
 
+def _merge(spark, rows, path, **options):
+    merge_latest(spark.createDataFrame(rows, DDL), path, "record_id", "recorded_at", **options)
+
+
+def _stored(spark, path):
+    return sorted(tuple(r)[:3] for r in read_latest(spark, path).collect())
+
+
 def test_merge_order_and_replay_do_not_matter(spark, tmp_path):
     rows = _rows()
     batches = [rows[:3], rows[3:5], rows[5:]]
     expected = sorted(tuple(r) for r in latest_per_key(spark.createDataFrame(rows, DDL), "record_id", "recorded_at").collect())
     for order in ([0, 1, 2], [2, 0, 1], [1, 2, 0, 1]):
-        table = LatestTable(spark, os.path.join(str(tmp_path), "-".join(map(str, order))), "record_id", "recorded_at")
+        path = str(tmp_path / "-".join(map(str, order)))
         for i in order:
-            table.merge(spark.createDataFrame(batches[i], DDL))
-        assert sorted(tuple(r) for r in table.current().collect()) == expected
+            _merge(spark, batches[i], path)
+        assert _stored(spark, path) == expected
     assert [r[2] for r in expected] == [12, 21, None]
 
 
-def test_merge_rewrites_only_touched_buckets_and_survives_reopening(spark, tmp_path):
-    root = str(tmp_path / "table")
-    rows = [(i, dt.datetime(2025, 1, 1), i) for i in range(200)]
-    LatestTable(spark, root, "record_id", "recorded_at", buckets=16).merge(spark.createDataFrame(rows, DDL))
-    table = LatestTable(spark, root, "record_id", "recorded_at")
-    before = dict(table.folders)
-    table.merge(spark.createDataFrame([(7, dt.datetime(2025, 1, 2), -7)], DDL))
-    assert len(before) == 16 and sum(before[b] != table.folders[b] for b in before) == 1
-    assert {r.record_id: r.value for r in table.current().collect()} == {i: -7 if i == 7 else i for i in range(200)}
-    table.merge(spark.createDataFrame([], DDL))
-    assert table.current().count() == 200
+def test_merge_rewrites_only_touched_partitions(spark, tmp_path):
+    path = tmp_path / "table"
+    _merge(spark, [(i, dt.datetime(2025, 1, 1), i) for i in range(200)], str(path), buckets=16)
+    before = {str(f) for f in path.glob("bucket_of_16=*/*.parquet")}
+    _merge(spark, [(7, dt.datetime(2025, 1, 2), -7)], str(path), buckets=16)
+    assert len(before - {str(f) for f in path.glob("bucket_of_16=*/*.parquet")}) == 1
+    expected = [-7 if i == 7 else i for i in range(200)]
+    assert [r[2] for r in _stored(spark, str(path))] == expected
+    _merge(spark, [], str(path), buckets=16)
+    assert [r[2] for r in _stored(spark, str(path))] == expected
+
+
+def test_another_number_of_buckets_is_refused(spark, tmp_path):
+    _merge(spark, _rows(), str(tmp_path / "table"), buckets=4)
+    with pytest.raises(AnalysisException):
+        _merge(spark, _rows(), str(tmp_path / "table"), buckets=8)
+    assert read_latest(spark, str(tmp_path / "none")) is None
 
 
 def test_newest_rows_of_numbers_and_times_need_no_sort(spark):
