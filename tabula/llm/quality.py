@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -17,23 +18,34 @@ STOPS = b".,;:"
 SHOUTS = b"!?"
 DIGITS = string.digits.encode()
 PASSAGE_WORDS = 200
-FEATURES = 9
+LOOKS = 9
+#: Numbers that hashed words, and as many that hashed pairs of neighbouring words, are counted in.
+TERMS = 64
+FEATURES = LOOKS + 2 * TERMS
 
 
-def passage_features(words: list[str]) -> tuple[float, ...]:
-    """What a passage looks like: length, repetition, word length, capitals, symbols, marks and digits."""
+def passage_features(words: list[str]) -> np.ndarray:
+    """What a passage looks like and says.
+
+    First come length, repetition, word length, capitals, symbols, marks and
+    digits, then the shares of hashed words and of hashed pairs of neighbours,
+    which change with the order of the words.
+    """
     n = len(words)
     if not n:
-        return (0.0,) * FEATURES
+        return np.zeros(FEATURES, dtype=np.float32)
     data = " ".join(words).encode()
     kinds = [(len(data) - len(data.translate(None, chars))) / n for chars in (SYMBOLS, STOPS, SHOUTS, DIGITS)]
     same_as_last = sum(a == b for a, b in zip(words, words[1:])) / n
-    return (
-        float(np.log1p(n)), len(set(words)) / n, same_as_last, len(data) / n / 8, sum(map(str.isupper, words)) / n, *kinds
-    )
+    looks = np.log1p(n), len(set(words)) / n, same_as_last, len(data) / n / 8, sum(map(str.isupper, words)) / n, *kinds
+    # bytes.lower() changes A-Z only.
+    hashes = np.fromiter(map(crc32, data.lower().split(b" ")), np.uint64, n)
+    pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)
+    terms = np.concatenate([hashes % np.uint64(TERMS), pairs % np.uint64(TERMS) + np.uint64(TERMS)]).astype(np.int64)
+    return np.concatenate([looks, np.bincount(terms, minlength=2 * TERMS) / n]).astype(np.float32)
 
 
-def document_passages(text: str) -> list[tuple[float, ...]]:
+def document_passages(text: str) -> list[np.ndarray]:
     """Features of every line of a text, lines over ``PASSAGE_WORDS`` words in parts; one empty passage if there is none."""
     lines = [line.split() for line in text.split("\n")]
     return [
@@ -85,8 +97,10 @@ def _inputs(bags: list[np.ndarray], mean=None, scale=None):
     if mean is None:
         mean, scale = raw.mean(axis=0), raw.std(axis=0) + 1e-6
     x = np.clip((raw - mean) / scale, -6, 6)
+    # All terms together weigh about as much as two of the looks, so that they do not drown them.
+    x[:, LOOKS:] /= TERMS**0.5
     starts = np.cumsum([0, *map(len, bags[:-1])])
-    return np.column_stack([x, np.ones(len(x))]), np.maximum(np.expm1(raw[:, 0]), 1.0), starts, mean, scale
+    return np.column_stack([x, np.ones(len(x), dtype=x.dtype)]), np.maximum(np.expm1(raw[:, 0]), 1.0), starts, mean, scale
 
 
 def fit_quality(
@@ -102,27 +116,28 @@ def fit_quality(
 ) -> QualityModel:
     """Fit on about ``sample_rows`` labelled documents where ``learn`` (a condition on ``labels``) holds.
 
-    Passages are encoded on the executors; the driver gets nine numbers for
-    each passage of the sample and runs Adam on them. Without labels every text
+    Passages are encoded on the executors; the driver gets ``FEATURES`` numbers
+    for each passage of the sample and runs Adam on them. Without labels every text
     scores one half.
     """
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.asarray(document_passages(t)).ravel())
+        return texts.map(lambda t: np.asarray(document_passages(t)).tobytes())
 
     sample = labelled_sample(docs, labels, label, sample_rows, id_col, text_col, learn)
     rows = sample.select("id", "label", encoded("text").alias("x")).toPandas().sort_values("id")
     rng = np.random.default_rng(7)
     gate = width // 2
     weights = [
-        rng.normal(0, 0.3, shape) for shape in ((FEATURES + 1, width), (width, gate), (width, gate), (gate,), (width + 1,))
+        rng.normal(0, 0.3, shape).astype(np.float32)
+        for shape in ((FEATURES + 1, width), (width, gate), (width, gate), (gate,), (width + 1,))
     ]
     if rows.empty:
         weights[-1][:] = 0
-        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), *weights)
-    x, words, starts, mean, scale = _inputs([np.asarray(r).reshape(-1, FEATURES) for r in rows["x"]])
-    y = rows["label"].to_numpy()
+        return QualityModel(np.zeros(FEATURES, np.float32), np.ones(FEATURES, np.float32), *weights)
+    x, words, starts, mean, scale = _inputs([np.frombuffer(r, np.float32).reshape(-1, FEATURES) for r in rows["x"]])
+    y = rows["label"].to_numpy(np.float32)
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, steps + 1):
         for w, g, m, v in zip(weights, bag_scores(weights, x, words, starts, y), first, second):

@@ -55,6 +55,22 @@ def test_quality(spark):
     assert docs.limit(3).select(quality_score(F.col("text"), unlabelled)).first()[0] == 0.5
 
 
+def test_quality_reads_the_order_of_words(spark):
+    """Made-up sentences against the same words shuffled: both look alike and hold the same words."""
+    rng = random.Random(8)
+    parts = [["the", "a", "this"], ["old", "small", "green"], ["ship", "dog", "tree"], ["sees", "meets", "likes"], ["some"], ["rain", "bread"]]
+    rows = []
+    for i in range(1200):
+        words = [rng.choice(p) for _ in range(6) for p in parts]
+        if i % 2:
+            rng.shuffle(words)
+        rows.append((i, " ".join(words), 1 - i % 2))
+    docs, held = spark.createDataFrame(rows, "doc_id long, text string, quality int").repartition(4), in_fold("doc_id", 4, 2)
+    model = fit_quality(docs, docs.select("doc_id", "quality"), ~held)
+    right = (quality_score(F.col("text"), model) >= 0.5) == (F.col("quality") == 1)
+    assert docs.where(held).agg(F.avg(right.cast("int"))).first()[0] > 0.95
+
+
 def test_language(spark):
     docs, held = texts(spark), in_fold("doc_id", 3, 1)
     model = fit_language(docs, ~held)
