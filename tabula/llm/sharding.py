@@ -128,10 +128,14 @@ def with_mixed_shards(docs: DataFrame, shards: int, text_col: str = "text", **mi
     of the mixture, and a stretch of its slots holds the sources at their target
     weights.
     """
-    dealt = deal_shards(docs, shards, text_col)
-    mixed = mix_sources(dealt, **mixture, prefix="__mix_")
-    ranges = F.floor(F.col("__mix_position") / ROWS_PER_TASK)
-    return number_rows(mixed, ["shard"], ["__mix_position"], "slot", ranges=ranges).select(*dealt.columns, "slot")
+    mixed = mix_sources(docs, **mixture, prefix="__mix_").drop("__mix_lane", "__mix_block", "__mix_slot")
+    return with_ordered_shards(mixed, shards, "__mix_position", text_col).drop("__mix_position")
+
+
+def with_ordered_shards(docs: DataFrame, shards: int, position: str, text_col: str = "text") -> DataFrame:
+    """``with_shards`` with each shard's slots in the order of ``position``, whole numbers from 0 that no two rows share."""
+    ranges = F.floor(F.col(position) / ROWS_PER_TASK)
+    return number_rows(deal_shards(docs, shards, text_col), ["shard"], [position], "slot", ranges=ranges)
 
 
 def shard_assignments(docs: DataFrame, shards: int, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
