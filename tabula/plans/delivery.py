@@ -300,14 +300,17 @@ def record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per record: rows, distinct versions (recorded_at), first and last version time, and whether corrections changed the label.
 
     An audit of the correction stream behind the latest-version table; one
-    aggregation by record_id, partially combined in each task.
+    aggregation by record_id, partially combined in each task. Only the version
+    times are counted as distinct values; a second such column would make every
+    row move once more for each.
     """
+    label = F.col(S.DELIVERY_TARGET)
     return deliveries(spark, data_dir).groupBy(S.DELIVERY_KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("recorded_at").alias("n_versions"),
         F.min("recorded_at").alias("first_recorded_at"),
         F.max("recorded_at").alias("last_recorded_at"),
-        (F.countDistinct(S.DELIVERY_TARGET) > 1).alias("label_changed"),
+        F.coalesce(F.min(label) < F.max(label), F.lit(False)).alias("label_changed"),
     )
 
 

@@ -40,3 +40,9 @@ JOBS = {
 def test_matches_result_sql(spark, name, scale):
     directory = data_dir(scale)
     assert_matches_sql(JOBS[name](spark, directory), result_sql(name), directory)
+
+
+def test_record_versions_move_each_row_once(spark):
+    # An Expand would send one more copy of every row for each further column of distinct values.
+    plan = delivery.record_versions(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
