@@ -39,18 +39,26 @@ def test_error(scored: DataFrame, prediction: Column | str = "prediction", label
     return acc.select(F.col("n").alias("n_test"), "accuracy", (F.lit(1.0) - F.col("accuracy")).alias("test_error"))
 
 
-def confusion_counts(scored: DataFrame, label: Column | str = "label", prediction: Column | str = "prediction") -> DataFrame:
-    """Rows per (label, prediction) pair, keeping classes that are only predicted."""
-    return scored.groupBy(_col(label).alias("label"), _col(prediction).alias("prediction")).agg(F.count(F.lit(1)).alias("n"))
+def confusion_counts(
+    scored: DataFrame, label: Column | str = "label", prediction: Column | str = "prediction", weight: Column | str | None = None
+) -> DataFrame:
+    """Rows per (label, prediction) pair, keeping classes that are only predicted; a row may stand for ``weight`` equal ones."""
+    n = F.count(F.lit(1)) if weight is None else F.sum(_col(weight).cast("long"))
+    return scored.groupBy(_col(label).alias("label"), _col(prediction).alias("prediction")).agg(n.alias("n"))
 
 
-def _score_counts(scored: DataFrame, score: Column | str, label: Column | str) -> DataFrame:
+def _score_counts(scored: DataFrame, score: Column | str, label: Column | str, weight: Column | str | None = None) -> DataFrame:
     lab = _col(label).cast("double")
+    n = F.lit(1) if weight is None else _col(weight)
+
+    def rows_of(value: float) -> Column:
+        return F.sum(F.when(F.col("label") == value, F.col("n")).otherwise(0))
+
     return (
-        scored.select(_col(score).cast("double").alias("score"), lab.alias("label"))
+        scored.select(_col(score).cast("double").alias("score"), lab.alias("label"), n.cast("long").alias("n"))
         .where(F.col("label").isin(0.0, 1.0) & F.col("score").isNotNull())
         .groupBy("score")
-        .agg(F.count_if(F.col("label") == 1.0).alias("pos"), F.count_if(F.col("label") == 0.0).alias("neg"))
+        .agg(rows_of(1.0).alias("pos"), rows_of(0.0).alias("neg"))
     )
 
 
@@ -65,18 +73,20 @@ def _range_buckets(df: DataFrame, column: str, n_buckets: int, rel_error: float)
     return bucketed, cuts
 
 
-def roc_auc(scored: DataFrame, score: Column | str, label: Column | str, scores_per_range: int = 100_000) -> DataFrame:
+def roc_auc(
+    scored: DataFrame, score: Column | str, label: Column | str, scores_per_range: int = 100_000, weight: Column | str | None = None
+) -> DataFrame:
     """Exact area under the ROC curve: the share of (positive, negative) pairs the score orders right, ties half.
 
-    One row: n_pos, n_neg, roc_auc. Every distinct score is a threshold. The
-    rows are reduced to (score, pos, neg); the distinct scores are cut into
+    One row: n_pos, n_neg, roc_auc. Every distinct score is a threshold, and
+    a row may stand for ``weight`` equal ones. The rows are reduced to (score, pos, neg); the distinct scores are cut into
     ranges by approximate quantiles, each range computes its own running sum
     of negatives, and each range's offset comes from the small table of range
     totals. No step sorts all scores in one task.
     """
     # The quantiles, the range totals and the ranking all read the table of distinct scores, so it is written once.
     spark, path = scored.sparkSession, new_work_dir(scored.sparkSession, "score-counts")
-    _score_counts(scored, score, label).write.parquet(path)
+    _score_counts(scored, score, label, weight).write.parquet(path)
     counts = spark.read.schema("score double, pos bigint, neg bigint").parquet(path)
     n_buckets = max(8, -(-counts.count() // scores_per_range))
     bucketed, _ = _range_buckets(counts, "score", n_buckets, 0.1 / n_buckets)
@@ -140,7 +150,7 @@ def roc_auc_approx(scored: DataFrame, score: Column | str, label: Column | str,
     )
 
 
-def roc_auc_value(scored: DataFrame, score: Column | str, label: Column | str) -> float:
+def roc_auc_value(scored: DataFrame, score: Column | str, label: Column | str, weight: Column | str | None = None) -> float:
     """The exact ROC AUC as a number (0.5 when a class is absent)."""
-    row = roc_auc(scored, score, label).first()
+    row = roc_auc(scored, score, label, weight=weight).first()
     return 0.5 if row is None or row["roc_auc"] is None else float(row["roc_auc"])

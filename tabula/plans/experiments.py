@@ -23,7 +23,7 @@ from tabula.operators import cleaning, encoding, metrics, models
 from tabula.operators.perceptron import prepared_rows
 from tabula.operators.split import keyed_split
 from tabula.functions.keyed import keyed_uniform
-from tabula.operators.tuning import SearchResult, holdout_search, pick_best
+from tabula.operators.tuning import SearchResult, pick_best
 from tabula.session import new_work_dir, read_table, spread
 
 # Outer split: seed and weights of the keyed train/test split.
@@ -117,7 +117,7 @@ def weighted_accuracy(model: PipelineModel, rows: DataFrame, target: str) -> flo
     return float(row["a"]) if row["a"] is not None else float("nan")
 
 
-def compressed_parts(split: Split) -> DataFrame:
+def compressed_parts(split: Split, holdout: float = LOGISTIC_HOLDOUT) -> DataFrame:
     """One pass over the complete rows: row counts per (part, features, label).
 
     The part is 'test' for the outer test keys, and inside the training keys
@@ -128,7 +128,7 @@ def compressed_parts(split: Split) -> DataFrame:
     train_share = split.weights[0] / sum(split.weights)
     part = (
         F.when(keyed_uniform(split.key, split.seed) >= F.lit(train_share), F.lit("test"))
-        .when(keyed_uniform(split.key, HOLDOUT_SEED) >= F.lit(1.0 - LOGISTIC_HOLDOUT), F.lit("holdout"))
+        .when(keyed_uniform(split.key, HOLDOUT_SEED) >= F.lit(1.0 - holdout), F.lit("holdout"))
         .otherwise(F.lit("fit"))
     )
     return models.compress_rows(split.complete.withColumn("part", part), ["part", *split.features, split.target])
@@ -299,44 +299,62 @@ def mlp_pipeline(features: list[str], target: str, step_size: float, layers: lis
 
 
 def holdout_auc(model: PipelineModel, rows: DataFrame) -> float:
-    """ROC AUC of the class-1 probability against the same indexed label the model was trained on."""
-    scored = model.transform(rows).select(models.probability_of("probability", 1).alias("score"), F.col("label_index"))
-    return metrics.roc_auc_value(scored, "score", "label_index")
-
-
-def tune_mlp(split: Split, normalize: bool = True, categorical: list[str] | None = None, grid=MLP_STEP_GRID, parallelism: int = 3) -> SearchResult:
-    """Try each step size on the keyed hold-out; the highest hold-out AUC wins (earliest on ties) and is refitted."""
+    """ROC AUC of the class-1 probability over weighted rows, against the same indexed label the model was trained on."""
+    scored = model.transform(rows).select(models.probability_of("probability", 1).alias("score"), "label_index", "weight")
+    return metrics.roc_auc_value(scored, "score", "label_index", "weight")
+
+
+def tune_mlp(
+    split: Split,
+    normalize: bool = True,
+    categorical: list[str] | None = None,
+    grid=MLP_STEP_GRID,
+    parallelism: int = 3,
+    parts: DataFrame | None = None,
+) -> SearchResult:
+    """Try each step size on the keyed hold-out; the highest hold-out AUC wins (earliest on ties) and is refitted.
+
+    Fits and hold-out scores read the compressed parts (made with ``MLP_HOLDOUT``), as in the logistic search.
+    """
+    cached = None
+    if parts is None:
+        cached, parts = persist_compact(compressed_parts(split, MLP_HOLDOUT))
 
     def stages(step: float) -> list:
         return mlp_pipeline(split.features, split.target, step, None, normalize, categorical).getStages()
 
-    return holdout_search(
-        spread(split.train),
-        split.key,
-        HOLDOUT_SEED,
-        MLP_HOLDOUT,
-        list(grid),
-        fit=lambda fit_perceptron, step: fit_perceptron(stages(step)[-1]),
-        evaluate=holdout_auc,
-        higher_is_better=True,
-        parallelism=parallelism,
-        persist_input=False,
-        prepare=lambda rows: prepared_rows(stages(grid[0])[:-1], rows, "label_index", "features" if normalize else "raw_features"),
-    )
+    def prepared(rows: DataFrame):
+        return prepared_rows(stages(grid[0])[:-1], rows, "label_index", "features" if normalize else "raw_features", "weight")
+
+    try:
+        holdout_rows = parts.where(F.col("part") == "holdout")
+        with prepared(parts.where(F.col("part") == "fit")) as fit, ThreadPoolExecutor(max_workers=min(parallelism, len(grid))) as pool:
+            scores = list(pool.map(lambda step: holdout_auc(fit(stages(step)[-1]), holdout_rows), grid))
+        best = pick_best(scores, higher_is_better=True)
+        with prepared(parts.where(F.col("part") != "test")) as fit:
+            model = fit(stages(grid[best])[-1])
+        return SearchResult(list(grid), scores, best, model)
+    finally:
+        if cached is not None:
+            cached.unpersist()
 
 
 def label_confusion(model: PipelineModel, rows: DataFrame, target: str) -> DataFrame:
-    """Confusion counts of the test rows with both classes written as the original label values."""
+    """Confusion counts of weighted test rows with both classes written as the original label values."""
     labels = model.stages[0].labels
     scored = model.transform(rows)
     named = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels).transform(scored)
-    return metrics.confusion_counts(named, F.col(target).cast("string"), F.col("predicted_label"))
+    return metrics.confusion_counts(named, F.col(target).cast("string"), F.col("predicted_label"), "weight")
 
 
 def run_mlp(split: Split, parallelism: int = 3) -> ExperimentResult:
-    search = tune_mlp(split, parallelism=parallelism)
-    confusion = label_confusion(search.model, split.test, split.target)
-    rows = confusion.collect()
+    """Tune the step size, refit, and count the test part's predictions, all from one pass over the rows."""
+    cached, parts = persist_compact(compressed_parts(split, MLP_HOLDOUT))
+    try:
+        search = tune_mlp(split, parallelism=parallelism, parts=parts)
+        rows = label_confusion(search.model, parts.where(F.col("part") == "test"), split.target).collect()
+    finally:
+        cached.unpersist()
     n = sum(r["n"] for r in rows)
     right = sum(r["n"] for r in rows if r["label"] == r["prediction"])
     return ExperimentResult(
