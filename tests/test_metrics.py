@@ -89,3 +89,12 @@ def test_auc_of_no_rows_is_null(spark):
     empty = spark.createDataFrame([], "score double, label int")
     for auc in (metrics.roc_auc, metrics.roc_auc_approx):
         assert tuple(auc(empty, "score", "label").first()) == (0, 0, None)
+
+
+def test_counted_rows_give_the_metrics_of_all_rows(spark):
+    # Made-up scores: 2,000 rows of a few kinds.
+    rows = spark.range(2000).select((F.col("id") % 7 / 7).alias("score"), (F.col("id") % 3 % 2).cast("double").alias("label"))
+    rows = rows.withColumn("prediction", (F.col("score") > 0.5).cast("double"))
+    counted = rows.groupBy("score", "label", "prediction").agg(F.count("*").cast("double").alias("weight"))
+    assert metrics.roc_auc(rows, "score", "label").first() == metrics.roc_auc(counted, "score", "label", weight="weight").first()
+    assert set(metrics.confusion_counts(rows).collect()) == set(metrics.confusion_counts(counted, weight="weight").collect())
