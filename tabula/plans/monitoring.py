@@ -239,10 +239,12 @@ def delivery_model_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
         ((F.col("prediction") == positive) == (y == 1)).alias("right_perceptron"),
     )
     path = new_work_dir(spark, "model-intervals")
-    scored.write.parquet(path)
-    scored = spark.read.parquet(path)
+    scored.write.parquet(f"{path}/scored")
+    scored = spark.read.parquet(f"{path}/scored")
     names = ["logistic", "perceptron"]
     accuracy = scored.agg(*[F.avg(F.col(f"right_{m}").cast("double")).alias(m) for m in names]).first()
     estimates = [("accuracy", m, accuracy[m]) for m in names] + [("roc_auc", m, roc_auc_value(scored, f"p_{m}", "y")) for m in names]
     table = spark.createDataFrame(estimates, "metric string, model string, estimate double")
-    return metric_intervals(resampled_metrics(scored, split.key, names), table, *names)
+    # Both the models and their difference read the resamples, so these are written once.
+    resampled_metrics(scored, split.key, names).write.parquet(f"{path}/resampled")
+    return metric_intervals(spark.read.parquet(f"{path}/resampled"), table, *names)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabula import schemas as S
-from tabula.operators.bootstrap import draws, metric_intervals, resampled_metrics
+from tabula.operators.bootstrap import alike_records, draws, group_draws, metric_intervals, resampled_metrics
 from tabula.operators.history import known_before
 from tabula.plans import delivery, experiments, monitoring, result_sql
 from tests.conftest import assert_matches_sql, data_dir
@@ -130,3 +130,14 @@ def test_intervals_match_a_plain_bootstrap(spark):
         low, high = plain[r.metric, r.model].quantile([0.025, 0.975])
         assert math.isclose(r.estimate, whole[r.metric, r.model], abs_tol=1e-9)
         assert abs(r.lower - low) < 0.2 * (high - low) and abs(r.upper - high) < 0.2 * (high - low), (r, low, high)
+
+
+def test_records_that_are_alike_are_drawn_as_one_group(spark):
+    # Made-up rows: 30,000 records, every tenth with a second row, that differ in few ways.
+    rows = spark.range(33_000).select((F.col("id") % 30_000).alias("record"), (F.col("id") % 10).alias("code"))
+    groups = alike_records(rows, ["code"]).toPandas()
+    assert len(groups) == 20 and groups["size"].sum() == 30_000
+    assert sum(size * sum(n) for size, n in zip(groups["size"], groups["n"])) == 33_000
+    found = group_draws(np.arange(300), np.full(300, 900), 100)
+    assert abs(found.mean() - 900) < 1 and abs(found.var() - 900) < 30
+    assert (group_draws(np.arange(9), np.ones(9, int), 5) == draws(np.arange(9), 5)).all()
