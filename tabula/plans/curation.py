@@ -17,6 +17,8 @@ from tabula.session import new_work_dir, read_table
 
 #: Rows that one bucket of the delivery table is meant to hold.
 ROWS_PER_BUCKET = 2_000_000
+#: Rows that one task merges, about; their keys are held in memory.
+ROWS_PER_TASK = 500_000
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
@@ -38,16 +40,16 @@ def merge_latest(batch: DataFrame, path: str, key: str, version: str, buckets: i
     the same for a table; another number raises an error. One writer at a time
     may merge.
     """
-    bucket = f"bucket_of_{buckets}"
-    # Versions of a key that fills the batch are combined inside each task before the rows move to their buckets.
-    rows = latest_per_key(batch, key, version).withColumn(bucket, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    bucket, part = f"bucket_of_{buckets}", f"part_of_{buckets}"
+    rows = batch.withColumn(bucket, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
     stored = read_latest(batch.sparkSession, path)
     if stored is not None:
         touched = [r[0] for r in rows.select(bucket).distinct().collect()]
-        rows = rows.unionByName(stored.where(F.col(bucket).isin(touched))).repartition(bucket)
-        rows = latest_per_key(rows, [bucket, key], version)
-    else:
-        rows = rows.repartition(bucket)
+        rows = rows.unionByName(stored.where(F.col(bucket).isin(touched)))
+    # Large buckets are merged by several tasks, each with its own keys, so that no task grows with the table.
+    parts = max(1, -(-rows.count() // (buckets * ROWS_PER_TASK)))
+    rows = rows.withColumn(part, F.col(bucket) * parts + F.pmod(F.xxhash64(F.lit("part"), key), F.lit(parts)).cast("int"))
+    rows = latest_per_key(rows.repartitionById(buckets * parts, F.col(part)), [bucket, part, key], version).drop(part)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(bucket).parquet(path)
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tabula.operators.dedupe import latest_per_key
-from tabula.plans import result_sql
+from tabula.plans import curation, result_sql
 from tabula.plans.curation import delivery_latest_upsert, merge_latest, read_latest
 from tests.conftest import assert_matches_sql, data_dir
 
@@ -61,6 +61,16 @@ def test_merge_rewrites_only_touched_partitions(spark, tmp_path):
     assert [r[2] for r in _stored(spark, str(path))] == expected
 
 
+def test_large_buckets_are_merged_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(curation, "ROWS_PER_TASK", 50)
+    path = tmp_path / "table"
+    for value in (1, 2):
+        _merge(spark, [(i, dt.datetime(2025, 1, value), value) for i in range(400)], str(path), buckets=2)
+    # 400 old and 400 new rows in two buckets, 50 a task.
+    assert len(list(path.glob("bucket_of_2=*/*.parquet"))) == 16
+    assert [r[2] for r in _stored(spark, str(path))] == [2] * 400
+
+
 def test_another_number_of_buckets_is_refused(spark, tmp_path):
     _merge(spark, _rows(), str(tmp_path / "table"), buckets=4)
     with pytest.raises(AnalysisException):
