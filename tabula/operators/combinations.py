@@ -67,11 +67,17 @@ def count_combinations(blocks: DataFrame, combinations: np.ndarray, n_settings:
             step = max(1, CHUNK_BYTES // (8 * bits.shape[1]))
             for at in range(0, len(wanted), step):
                 part = wanted[at : at + step]
-                both = bits[part[:, 0] + 1]
-                for column in part.T[1:]:
-                    both &= bits[column + 1]
+                both = bits[part[:, -1] + 1]
+                if part.shape[1] > 1:
+                    # Neighbours mostly differ in their last setting only; what they share is combined once.
+                    new = np.r_[True, (part[1:, :-1] != part[:-1, :-1]).any(axis=1)]
+                    shared_bits = bits[part[new, 0] + 1]
+                    for column in part[new, 1:-1].T:
+                        shared_bits &= bits[column + 1]
+                    both &= shared_bits[np.cumsum(new) - 1]
                 found[0, at : at + step] += np.bitwise_count(both).sum(axis=1, dtype=np.int64)
-                found[1, at : at + step] += np.bitwise_count(both & bits[0]).sum(axis=1, dtype=np.int64)
+                both &= bits[0]
+                found[1, at : at + step] += np.bitwise_count(both).sum(axis=1, dtype=np.int64)
         places = np.flatnonzero(found[0])
         yield pd.DataFrame({"place": places, "n": found[0, places], "pos": found[1, places]})
 
@@ -93,6 +99,22 @@ def extend(frequent: np.ndarray, feature_of: np.ndarray) -> np.ndarray:
     return joined[feature_of[joined[:, -2]] != feature_of[joined[:, -1]]]
 
 
+def parts_of(settings: tuple[int, ...]) -> list[tuple[int, ...]]:
+    """The combinations left by dropping one setting."""
+    return [settings[:i] + settings[i + 1 :] for i in range(len(settings))]
+
+
+def may_gain(n: int, pos: int, part: tuple[int, int], least: float) -> float:
+    """The most that one setting can add to the rate of any combination that holds a given one.
+
+    The given combination has ``n`` rows, ``pos`` of them positive, and ``part``
+    are these counts without the setting. In a longer combination of at least
+    ``least`` rows the setting rules out no more negative rows than it does here.
+    """
+    ruled_out = (part[0] - part[1]) - (n - pos)
+    return min(1.0, pos / least) * ruled_out / (least + ruled_out)
+
+
 def telling_combinations(rows: DataFrame, features: list[str], least_share: float = 0.1, least_gain: float = 0.05) -> DataFrame:
     """Combinations of settings that go with the label: combination, n_settings, n_rows, n_positive and rate.
 
@@ -104,7 +126,8 @@ def telling_combinations(rows: DataFrame, features: list[str], least_share: floa
     that of every combination with one setting fewer; without its only setting,
     these are all rows. Without rows nothing is returned.
 
-    Combinations grow by one setting at a time, and only common ones grow on.
+    Combinations grow by one setting at a time, and only common ones grow on in
+    which each setting can still make that difference; one that nearly all rows have can't.
     How many there are depends on the features and ``least_share``, not on the
     number of rows, so the driver may hold them; the rows stay on the executors
     as bits.
@@ -128,15 +151,19 @@ def telling_combinations(rows: DataFrame, features: list[str], least_share: floa
 
     feature_of = np.array([order[s.split("=")[0]] for s in common])
     wanted = np.arange(len(common))[:, None]
-    shorter, found = {(): positive / total}, []
+    shorter, found = {(): (total, positive)}, []
     while len(wanted):
         counts = count_combinations(blocks, wanted, len(common), least)
-        frequent = wanted[counts["place"]]
-        rates = {}
-        for settings, n, pos in zip(map(tuple, frequent.tolist()), counts["n"].tolist(), counts["pos"].tolist()):
-            rates[settings] = rate = pos / n
-            if all(rate >= shorter[settings[:i] + settings[i + 1 :]] + least_gain - 1e-9 for i in range(len(settings))):
-                found.append((" & ".join(common[s] for s in settings), len(settings), n, pos, rate))
-        shorter = rates
-        wanted = extend(frequent, feature_of) if len(frequent) else frequent
+        grown, growing = {}, []
+        for place, n, pos in zip(counts["place"].tolist(), counts["n"].tolist(), counts["pos"].tolist()):
+            settings = tuple(wanted[place].tolist())
+            parts = [shorter[p] for p in parts_of(settings)]
+            if all(may_gain(n, pos, p, max(least, 1.0)) >= least_gain - 2e-9 for p in parts):
+                grown[settings] = (n, pos)
+                growing.append(place)
+            if all(pos / n >= p[1] / p[0] + least_gain - 1e-9 for p in parts):
+                found.append((" & ".join(common[s] for s in settings), len(settings), n, pos, pos / n))
+        shorter = grown
+        wanted = extend(wanted[growing], feature_of) if growing else wanted[:0]
+        wanted = wanted[np.array([all(p in shorter for p in parts_of(tuple(c))) for c in wanted.tolist()], dtype=bool)]
     return spark.createDataFrame(found, schema)

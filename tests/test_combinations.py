@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from tabula import schemas as S
+from tabula.operators import combinations as operator
 from tabula.operators.combinations import exact_medians, telling_combinations
 from tabula.plans import press
 from tests.conftest import data_dir
@@ -51,6 +52,17 @@ def test_combinations_equal_counting_all(spark, n, share, gain):
     assert sorted(tuple(r) for r in got.collect()) == _counted(rows, share, gain)
 
 
+def test_settings_of_nearly_all_rows_are_not_combined(spark, monkeypatch):
+    # Made-up rows: twelve features have one value throughout, only steam tells.
+    features = ["steam", *(f"same{i}" for i in range(12))]
+    rows = [(i % 4 == 0, [("steam", "YES" if i % 4 < 2 else "NO"), *((f, "x") for f in features[1:])]) for i in range(200)]
+    counted, count = [], operator.count_combinations
+    monkeypatch.setattr(operator, "count_combinations", lambda blocks, wanted, *rest: counted.append(len(wanted)) or count(blocks, wanted, *rest))
+    got = telling_combinations(spark.createDataFrame(rows, DDL), features).collect()
+    assert [tuple(r) for r in got] == [("steam=YES", 1, 100, 50, 0.5)]
+    assert sum(counted) == 14
+
+
 def test_no_rows_and_no_settings_give_nothing(spark):
     assert telling_combinations(spark.createDataFrame([], DDL), FEATURES).count() == 0
     assert telling_combinations(spark.createDataFrame([(True, []), (False, [("ink", None)])], DDL), FEATURES).count() == 0
