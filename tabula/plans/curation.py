@@ -42,12 +42,16 @@ def merge_latest(batch: DataFrame, path: str, key: str, version: str, buckets: i
     """
     bucket, part = f"bucket_of_{buckets}", f"part_of_{buckets}"
     rows = batch.withColumn(bucket, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    # One pass over the batch tells both which buckets it touches and how many rows it has.
+    touched = dict(rows.groupBy(bucket).count().collect())
+    n_rows = sum(touched.values())
     stored = read_latest(batch.sparkSession, path)
     if stored is not None:
-        touched = [r[0] for r in rows.select(bucket).distinct().collect()]
-        rows = rows.unionByName(stored.where(F.col(bucket).isin(touched)))
+        stored = stored.where(F.col(bucket).isin(list(touched)))
+        n_rows += stored.count()
+        rows = rows.unionByName(stored)
     # Large buckets are merged by several tasks, each with its own keys, so that no task grows with the table.
-    parts = max(1, -(-rows.count() // (buckets * ROWS_PER_TASK)))
+    parts = max(1, -(-n_rows // (buckets * ROWS_PER_TASK)))
     rows = rows.withColumn(part, F.col(bucket) * parts + F.pmod(F.xxhash64(F.lit("part"), key), F.lit(parts)).cast("int"))
     rows = latest_per_key(rows.repartitionById(buckets * parts, F.col(part)), [bucket, part, key], version).drop(part)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(bucket).parquet(path)
@@ -56,9 +60,9 @@ def merge_latest(batch: DataFrame, path: str, key: str, version: str, buckets: i
 def delivery_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest version of each delivery record, built by merging yearly batches of recorded_at, then replaying one."""
     table = read_table(spark, data_dir, "deliveries")
-    buckets = max(8, -(-table.count() // ROWS_PER_BUCKET))
+    n_rows, first, last = table.agg(F.count("*"), F.min(F.year("recorded_at")), F.max(F.year("recorded_at"))).first()
+    buckets = max(8, -(-n_rows // ROWS_PER_BUCKET))
     path = new_work_dir(spark, "delivery-latest")
-    first, last = table.agg(F.min(F.year("recorded_at")), F.max(F.year("recorded_at"))).first()
     years = range(first, last + 1) if first else []
 
     def recorded_in(year: int) -> DataFrame:

@@ -71,6 +71,22 @@ def test_large_buckets_are_merged_in_parts(spark, tmp_path, monkeypatch):
     assert [r[2] for r in _stored(spark, str(path))] == [2] * 400
 
 
+def test_merge_computes_its_batch_twice_at_most(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    for day in (1, 2):
+        # Made-up versions; nulls in key and value are merged like any other.
+        rows = [(i or None, dt.datetime(2025, 1, day), day if i % 2 else None) for i in range(50)]
+        merge_latest(spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), DDL), str(tmp_path / "table"), "record_id", "recorded_at", 4)
+    # Once to find the buckets it touches and their rows, once to write.
+    assert computed.value == 2 * 2 * 50
+    assert sorted(r[2] or 0 for r in read_latest(spark, str(tmp_path / "table")).collect()) == [0] * 25 + [2] * 25
+
+
 def test_another_number_of_buckets_is_refused(spark, tmp_path):
     _merge(spark, _rows(), str(tmp_path / "table"), buckets=4)
     with pytest.raises(AnalysisException):
