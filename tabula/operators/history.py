@@ -17,9 +17,9 @@ def known_before(
 
     A version adds its facts when it is written and takes them back when the
     next one is, so the answer is a running sum over time. It runs inside one
-    day of one group and starts from the sum of the days before, which comes
-    from a table of daily totals; a group with most of the rows is thus spread
-    over its days.
+    day of one group, whose first row is the sum of the days before, taken from
+    a table of daily totals; a group with most of the rows is thus spread over
+    its days.
     """
     in_time = Window.partitionBy(key).orderBy(version)
     history = versions.dropDuplicates([key, version]).select(
@@ -36,12 +36,9 @@ def known_before(
 
     earlier = Window.partitionBy("_group").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     daily = both.groupBy("_group", "_day").agg(*[F.sum(f).alias(f) for f in facts])
-    before = daily.select(F.col("_group").alias("its_group"), F.col("_day").alias("its_day"), *[F.coalesce(F.sum(f).over(earlier), F.lit(0)).alias(f"{f}_before") for f in facts])
+    # Without a time of its own, this row sorts before all others of its day.
+    start = daily.select("_group", "_day", F.lit(True).alias("_change"), *[F.coalesce(F.sum(f).over(earlier), F.lit(0)).alias(f) for f in facts])
     # At one moment the question comes before the changes: they are known only later.
     same_day = Window.partitionBy("_group", "_day").orderBy("_at", "_change").rowsBetween(Window.unboundedPreceding, 0)
-    running = both.select("_row", "_group", "_day", "_change", *[F.sum(f).over(same_day).alias(f) for f in facts])
-    return (
-        running.where("not _change")
-        .join(before, F.col("_group").eqNullSafe(F.col("its_group")) & F.col("_day").eqNullSafe(F.col("its_day")))
-        .select("_row.*", *[(F.col(f) + F.col(f"{f}_before")).alias(f) for f in facts])
-    )
+    running = both.unionByName(start, allowMissingColumns=True).select("_row", "_change", *[F.sum(f).over(same_day).alias(f) for f in facts])
+    return running.where("not _change").select("_row.*", *facts)

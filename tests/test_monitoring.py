@@ -88,6 +88,21 @@ def test_history_holds_nothing_from_the_future(spark):
     assert nonzero == {(at(2), "a"): (1, 1), (at(3), "a"): (1, 1), (at(4), "b"): (1, 0), (at(50), "a"): (1, 1), (at(50), "b"): (1, 0)}
 
 
+def test_history_of_null_groups_and_times_needs_no_join(spark):
+    # Made-up versions; groups and the times of questions may be null, and some days have questions only.
+    days = [dt.datetime(2024, 1, d) for d in range(1, 6)]
+    versions = spark.createDataFrame([(1, days[0], None, 1), (1, days[2], "a", 1), (2, days[0], None, None), (None, days[1], "a", 1), (None, days[3], "a", None)], "id int, at timestamp, grp string, y int")
+    moments = spark.createDataFrame([(n, at, g) for n, at in enumerate([None, *days]) for g in ("a", None)], "n int, asked timestamp, grp string")
+    found = known_before(moments, "asked", versions, "id", "at", "grp", {"known": F.lit(1), "sum": F.col("y")})
+    counts = {(r.n, r.grp): (r.known, r.sum) for r in found.collect()}
+    assert [counts[n, "a"] for n in range(6)] == [(0, 0), (0, 0), (0, 0), (1, 1), (2, 2), (2, 1)]
+    assert [counts[n, None] for n in range(6)] == [(0, 0), (0, 0), (2, 1), (2, 1), (1, 0), (1, 0)]
+    assert known_before(moments.limit(0), "asked", versions, "id", "at", "grp", {"known": F.lit(1)}).count() == 0
+    assert known_before(moments, "asked", versions.limit(0), "id", "at", "grp", {"known": F.lit(1)}).where("known = 0").count() == 12
+    # A join of each day's sums with its running sums would move all questions once more.
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_recalibration_helps(spark):
     rows = {r.scores: r for r in monitoring.delivery_recalibration(spark, data_dir("sf0.01")).collect()}
     before, after = rows["model"], rows["recalibrated"]
