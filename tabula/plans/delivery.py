Shuffle narrower rows when comparing versions of delivery records

Symptom: delivery_correction_columns wrote and read 346 MB of shuffle for 0.05 GB of input.
Evidence: All versions are shuffled twice. The first time each column carried an aggregate buffer with a flag of its own (165 MB), the second time a struct repeated all measured values (181 MB).
Fix: Copies are dropped as equal rows, still combined before they are shuffled, and each column is compared with its own previous value instead of a struct of all.
Effect: at 1 GB of input CPU 325 -> 332 s, shuffle 3.65 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 738 -> 503 MB; at 6 GB of input CPU 1440 -> 1284 s, shuffle 22.04 -> 16.45 GB, spill 9.78 -> 0.00 GB, read 3.05 -> 3.05 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 1074 -> 738 MB; with hot keys, at 1 GB of input CPU 345 -> 315 s, shuffle 3.63 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 738 -> 503 MB.

@@ -322,10 +322,17 @@ def correction_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     measured = [*S.DELIVERY_FEATURES, S.DELIVERY_TARGET]
     in_time = Window.partitionBy(S.DELIVERY_KEY).orderBy("recorded_at")
-    versions = deliveries(spark, data_dir).dropDuplicates([S.DELIVERY_KEY, "recorded_at"])
-    before = F.lag(F.struct(*measured)).over(in_time)
-    compared = versions.withColumn("before", before).where(F.col("before").isNotNull())
-    changed = [F.count_if(~F.col(c).eqNullSafe(F.col(f"before.{c}"))).alias(c) for c in measured]
+
+    def as_before(column: str) -> Column:
+        # One column at a time: a struct of all would be shuffled beside the columns themselves.
+        return F.col(column).eqNullSafe(F.lag(column).over(in_time))
+
+    # Copies are equal in every column, so distinct rows drop them without an aggregate per column.
+    versions = deliveries(spark, data_dir).select(S.DELIVERY_KEY, "recorded_at", "clinic_id", *measured).distinct()
+    compared = versions.select(
+        "clinic_id", F.row_number().over(in_time).alias("nth"), as_before("recorded_at").alias("same_version"), *[(~as_before(c)).alias(c) for c in measured]
+    ).where("nth > 1 and not same_version")
+    changed = [F.count_if(c).alias(c) for c in measured]
     totals = compared.groupBy("clinic_id").agg(F.count("*").alias("n_comparisons"), *changed)
     cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("n_changed")) for c in measured])
     return totals.select("clinic_id", "n_comparisons", F.inline(cells)).select(
