@@ -21,13 +21,11 @@ def known_before(
     a table of daily totals; a group with most of the rows is thus spread over
     its days.
     """
-    in_time = Window.partitionBy(key).orderBy(version)
-    history = versions.dropDuplicates([key, version]).select(
-        F.col(group).alias("_group"),
-        *[F.coalesce(v, F.lit(0)).cast("long").alias(name) for name, v in facts.items()],
-        F.col(version).alias("written"),
-        F.lead(version).over(in_time).alias("replaced"),
+    known = versions.select(
+        F.col(key).alias("_key"), F.col(group).alias("_group"), F.col(version).alias("written"), *[F.coalesce(v, F.lit(0)).cast("long").alias(name) for name, v in facts.items()]
     )
+    # Should rows of one version differ after all, each but the last is replaced as it is written and so never counts.
+    history = known.distinct().withColumn("replaced", F.lead("written").over(Window.partitionBy("_key").orderBy("written")))
     signs = F.array(F.struct(F.col("written").alias("_at"), F.lit(1).alias("sign")), F.struct(F.col("replaced").alias("_at"), F.lit(-1).alias("sign")))
     changes = history.select("*", F.inline(signs)).where("_at is not null")
     changes = changes.select("_group", "_at", *[(F.col(f) * F.col("sign")).alias(f) for f in facts], F.lit(True).alias("_change"))

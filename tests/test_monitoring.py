@@ -103,6 +103,18 @@ def test_history_of_null_groups_and_times_needs_no_join(spark):
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_history_counts_a_version_once(spark):
+    # Made-up versions: record 1 has one version three times, once with another value in a column that is not asked for and once in one that is.
+    at = [dt.datetime(2024, 1, d) for d in range(1, 5)]
+    versions = spark.createDataFrame([(1, at[0], "a", 1, 5), (1, at[0], "a", 1, 6), (1, at[0], "a", 2, 5), (1, at[2], "a", 3, 5)], "id int, at timestamp, grp string, y int, z int")
+    moments = spark.createDataFrame([(t, "a") for t in at], "asked timestamp, grp string")
+    found = known_before(moments, "asked", versions, "id", "at", "grp", {"n": F.lit(1), "y": F.col("y")})
+    rows = sorted((r.asked, r.n, r.y) for r in found.collect())
+    assert [r[1] for r in rows] == [0, 1, 1, 1] and rows[1][2] in (1, 2) and rows[3][2] == 3
+    # An aggregate for each column of a version would widen the rows that are shuffled.
+    assert "partial_first" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_recalibration_helps(spark):
     rows = {r.scores: r for r in monitoring.delivery_recalibration(spark, data_dir("sf0.01")).collect()}
     before, after = rows["model"], rows["recalibrated"]
